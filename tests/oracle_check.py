@@ -37,23 +37,36 @@ def _norm(v, digits):
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+def _sort_key(row):
+    out = []
+    for x in row:
+        if isinstance(x, float):
+            x = round(x, 4)
+        out.append((x is None, repr(x)))
+    return tuple(out)
 
 
-def normalise(rows, digits=6):
+def normalise(rows, digits=9):
     out = [tuple(_norm(v, digits) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, repr(x)) for x in r))
+    return sorted(out, key=_sort_key)
 
 
-def assert_same_rows(spark_df, folder: str, sql: str, digits: int = 6):
+def _close(a, b, tol):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=tol, abs_tol=tol)
+    return a == b
+
+
+def assert_same_rows(spark_df, folder: str, sql: str, tol: float = 1e-9):
     cols, expected = duckdb_rows(folder, sql)
     assert spark_df.columns == cols, (spark_df.columns, cols)
     got = [tuple(r) for r in spark_df.collect()]
-    g, e = normalise(got, digits), normalise(expected, digits)
-    if g != e:
-        gs, es = set(g), set(e)
-        raise AssertionError(
-            f"{len(g)} rows vs {len(e)} expected; only in spark: {list(gs - es)[:5]}; "
-            f"only in sql: {list(es - gs)[:5]}"
-        )
+    g, e = normalise(got, 12), normalise(expected, 12)
+    assert len(g) == len(e), f"{len(g)} rows vs {len(e)} expected"
+    bad = [(x, y) for x, y in zip(g, e) if not _close(x, y, tol)]
+    if bad:
+        raise AssertionError(f"{len(bad)} of {len(g)} rows differ; first: {bad[:3]}")
