@@ -36,9 +36,13 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return lines.filter(F.col("line_no") == 0).select("file_id", F.col("line").alias("header"))
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
-    """Lines other than their file's header, with ``(file_id, line_no, line)``."""
-    headers = file_headers(lines)
+def data_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Lines other than their file's header, with ``(file_id, line_no, line)``.
+
+    ``headers`` (``file_id, header``) defaults to line 0 of each file in
+    ``lines``; a streaming job passes the headers it has seen so far.
+    """
+    headers = file_headers(lines) if headers is None else headers
     joined = lines.join(headers, "file_id", "left")
     keep = F.col("header").isNull() | (F.col("line") != F.col("header"))
     return joined.filter(keep).select("file_id", "line_no", "line")
@@ -56,13 +60,13 @@ def _clean_field(field: Column) -> Column:
     return F.when(field == "", F.lit(None).cast("string")).otherwise(unquoted)
 
 
-def parse_survey_lines(lines: DataFrame) -> DataFrame:
+def parse_survey_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Survey export records, one row per non-blank data line.
 
     Fields missing from a short record are NULL and fields past the fifth are
     dropped; the respondent stays text.
     """
-    records = data_lines(lines).filter(F.col("line") != "")
+    records = data_lines(lines, headers).filter(F.col("line") != "")
     fields = split_quoted(F.col("line"))
     cols = [
         _clean_field(F.get(fields, i)).alias(name) for i, name in enumerate(SURVEY_EXPORT_FIELDS)
@@ -70,7 +74,7 @@ def parse_survey_lines(lines: DataFrame) -> DataFrame:
     return records.select("file_id", "line_no", *cols)
 
 
-def parse_rating_lines(lines: DataFrame) -> DataFrame:
+def parse_rating_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Rating records, one row per non-header line, with a ``status``.
 
     A line is ``ok`` when it has at least three comma-separated fields and the
@@ -78,7 +82,7 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     first two fields are kept verbatim and later fields are ignored.  Any other
     line, blank ones included, is ``rejected`` with NULL values.
     """
-    body = data_lines(lines)
+    body = data_lines(lines, headers)
     parts = F.split(F.col("line"), ",", -1)
     stars = F.regexp_replace(F.get(parts, 2), r"^[ \t]+|[ \t]+$", "")
     ok = (F.size(parts) >= 3) & stars.rlike(DECIMAL_PATTERN)
