@@ -25,6 +25,7 @@ from survrate.functions.numeric import clamp_ratio, safe_ratio
 from survrate.operators import ratings as R
 from survrate.operators.pairing import pair_within_groups
 from survrate.operators.similarity import item_pearson_weights
+from survrate.storage import materialize
 
 HOLDOUT = "holdout"
 TRAIN = "train"
@@ -40,7 +41,7 @@ def neighbor_weights(targets: DataFrame, history: DataFrame, weights: DataFrame)
     """
     a = targets.select("user_id", F.col("item_id").alias("item_i"))
     b = history.select("user_id", F.col("item_id").alias("item_j"), F.col("rating").alias("rating_j"))
-    pairs = pair_within_groups(a, b, "user_id")
+    pairs = pair_within_groups(a, b, "user_id", sizes_from=history.select("user_id"))
     w = weights.select("item_i", "item_j", "weight")
     return pairs.join(w, ["item_i", "item_j"]).select("user_id", "item_i", "item_j", "rating_j", "weight")
 
@@ -71,8 +72,8 @@ def predict(train: DataFrame, test: DataFrame, threshold: int = R.ITEM_CF_SUPPOR
             history: str = TRAIN) -> DataFrame:
     """One prediction per test row (repeats kept):
     ``user_id, item_id, rating, prediction, cohort``."""
-    pruned = R.prune(train, threshold)
-    tagged = R.tag_cohorts(test, pruned)
+    pruned = materialize(R.prune(train, threshold))
+    tagged = materialize(R.tag_cohorts(test, pruned))
     weights = item_pearson_weights(pruned)
     scores = weighted_predictions(warm_neighbors(tagged, pruned, weights, history))
     warm = tagged.filter(F.col("cohort") == R.WARM)

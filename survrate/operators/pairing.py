@@ -40,13 +40,18 @@ def heavy_groups(right: DataFrame, key: str, block: int = DEFAULT_BLOCK,
 
 def pair_within_groups(left: DataFrame, right: DataFrame, key: str,
                        condition=None, block: int = DEFAULT_BLOCK,
-                       max_heavy_groups: int = MAX_HEAVY_GROUPS) -> DataFrame:
+                       max_heavy_groups: int = MAX_HEAVY_GROUPS,
+                       sizes_from: DataFrame | None = None) -> DataFrame:
     """Inner join of ``left`` and ``right`` on ``key`` with heavy groups salted.
 
     ``left`` and ``right`` must not share column names other than ``key``.
     ``condition`` (a Column over both sides) is applied as part of the join.
+    ``sizes_from`` is a cheaper, already materialised table whose rows per
+    key bound the right side's (for example the ratings that the right side
+    aggregates); group sizes are counted there instead of on ``right``.
     """
-    heavy = F.broadcast(heavy_groups(right, key, block, max_heavy_groups))
+    sizes = right if sizes_from is None else sizes_from
+    heavy = F.broadcast(heavy_groups(sizes, key, block, max_heavy_groups))
     salts = F.coalesce(F.col(_SALTS), F.lit(1))
     right_cols = [c for c in right.columns]
     salted_right = right.join(heavy, key, "left").select(

@@ -58,13 +58,17 @@ def member_sums(ratings: DataFrame, group: str, member: str) -> DataFrame:
 
 def pair_moments(ratings: DataFrame, group: str, member: str) -> DataFrame:
     """Co-moments for every ordered member pair with a co-rating:
-    ``a, b, n, sx, sy, sxx, syy, sxy, n_groups``."""
+    ``a, b, n, sx, sy, sxx, syy, sxy, n_groups``.
+
+    ``ratings`` is read several times (group sizes, both sides of the pair
+    join), so callers pass a materialised table.
+    """
     sums = member_sums(ratings, group, member)
     left = sums.select(group, F.col(member).alias("a"), F.col("c").alias("c_a"),
                        F.col("s1").alias("s1_a"), F.col("s2").alias("s2_a"))
     right = sums.select(group, F.col(member).alias("b"), F.col("c").alias("c_b"),
                         F.col("s1").alias("s1_b"), F.col("s2").alias("s2_b"))
-    joined = pair_within_groups(left, right, group, condition=F.col("a") <= F.col("b"))
+    joined = pair_within_groups(left, right, group, condition=F.col("a") <= F.col("b"), sizes_from=ratings)
     half = joined.groupBy("a", "b").agg(
         F.sum(F.col("c_a") * F.col("c_b")).alias("n"),
         F.sum(F.col("c_b") * F.col("s1_a")).alias("sx"),

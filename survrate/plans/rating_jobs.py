@@ -18,7 +18,7 @@ from survrate.operators import similarity as S
 from survrate.sources import reports
 from survrate.sources.csv_lines import parse_rating_lines, read_rating_lines
 from survrate.sources.tables import read_test, read_train
-from survrate.storage import run_dir, shared_dir
+from survrate.storage import materialize, run_dir, shared_dir
 
 PREP_SUPPORT = R.ALS_SUPPORT
 
@@ -27,6 +27,11 @@ def _pruned(spark: SparkSession, folder: str, threshold: int) -> DataFrame:
     return R.prune(read_train(spark, folder), threshold)
 
 
+def _pruned_once(spark: SparkSession, folder: str, threshold: int) -> DataFrame:
+    """The pruned rows computed once, for jobs that read them several times."""
+    return materialize(_pruned(spark, folder, threshold))
+
+
 # ---------------------------------------------------------------- preparation
 
 def low_support_keys(spark: SparkSession, folder: str, threshold: int = PREP_SUPPORT) -> DataFrame:
@@ -98,7 +103,7 @@ def id_dictionary(spark: SparkSession, folder: str, threshold: int = PREP_SUPPOR
 
 def encoded_training_ratings(spark: SparkSession, folder: str, threshold: int = PREP_SUPPORT) -> DataFrame:
     """Pruned training ratings with ids replaced by dense indices."""
-    pruned = _pruned(spark, folder, threshold)
+    pruned = _pruned_once(spark, folder, threshold)
     return R.encode_ratings(pruned, R.id_dictionary(pruned))
 
 
@@ -145,44 +150,44 @@ def ratings_text_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def co_rating_pairs(spark: SparkSession, folder: str, threshold: int = R.ITEM_CF_SUPPORT) -> DataFrame:
     """Every ordered pair of one user's pruned rows."""
-    return S.co_rating_pairs(_pruned(spark, folder, threshold))
+    return S.co_rating_pairs(_pruned_once(spark, folder, threshold))
 
 
 def co_rating_volume_per_user(spark: SparkSession, folder: str, threshold: int = R.ITEM_CF_SUPPORT) -> DataFrame:
     """Co-rating pairs each user contributes, and its share."""
-    return S.co_rating_volume_per_user(_pruned(spark, folder, threshold))
+    return S.co_rating_volume_per_user(_pruned_once(spark, folder, threshold))
 
 
 def item_pair_support(spark: SparkSession, folder: str, threshold: int = R.ITEM_CF_SUPPORT) -> DataFrame:
     """Co-rating pairs and distinct users per ordered item pair."""
-    return S.item_pair_support(_pruned(spark, folder, threshold))
+    return S.item_pair_support(_pruned_once(spark, folder, threshold))
 
 
 def co_rated_means(spark: SparkSession, folder: str, threshold: int = R.ITEM_CF_SUPPORT) -> DataFrame:
     """Each item's mean over the co-raters of an item pair."""
-    return S.co_rated_means(_pruned(spark, folder, threshold))
+    return S.co_rated_means(_pruned_once(spark, folder, threshold))
 
 
 def item_pearson_weights(spark: SparkSession, folder: str, threshold: int = R.ITEM_CF_SUPPORT) -> DataFrame:
     """Pearson weights between co-rated items."""
-    return S.item_pearson_weights(_pruned(spark, folder, threshold))
+    return S.item_pearson_weights(_pruned_once(spark, folder, threshold))
 
 
 def user_pearson_weights(spark: SparkSession, folder: str, threshold: int = R.ITEM_CF_SUPPORT) -> DataFrame:
     """Pearson weights between users over co-rated items."""
-    return S.user_pearson_weights(_pruned(spark, folder, threshold))
+    return S.user_pearson_weights(_pruned_once(spark, folder, threshold))
 
 
 def item_top_neighbors(spark: SparkSession, folder: str, threshold: int = R.ITEM_CF_SUPPORT) -> DataFrame:
     """Each item's twenty most similar other items."""
-    return S.top_neighbors(S.item_pearson_weights(_pruned(spark, folder, threshold)))
+    return S.top_neighbors(S.item_pearson_weights(_pruned_once(spark, folder, threshold)))
 
 
 # -------------------------------------------------------------------- item CF
 
 def _holdout_neighbors(spark: SparkSession, folder: str, threshold: int) -> DataFrame:
-    pruned = _pruned(spark, folder, threshold)
-    tagged = R.tag_cohorts(read_test(spark, folder), pruned)
+    pruned = _pruned_once(spark, folder, threshold)
+    tagged = materialize(R.tag_cohorts(read_test(spark, folder), pruned))
     return CF.warm_neighbors(tagged, pruned, S.item_pearson_weights(pruned), CF.HOLDOUT)
 
 
@@ -267,7 +272,7 @@ def global_mean_baseline_metrics(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------------ ALS
 
 def _als_model(spark: SparkSession, folder: str, threshold: int) -> tuple[A.FactorModel, DataFrame]:
-    pruned = _pruned(spark, folder, threshold)
+    pruned = _pruned_once(spark, folder, threshold)
     return A.fit(pruned), pruned
 
 

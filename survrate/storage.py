@@ -38,3 +38,12 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark).rstrip('/')}/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage (a reliable checkpoint below
+    the shared folder).  Used for intermediates read by several later steps,
+    so they are not recomputed from the raw tables each time, and a lost
+    executor re-reads the checkpoint instead of replaying the lineage."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
