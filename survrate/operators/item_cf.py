@@ -10,8 +10,8 @@ Where neighbour ratings come from is a parameter:
 * ``"train"`` -- the user's pruned training rows: a held-out prediction that
   test labels cannot change.
 * ``"holdout"`` -- the user's warm test rows, the target row itself included;
-  this reproduces the published pipeline, whose score therefore reads the
-  labels it predicts.
+  its score therefore reads the labels it predicts, which makes it an
+  optimistic, in-sample figure kept for comparison with earlier results.
 
 Cold rows (unknown user and/or item) take means over all training rows.
 """

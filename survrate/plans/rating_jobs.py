@@ -1,8 +1,8 @@
 """Rating jobs: read ``rating_train`` / ``rating_test`` (or raw rating lines)
 from a folder and run preparation, similarity, prediction and scoring.
 
-Support thresholds follow the published pipelines: 3 for the factor model
-(and for the shared preparation jobs), 70 for item-based CF.
+Default support thresholds: 3 for the factor model (and for the shared
+preparation jobs), 70 for item-based CF.
 """
 
 from __future__ import annotations
@@ -192,7 +192,7 @@ def _holdout_neighbors(spark: SparkSession, folder: str, threshold: int) -> Data
 
 
 def neighbor_weights(spark: SparkSession, folder: str, threshold: int = R.ITEM_CF_SUPPORT) -> DataFrame:
-    """Weighted pairs of one user's warm test rows (the published neighbour set)."""
+    """Weighted pairs of one user's warm test rows (the holdout neighbour set)."""
     return _holdout_neighbors(spark, folder, threshold)
 
 
@@ -234,7 +234,7 @@ def item_cf_prediction_train(spark: SparkSession, folder: str, threshold: int =
 
 
 def item_cf_metrics(spark: SparkSession, folder: str, threshold: int = R.ITEM_CF_SUPPORT) -> DataFrame:
-    """RMSE and error buckets of the published-style item CF predictions."""
+    """RMSE and error buckets of the holdout-history item CF predictions."""
     return E.error_metrics(_item_cf_scored(spark, folder, CF.HOLDOUT, threshold), 6)
 
 
