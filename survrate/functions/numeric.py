@@ -25,7 +25,10 @@ def quantize(c: Column, digits: int = 6) -> Column:
     so that float noise from summation order cannot move it across a bucket
     edge."""
     scale = float(10 ** digits)
-    return F.floor(c * scale + F.lit(0.5)) / F.lit(scale)
+    rounded = F.floor(c * scale + F.lit(0.5)) / F.lit(scale)
+    # floor() yields a 64-bit integer: keep NaN, infinities and values too
+    # large to need rounding as they are.
+    return F.when(F.isnan(c) | (F.abs(c) >= F.lit(1e12)), c).otherwise(rounded)
 
 
 def clamp_ratio(num: Column, den: Column, low: float = RATING_MIN, high: float = RATING_MAX) -> Column:
