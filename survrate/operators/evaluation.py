@@ -67,3 +67,13 @@ def prediction_coverage(scored: DataFrame, test: DataFrame, mode: str) -> DataFr
         F.coalesce(F.sum(F.greatest(F.lit(0), F.coalesce("t", F.lit(0)) - F.coalesce("p", F.lit(0)))), F.lit(0))
         .cast("long").alias("n_missing"),
     ).select(F.lit(mode).alias("mode"), "n_predictions", "n_test", "n_missing")
+
+
+def cohort_error_metrics(scored: DataFrame, digits: int | None = 6) -> DataFrame:
+    """Rows, RMSE and mean absolute error per cold-start cohort:
+    ``cohort, n, rmse, mae`` -- which cohort drives the overall error."""
+    errs = prediction_errors(scored, digits)
+    return errs.groupBy("cohort").agg(
+        F.count(F.lit(1)).cast("long").alias("n"),
+        F.sqrt(F.avg("squared_error")).alias("rmse"),
+        F.avg("abs_error").alias("mae"))

@@ -54,24 +54,24 @@ def prune(train: DataFrame, threshold: int) -> DataFrame:
     return train.join(rare_users, "user_id", "left_anti").join(rare_items, "item_id", "left_anti").select(*train.columns)
 
 
-def kcore_prune(train: DataFrame, threshold: int, max_rounds: int = 100) -> DataFrame:
+def kcore_prune(train: DataFrame, threshold: int) -> DataFrame:
     """Remove rows of rare users or items, recounting until none is rare.
 
     Each round is one pruning pass over the survivors; the survivors are
     checkpointed every round so the plan does not grow with the number of
-    rounds.  Stops when a round removes nothing: the result is the largest
-    subset where every user and item has more than ``threshold`` rows.
+    rounds.  Every round that changes anything removes at least one row, so
+    the loop ends; the result is the largest subset where every user and
+    item has more than ``threshold`` rows.
     """
     shared_dir(train.sparkSession)
     current = train.checkpoint(eager=True)
     size = current.count()
-    for _ in range(max_rounds):
+    while True:
         nxt = prune(current, threshold).checkpoint(eager=True)
         n = nxt.count()
         if n == size:
             return nxt
         current, size = nxt, n
-    raise RuntimeError(f"k-core pruning did not converge in {max_rounds} rounds")
 
 
 def known_ids(pruned: DataFrame, key: str) -> DataFrame:

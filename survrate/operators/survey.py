@@ -107,6 +107,19 @@ def salary_stats(survey: DataFrame) -> DataFrame:
     )
 
 
+def salary_stats_by_period(survey: DataFrame) -> DataFrame:
+    """Annual salary statistics per cleaned country and pay period, to check
+    the monthly and weekly conversions against yearly answers."""
+    annual = annualized_salaries(survey)
+    v = F.col("annual_salary")
+    return annual.groupBy("country", "period").agg(
+        F.count(v).alias("n"),
+        F.min(v).alias("min_salary"),
+        F.max(v).alias("max_salary"),
+        round_half_up(F.avg(v), 2).alias("mean_salary"),
+    )
+
+
 def top_countries_by_respondents(survey: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` countries with most usable salaries, ties by country name.
 

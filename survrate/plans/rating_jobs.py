@@ -264,6 +264,16 @@ def predictions_report_lines(spark: SparkSession, folder: str, threshold: int =
     return lines
 
 
+def cohort_error_metrics(spark: SparkSession, folder: str, threshold: int = R.ITEM_CF_SUPPORT) -> DataFrame:
+    """RMSE and mean absolute error per cohort for both item CF history
+    modes: ``mode, cohort, n, rmse, mae``."""
+    out = []
+    for mode in (CF.HOLDOUT, CF.TRAIN):
+        m = E.cohort_error_metrics(_item_cf_scored(spark, folder, mode, threshold), 6)
+        out.append(m.select(F.lit(mode).alias("mode"), "cohort", "n", "rmse", "mae"))
+    return out[0].unionByName(out[1])
+
+
 def global_mean_baseline_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Errors of predicting the overall training mean for every test row."""
     return E.constant_baseline_metrics(read_test(spark, folder), R.global_mean(read_train(spark, folder)))

@@ -389,3 +389,17 @@ SELECT CAST(k.bucket AS INTEGER) AS bucket, CAST(coalesce(c.n, 0) AS BIGINT) AS
 FROM {BUCKETS_VALUES}
 LEFT JOIN (SELECT bucket, count(*) AS n FROM bucketed GROUP BY bucket) c ON c.bucket = k.bucket
 """
+
+COHORT_ERROR_METRICS_SQL = f"""
+WITH {item_cf_scored_cte(CF_T, holdout_neighbors_cte(CF_T))},
+errs AS (SELECT cohort, abs(rating - floor(prediction * 1e6 + 0.5) / 1e6) AS e FROM scored)
+SELECT 'holdout' AS mode, cohort, CAST(count(*) AS BIGINT) AS n, sqrt(avg(e * e)) AS rmse, avg(e) AS mae
+FROM errs GROUP BY cohort
+UNION ALL
+SELECT * FROM (
+  WITH {item_cf_scored_cte(CF_T, train_neighbors_cte(CF_T))},
+  errs AS (SELECT cohort, abs(rating - floor(prediction * 1e6 + 0.5) / 1e6) AS e FROM scored)
+  SELECT 'train' AS mode, cohort, CAST(count(*) AS BIGINT) AS n, sqrt(avg(e * e)) AS rmse, avg(e) AS mae
+  FROM errs GROUP BY cohort
+)
+"""

@@ -31,6 +31,11 @@ def salary_stats(spark: SparkSession, folder: str) -> DataFrame:
     return ops.salary_stats(read_survey(spark, folder))
 
 
+def salary_stats_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Annual salary statistics per country and pay period."""
+    return ops.salary_stats_by_period(read_survey(spark, folder))
+
+
 def count_report_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The count report as numbered lines, also written as a text report."""
     lines = reports.count_report_lines(ops.salary_counts(read_survey(spark, folder)))

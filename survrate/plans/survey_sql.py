@@ -193,3 +193,16 @@ SELECT 'standard' AS layout, country, n FROM c
 UNION ALL
 SELECT 'partition' AS layout, country, n FROM c
 """
+
+# Statistics per cleaned country and pay period.
+SALARY_STATS_BY_PERIOD_SQL = ANNUALIZED_SALARIES_SQL + """
+SELECT country, period,
+       CAST(count(annual_salary) AS BIGINT) AS n,
+       min(annual_salary) AS min_salary,
+       max(annual_salary) AS max_salary,
+       CASE WHEN count(annual_salary) = 0 THEN NULL
+            ELSE sign(sum(annual_salary)) * ((abs(CAST(sum(annual_salary) AS HUGEINT)) * 200 + count(annual_salary))
+                 // (2 * count(annual_salary))) / 100.0 END AS mean_salary
+FROM annual
+GROUP BY country, period
+"""

@@ -42,6 +42,7 @@ CASES = [
     (jobs.prediction_errors, sql.PREDICTION_ERRORS_SQL),
     (jobs.prediction_coverage, sql.PREDICTION_COVERAGE_SQL),
     (jobs.global_mean_baseline_metrics, sql.GLOBAL_MEAN_BASELINE_METRICS_SQL),
+    (jobs.cohort_error_metrics, sql.COHORT_ERROR_METRICS_SQL),
 ]
 
 

@@ -13,6 +13,7 @@ CASES = [
     (jobs.annualized_salaries, sql.ANNUALIZED_SALARIES_SELECT_SQL),
     (jobs.salary_counts, sql.SALARY_COUNTS_SQL),
     (jobs.salary_stats, sql.SALARY_STATS_SQL),
+    (jobs.salary_stats_by_period, sql.SALARY_STATS_BY_PERIOD_SQL),
     (jobs.count_report_lines, sql.COUNT_REPORT_LINES_SQL),
     (jobs.stats_report_lines, sql.STATS_REPORT_LINES_SQL),
     (jobs.salary_quarantine, sql.SALARY_QUARANTINE_SQL),
