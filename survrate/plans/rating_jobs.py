@@ -119,7 +119,7 @@ def duplicate_training_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_rating_per_pair(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The latest rating per (user, item), written as a table keyed by the
-    pair (hash-partitioned into buckets on user and item)."""
+    pair (its files hash-partitioned on user and item)."""
     latest = R.latest_rating_per_pair(read_train(spark, folder))
     path = output or run_dir(spark, "latest_rating_per_pair")
     latest.repartition("user_id", "item_id").write.mode("errorifexists").parquet(path)

@@ -77,8 +77,3 @@ def write_text_report(lines: DataFrame, path: str) -> str:
     ordered = lines.repartitionByRange("line_no").sortWithinPartitions("line_no")
     ordered.select("line").write.mode("errorifexists").text(path)
     return path
-
-
-def read_text_report(lines_df_path: str, spark) -> DataFrame:
-    """Read a written report back as its lines, in file order."""
-    return spark.read.text(lines_df_path)
