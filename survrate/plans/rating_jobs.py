@@ -330,3 +330,9 @@ def als_prediction(spark: SparkSession, folder: str, threshold: int = R.ALS_SUPP
 def als_metrics(spark: SparkSession, folder: str, threshold: int = R.ALS_SUPPORT) -> DataFrame:
     """RMSE and error buckets of the ALS predictions."""
     return E.error_metrics(_als_scored(spark, folder, threshold), None)
+
+
+def als_cohort_metrics(spark: SparkSession, folder: str, threshold: int = R.ALS_SUPPORT) -> DataFrame:
+    """Rows, RMSE and mean absolute error of the ALS predictions per cohort:
+    ``cohort, n, rmse, mae`` -- to compare with item CF cohort by cohort."""
+    return E.cohort_error_metrics(_als_scored(spark, folder, threshold), None)

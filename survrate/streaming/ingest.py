@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from survrate.sources.csv_lines import file_headers, parse_rating_lines, parse_survey_lines
 from survrate.streaming.tables import BatchTable, schema_of

@@ -141,3 +141,15 @@ def test_dictionary_dense_and_sorted(spark, odd):
         ids = sorted((r.id for r in d if r.kind == kind), key=lambda s: s.encode())
         idx = {r.id: r.idx for r in d if r.kind == kind}
         assert [idx[i] for i in ids] == list(range(len(ids)))
+
+
+def test_als_cohort_metrics_cover_test_rows(spark, sf001):
+    m = rating_jobs.als_cohort_metrics(spark, sf001).collect()
+    assert sum(r.n for r in m) == read_test(spark, sf001).count()
+    assert all(math.isfinite(r.rmse) and r.mae <= r.rmse + 1e-12 for r in m)
+    warm = [r for r in m if r.cohort == "warm"]
+    pruned = R.prune(read_train(spark, sf001), R.ALS_SUPPORT)
+    mean = pruned.agg(F.avg("rating")).first()[0]
+    tagged = R.tag_cohorts(read_test(spark, sf001), pruned).filter("cohort = 'warm'")
+    baseline = tagged.agg(F.sqrt(F.avg((F.col("rating") - F.lit(mean)) ** 2))).first()[0]
+    assert warm and warm[0].rmse < baseline
