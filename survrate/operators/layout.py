@@ -83,15 +83,20 @@ def range_id(c: Column, found: bool, split) -> Column:
     return F.when(c.isNull() | (c <= F.lit(split)), F.lit(0)).otherwise(F.lit(1))
 
 
-def range_assignment(df: DataFrame, key: str = "country") -> DataFrame:
+def range_assignment(df: DataFrame, key: str = "country", tiebreak: str | None = "respondent") -> DataFrame:
     """Each row with its range (0 or 1), ordered by range and then by key.
 
-    The order is a distributed sort (range partitioning on the two columns),
-    so rows of one key stay together and no task holds a whole range.
+    The order is a distributed sort (range partitioning on the sort
+    columns).  ``tiebreak`` (a unique column) lets the sampled range bounds
+    fall inside a hot key, so the country holding a quarter of the rows is
+    sorted by several tasks instead of one.
     """
     found, split = split_key(df, key)
     tagged = df.withColumn("range_id", range_id(F.col(key), found, split))
-    return tagged.orderBy("range_id", F.asc_nulls_first(key))
+    order = [F.col("range_id"), F.asc_nulls_first(key)]
+    if tiebreak is not None and tiebreak in df.columns:
+        order.append(F.col(tiebreak))
+    return tagged.orderBy(*order)
 
 
 def timed_count(df: DataFrame, key: str = "country") -> float:

@@ -233,7 +233,8 @@ def item_popularity_topk(train: DataFrame, k: int = 10) -> DataFrame:
     per_item = mean_by(train, "item_id")
     order = [F.desc("n"), F.asc("item_id")]
     top = per_item.orderBy(*order).limit(k)
-    reviewers = (train.join(top.select("item_id"), "item_id", "left_semi")
+    # ``top`` has at most ``k`` rows: a bounded broadcast.
+    reviewers = (train.join(F.broadcast(top.select("item_id")), "item_id", "left_semi")
                  .select("item_id", "user_id").distinct()
                  .groupBy("item_id").agg(F.count(F.lit(1)).alias("n_users")))
     ranked = top.join(reviewers, "item_id").select(
