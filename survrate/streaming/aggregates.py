@@ -54,11 +54,24 @@ def daily_item_counts(ratings: DataFrame) -> DataFrame:
 
 
 def start_running_aggregate(aggregated: DataFrame, table: BatchTable, checkpoint: str,
-                            available_now: bool = True, query_name: str | None = None) -> StreamingQuery:
-    """Run ``aggregated`` in update mode into ``table`` with ``checkpoint``."""
+                            available_now: bool = True, query_name: str | None = None,
+                            keys: list[str] | None = None, compact_every: int | None = None) -> StreamingQuery:
+    """Run ``aggregated`` in update mode into ``table`` with ``checkpoint``.
+
+    With ``keys`` and ``compact_every``, every ``compact_every``-th batch also
+    writes a snapshot of the latest values, so readers need not scan every
+    batch ever written.
+    """
+    spark = aggregated.sparkSession
+
+    def each_batch(df: DataFrame, batch_id: int) -> None:
+        table.write_batch(df, batch_id)
+        if keys and compact_every and (batch_id + 1) % compact_every == 0:
+            table.compact(spark, keys, batch_id)
+
     writer = (aggregated.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: table.write_batch(df, batch_id)))
+              .foreachBatch(each_batch))
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:
@@ -66,9 +79,11 @@ def start_running_aggregate(aggregated: DataFrame, table: BatchTable, checkpoint
     return writer.start()
 
 
-def run_to_end(aggregated: DataFrame, table: BatchTable, checkpoint: str) -> None:
+def run_to_end(aggregated: DataFrame, table: BatchTable, checkpoint: str,
+               keys: list[str] | None = None, compact_every: int | None = None) -> None:
     """Process everything available now, then stop."""
-    query = start_running_aggregate(aggregated, table, checkpoint, available_now=True)
+    query = start_running_aggregate(aggregated, table, checkpoint, available_now=True,
+                                    keys=keys, compact_every=compact_every)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

@@ -19,12 +19,15 @@ SURVEY_COUNTS_SCHEMA = schema_of("country STRING, n BIGINT")
 ITEM_MEANS_SCHEMA = schema_of("item_id STRING, n BIGINT, mean_rating DOUBLE")
 DAILY_COUNTS_SCHEMA = schema_of("item_id STRING, day DATE, n BIGINT, rating_sum DOUBLE")
 
+# Snapshot the latest values every this many micro-batches.
+COMPACT_EVERY = 10
+
 
 def _run(spark: SparkSession, job: str, aggregated: DataFrame, schema: StructType, keys: list[str],
          output: str | None) -> DataFrame:
     base = output or run_dir(spark, job)
     table = BatchTable(f"{base}/table", schema)
-    AG.run_to_end(aggregated, table, f"{base}/checkpoint")
+    AG.run_to_end(aggregated, table, f"{base}/checkpoint", keys=keys, compact_every=COMPACT_EVERY)
     return table.read_latest(spark, keys)
 
 

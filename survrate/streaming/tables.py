@@ -63,7 +63,48 @@ class BatchTable:
         return self._read(spark).filter(F.col(BATCH) < batch_id).drop(BATCH)
 
     def read_latest(self, spark: SparkSession, keys: list[str]) -> DataFrame:
+        """Per key, the row of the latest batch (snapshot rows count as the
+        batch they were taken at)."""
+        return self._latest(spark, keys, None)
+
+    # ------------------------------------------------------------ compaction
+    #
+    # Without compaction a reader of the latest values scans every batch ever
+    # written.  ``compact`` writes the latest row per key as of a batch into
+    # ``_snapshot/upto=<id>`` and then a marker into ``_snapshot_done``;
+    # readers start from the newest marked snapshot and add only later
+    # batches.  Folders starting with ``_`` are invisible to the batch
+    # reader.  Nothing is deleted: old batch folders can be removed by the
+    # table's owner once a snapshot covers them.
+
+    def _snapshot_dir(self, upto: int) -> str:
+        return f"{self.path}/_snapshot/upto={upto}"
+
+    def _latest_snapshot(self, spark: SparkSession, upto: int | None) -> int | None:
+        try:
+            done = spark.read.parquet(f"{self.path}/_snapshot_done")
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return None
+            raise
+        if upto is not None:
+            done = done.filter(F.col("upto") <= upto)
+        return done.agg(F.max("upto")).first()[0]
+
+    def _latest(self, spark: SparkSession, keys: list[str], upto: int | None) -> DataFrame:
         values = [c for c in self.schema.fieldNames() if c not in keys]
-        df = self._read(spark)
-        latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("__v"))
+        rows = self._read(spark)
+        if upto is not None:
+            rows = rows.filter(F.col(BATCH) <= upto)
+        snap = self._latest_snapshot(spark, upto)
+        if snap is not None:
+            base = spark.read.schema(self.schema).parquet(self._snapshot_dir(snap))
+            rows = rows.filter(F.col(BATCH) > snap).unionByName(base.withColumn(BATCH, F.lit(snap).cast("long")))
+        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("__v"))
         return latest.select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])
+
+    def compact(self, spark: SparkSession, keys: list[str], upto: int) -> None:
+        """Write the latest row per key as of batch ``upto`` as a snapshot."""
+        self._latest(spark, keys, upto).write.mode("overwrite").parquet(self._snapshot_dir(upto))
+        marker = spark.range(1).select(F.lit(True).alias("done"))
+        marker.write.mode("overwrite").parquet(f"{self.path}/_snapshot_done/upto={upto}")

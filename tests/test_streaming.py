@@ -127,3 +127,21 @@ def test_rating_ingest_quarantine(spark, tmp_path):
     assert rows(I.ingested_ratings(spark, out)) == rows(ok)
     bad = parsed.filter("status = 'rejected'").select("file_id", "line_no")
     assert rows(I.quarantined_lines(spark, out)) == rows(lines.join(bad, ["file_id", "line_no"]).select("file_id", "line_no", "line"))
+
+
+def test_compaction_keeps_latest_values(spark, sf001, tmp_path):
+    train = spark.read.parquet(f"{sf001}/rating_train.parquet")
+    staged = split_into_files(spark, train, str(tmp_path / "staged"), 5)
+    source = tmp_path / "source"
+    source.mkdir()
+    for i, path in enumerate(staged):
+        move_parquet(path, str(source), f"{i}.parquet")
+    table = BatchTable(str(tmp_path / "table"), jobs.ITEM_MEANS_SCHEMA)
+    stream = AG.file_stream(spark, str(source), "*.parquet", train.schema, files_per_trigger=1)
+    AG.run_to_end(AG.item_means(stream), table, str(tmp_path / "ck"), keys=["item_id"], compact_every=2)
+    assert table._latest_snapshot(spark, None) == 3
+    expected = train.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating"))
+    got = table.read_latest(spark, ["item_id"])
+    diff = got.join(expected.withColumnRenamed("n", "n2").withColumnRenamed("mean_rating", "m2"), "item_id", "full")
+    assert diff.filter((F.col("n") != F.col("n2")) | F.col("n").isNull() | F.col("n2").isNull()
+                       | (F.abs(F.col("mean_rating") - F.col("m2")) > 1e-9)).count() == 0
