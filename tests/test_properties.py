@@ -153,3 +153,33 @@ def test_als_cohort_metrics_cover_test_rows(spark, sf001):
     tagged = R.tag_cohorts(read_test(spark, sf001), pruned).filter("cohort = 'warm'")
     baseline = tagged.agg(F.sqrt(F.avg((F.col("rating") - F.lit(mean)) ** 2))).first()[0]
     assert warm and warm[0].rmse < baseline
+
+
+def test_partition_profile_counts_every_row(spark, odd):
+    from survrate.sources.tables import read_survey
+
+    survey = read_survey(spark, odd).repartition(5)
+    profile = L.partition_profile(survey).collect()
+    assert [r.partition_id for r in profile] == list(range(5))
+    assert sum(r.n_rows for r in profile) == survey.count()
+    assert sum(r.n_rows for r in layout_jobs.partition_profile(spark, odd).collect()) == survey.count()
+
+
+def test_layout_report_lines(spark, odd, tmp_path):
+    lines = layout_jobs.layout_report_lines(spark, odd, output=str(tmp_path / "r")).orderBy("line_no").collect()
+    assert [r.layout for r in lines] == ["standard", "partition"]
+    valid = layout_jobs.layout_rows(spark, odd).count()
+    for r in lines:
+        label, *sizes = r.line.split(",")
+        assert label == r.layout and sum(map(int, sizes)) == valid
+    assert len(lines[1].line.split(",")) == 3
+
+
+def test_parameter_sweep(spark, sf001):
+    from survrate.operators import als as A
+
+    sweep = A.parameter_sweep(read_train(spark, sf001), read_test(spark, sf001),
+                              ranks=(2, 3), reg_params=(0.3,), max_iter=5).collect()
+    assert [(r.rank, r.reg_param) for r in sweep] == [(2, 0.3), (3, 0.3), (0, 0.0)]
+    assert len({r.n_warm for r in sweep}) == 1
+    assert all(math.isfinite(r.warm_rmse) for r in sweep)
