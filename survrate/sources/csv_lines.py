@@ -74,27 +74,30 @@ def parse_survey_lines(lines: DataFrame, headers: DataFrame | None = None) -> Da
     return records.select("file_id", "line_no", *cols)
 
 
-def parse_rating_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """Rating records, one row per non-header line, with a ``status``.
+def judge_rating_line(line: Column) -> list[Column]:
+    """``user_id, item_id, rating, status`` of one rating line.
 
     A line is ``ok`` when it has at least three comma-separated fields and the
     third, stripped of surrounding spaces and tabs, is a decimal number; the
     first two fields are kept verbatim and later fields are ignored.  Any other
     line, blank ones included, is ``rejected`` with NULL values.
     """
-    body = data_lines(lines, headers)
-    parts = F.split(F.col("line"), ",", -1)
+    parts = F.split(line, ",", -1)
     stars = F.regexp_replace(F.get(parts, 2), r"^[ \t]+|[ \t]+$", "")
-    ok = (F.size(parts) >= 3) & stars.rlike(DECIMAL_PATTERN)
-    ok = F.coalesce(ok, F.lit(False))
-    return body.select(
-        "file_id",
-        "line_no",
+    ok = F.coalesce((F.size(parts) >= 3) & stars.rlike(DECIMAL_PATTERN), F.lit(False))
+    return [
         F.when(ok, F.get(parts, 0)).alias("user_id"),
         F.when(ok, F.get(parts, 1)).alias("item_id"),
         F.when(ok, stars.try_cast("double")).alias("rating"),
         F.when(ok, F.lit("ok")).otherwise(F.lit("rejected")).alias("status"),
-    )
+    ]
+
+
+def parse_rating_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Rating records, one row per non-header line, with a ``status`` (see
+    ``judge_rating_line``)."""
+    body = data_lines(lines, headers)
+    return body.select("file_id", "line_no", *judge_rating_line(F.col("line")))
 
 
 def read_survey_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
