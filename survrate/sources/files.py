@@ -23,6 +23,11 @@ SURVEY_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "inferSchem
                       "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
+# Export header names and the column names the survey operators use.
+EXPORT_COLUMNS = {"Respondent": "respondent", "Country": "country", "Salary": "salary",
+                  "SalaryType": "salary_type", "Employment": "employment"}
+
+
 def read_survey_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """Survey exports with a header; every column is text, kept exactly
     (no trimming), and an empty field reads as NULL."""
@@ -30,6 +35,12 @@ def read_survey_csv(spark: SparkSession, path: str, **options: str) -> DataFrame
     return spark.read.options(**opts).csv(path)
 
 
+def survey_from_export(export: DataFrame) -> DataFrame:
+    """Rename export header columns to the names the survey operators use;
+    other columns keep their names."""
+    return export.select(*[F.col(f"`{c}`").alias(EXPORT_COLUMNS.get(c, c)) for c in export.columns])
+
+
 def read_rating_text(spark: SparkSession, path: str, header: str | None = None) -> DataFrame:
     """Rating lines from text files: ``source, user_id, item_id, rating,
     status``; lines equal to ``header`` are dropped."""

@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from survrate.sources.csv_lines import parse_rating_lines
-from survrate.sources.files import read_rating_text, read_survey_csv
+from survrate.operators import survey as ops
+from survrate.sources.files import read_rating_text, read_survey_csv, survey_from_export
 from survrate.sources.tables import read_survey
 
 
@@ -22,6 +23,8 @@ def test_survey_csv_round_trip(spark, tmp_path):
     norm = lambda df: sorted(tuple("" if v is None else v for v in r) for r in df.collect())
     # Empty text and NULL both come back as NULL from CSV; compare them as equal.
     assert norm(back) == norm(survey)
+    stats = lambda df: sorted((tuple(r) for r in ops.salary_stats(df).collect()), key=repr)
+    assert stats(survey_from_export(back)) == stats(read_survey(spark, data_dir("odd")))
 
 
 def test_rating_text_matches_line_parser(spark, tmp_path):
