@@ -6,7 +6,7 @@ with a third of all rows would make one task do a ninth of all pairs.
 
 ``pair_within_groups`` first counts each group on the right side (a partial
 aggregate).  A group with more than ``block`` right rows is *heavy*: its right
-rows are spread over ``ceil(n / block)`` salt values by a hash of the row, and
+rows are spread over ``ceil(n / block)`` salt values by row position, and
 each left row of that group is copied once per salt value.  The join key
 becomes ``(group, salt)``, so each task sees at most about ``block`` right
 rows of a group, while every (left, right) pair is still produced exactly
@@ -53,9 +53,13 @@ def pair_within_groups(left: DataFrame, right: DataFrame, key: str,
     sizes = right if sizes_from is None else sizes_from
     heavy = F.broadcast(heavy_groups(sizes, key, block, max_heavy_groups))
     salts = F.coalesce(F.col(_SALTS), F.lit(1))
-    right_cols = [c for c in right.columns]
+    # The salt comes from the row's position, not its content, so a group made
+    # of many identical rows is spread too.  Every left row of the group is
+    # copied into every salt, so whichever salt a right row gets (even a
+    # different one when a task is recomputed) it meets each left row once.
+    spread = F.xxhash64(F.monotonically_increasing_id())
     salted_right = right.join(heavy, key, "left").select(
-        *right_cols, F.pmod(F.xxhash64(*right_cols), salts.cast("long")).cast("int").alias(_SALT))
+        *right.columns, F.pmod(spread, salts.cast("long")).cast("int").alias(_SALT))
     copied_left = left.join(heavy, key, "left").select(
         *left.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias(_SALT))
     on = [key, _SALT]

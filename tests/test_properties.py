@@ -68,6 +68,31 @@ def test_pairing_salts_heavy_groups(spark):
     assert pairs.select("g", "a", "b").distinct().count() == 300 * 300 + 20
 
 
+def test_pairing_spreads_identical_rows(spark):
+    from pyspark.sql import functions as F
+
+    from survrate.operators.pairing import pair_within_groups
+
+    copies = spark.createDataFrame([("hot", 1)] * 400 + [("cold", 2)] * 3, "g string, b int").repartition(4)
+    left = spark.createDataFrame([("hot", 7), ("cold", 8)], "g string, a int")
+    pairs = pair_within_groups(left, copies, "g", block=50)
+    assert pairs.groupBy("g").count().orderBy("g").collect() == [("cold", 3), ("hot", 400)]
+    # The 400 copies land in several join partitions, not one.  Broadcasting
+    # and coalescing of small partitions are switched off so the shuffled
+    # join's own partitions show.
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        spread = pairs.filter("g = 'hot'").select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert spread > 1
+
+
 def test_user_weights_match_pairs_definition(spark, sf001):
     pruned = R.prune(read_train(spark, sf001), 70)
     w = S.user_pearson_weights(pruned)
