@@ -13,6 +13,7 @@ from survrate.operators import item_cf as CF
 T0 = dt.datetime(2017, 1, 1)
 SCHEMA = "user_id string, item_id string, rating double, rated_at timestamp"
 
+# Made-up ids and ratings drawn at random for each example.
 users = st.sampled_from([f"u{i}" for i in range(6)])
 items = st.sampled_from(list("abcdef"))
 stars = st.sampled_from([1.0, 1.5, 2.0, 3.0, 3.5, 4.0, 5.0])

@@ -15,6 +15,7 @@ from survrate.operators import similarity as S
 T0 = dt.datetime(2016, 1, 1)
 SCHEMA = "user_id string, item_id string, rating double, rated_at timestamp"
 
+# Made-up ratings, small enough to check every weight and prediction by hand.
 TRAIN = [
     ("u1", "A", 5.0), ("u1", "B", 4.0), ("u1", "C", 1.0),
     ("u2", "A", 3.0), ("u2", "B", 3.0), ("u2", "C", 2.0), ("u2", "E", 3.0),

@@ -32,7 +32,7 @@ def test_matches_sql(spark, folder, job, query):
 
 SURVEY_SCHEMA = "respondent long, country string, salary string, salary_type string"
 
-# Small survey exercising the cast and filter rules.
+# Small made-up survey exercising the cast and filter rules.
 SMALL_SURVEY = [
     (1, "Aland", "50000", "Yearly"),
     (2, "Aland", "1,000", "Monthly"),
