@@ -32,8 +32,10 @@ DECIMAL_PATTERN = r"^[+-]?[0-9]+([.][0-9]*)?([eE][+-]?[0-9]+)?$"
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """``(file_id, header)`` from line 0 of each file."""
-    return lines.filter(F.col("line_no") == 0).select("file_id", F.col("line").alias("header"))
+    """``(file_id, header)`` from line 0 of each file, one row per file even
+    if line 0 was delivered twice."""
+    line0 = lines.filter(F.col("line_no") == 0)
+    return line0.groupBy("file_id").agg(F.min("line").alias("header"))
 
 
 def data_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
