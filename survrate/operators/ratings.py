@@ -8,8 +8,9 @@ Scale notes: per-key counts and means are partial-then-final aggregates, so
 the business that holds a tenth of all rows is combined map-side.  Joins from
 ratings to per-key tables are plain equi-joins; Spark's adaptive execution
 broadcasts a side only when its measured size is under the broadcast
-threshold and splits skewed partitions of sort-merge joins.  The only explicit
-broadcasts are of one-row tables.
+threshold and splits skewed partitions of sort-merge joins.  Explicit
+broadcasts are only of tables with a fixed bound: a one-row mean or the top
+``k`` items.
 """
 
 from __future__ import annotations
@@ -109,8 +110,14 @@ def intersect_rows(a: DataFrame, b: DataFrame) -> DataFrame:
 
 
 def subtract_rows(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Rows of ``a`` with no equal row in ``b``; survivors keep their repeats."""
-    return a.join(b.distinct(), a.columns, "left_anti")
+    """Rows of ``a`` with no equal row in ``b``; survivors keep their repeats.
+    NULLs compare equal, as in Spark's set operations."""
+    other = b.distinct().select(*[F.col(c).alias(f"__b_{c}") for c in a.columns])
+    same = None
+    for c in a.columns:
+        cond = a[c].eqNullSafe(other[f"__b_{c}"])
+        same = cond if same is None else same & cond
+    return a.join(other, same, "left_anti")
 
 
 def union_rows(*frames: DataFrame) -> DataFrame:

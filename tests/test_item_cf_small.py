@@ -108,6 +108,9 @@ def test_set_operations(spark):
     assert sorted(r.x for r in R.intersect_rows(a, b).collect()) == [2]
     assert sorted(r.x for r in R.subtract_rows(a, b).collect()) == [1, 1]
     assert R.union_rows(a, b).count() == 5
+    with_nulls = spark.createDataFrame([(1, None), (1, None), (2, "x")], "x int, y string")
+    drop = spark.createDataFrame([(1, None)], "x int, y string")
+    assert [tuple(r) for r in R.subtract_rows(with_nulls, drop).collect()] == [(2, "x")]
 
 
 def test_zero_denominator_and_clamp(spark):
