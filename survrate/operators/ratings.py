@@ -75,6 +75,39 @@ def kcore_prune(train: DataFrame, threshold: int) -> DataFrame:
         current, size = nxt, n
 
 
+# Thresholds compared by ``support_threshold_sweep``.
+SWEEP_THRESHOLDS = [0, 1, 2, 3, 5, 10, 15, 20, 30, 50, 70, 100]
+
+
+def support_threshold_sweep(train: DataFrame, thresholds: list[int] = SWEEP_THRESHOLDS) -> DataFrame:
+    """Rows, users and items that survive single-pass pruning at each
+    threshold: ``threshold, n_rows, n_users, n_items``.
+
+    A row survives threshold ``t`` exactly when ``min(user count, item count)
+    > t``, and a user (item) is kept when its best row survives.  So one pass
+    tags every row with that minimum, three aggregations histogram it, and a
+    join against the (fixed, small) threshold list sums each histogram above
+    the threshold -- no pruning is run per threshold.
+    """
+    spark = train.sparkSession
+    users = key_counts(train, "user_id").withColumnRenamed("n", "nu")
+    items = key_counts(train, "item_id").withColumnRenamed("n", "ni")
+    tagged = train.select("user_id", "item_id").join(users, "user_id").join(items, "item_id").select(
+        "user_id", "item_id", F.least("nu", "ni").alias("m"))
+    row_hist = tagged.groupBy("m").agg(F.count(F.lit(1)).alias("c"))
+    user_hist = tagged.groupBy("user_id").agg(F.max("m").alias("m")).groupBy("m").agg(F.count(F.lit(1)).alias("c"))
+    item_hist = tagged.groupBy("item_id").agg(F.max("m").alias("m")).groupBy("m").agg(F.count(F.lit(1)).alias("c"))
+    ts = spark.createDataFrame([(t,) for t in thresholds], "threshold int")
+
+    def above(hist: DataFrame, name: str) -> DataFrame:
+        # ``hist`` has one row per distinct count value; ``ts`` is the fixed list.
+        j = F.broadcast(ts).join(hist, F.col("m") > F.col("threshold"), "left")
+        return j.groupBy("threshold").agg(F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias(name))
+
+    return (above(row_hist, "n_rows").join(above(user_hist, "n_users"), "threshold")
+            .join(above(item_hist, "n_items"), "threshold").orderBy("threshold"))
+
+
 def known_ids(pruned: DataFrame, key: str) -> DataFrame:
     """Distinct ids present in the pruned rows, flagged ``known_<key>``."""
     return pruned.select(key).distinct().withColumn(f"known_{key}", F.lit(True))

@@ -49,6 +49,11 @@ def support_kcore_pruning(spark: SparkSession, folder: str, threshold: int = PRE
     return R.kcore_prune(read_train(spark, folder), threshold)
 
 
+def support_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, users and items kept by single-pass pruning at several thresholds."""
+    return R.support_threshold_sweep(read_train(spark, folder))
+
+
 def test_cohorts(spark: SparkSession, folder: str, threshold: int = PREP_SUPPORT) -> DataFrame:
     """Every test row tagged warm / new_user / new_item / new_both."""
     tagged = R.tag_cohorts(read_test(spark, folder), _pruned(spark, folder, threshold))

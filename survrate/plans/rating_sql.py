@@ -403,3 +403,20 @@ SELECT * FROM (
   FROM errs GROUP BY cohort
 )
 """
+
+SUPPORT_THRESHOLD_SWEEP_SQL = """
+WITH ts AS (SELECT * FROM (VALUES (0), (1), (2), (3), (5), (10), (15), (20), (30), (50), (70), (100)) AS v(threshold)),
+uc AS (SELECT user_id, count(*) AS n FROM rating_train GROUP BY user_id),
+ic AS (SELECT item_id, count(*) AS n FROM rating_train GROUP BY item_id),
+kept AS (
+  SELECT ts.threshold, r.user_id, r.item_id
+  FROM ts, rating_train r JOIN uc ON r.user_id = uc.user_id JOIN ic ON r.item_id = ic.item_id
+  WHERE uc.n > ts.threshold AND ic.n > ts.threshold
+)
+SELECT CAST(ts.threshold AS INTEGER) AS threshold,
+       CAST(count(k.user_id) AS BIGINT) AS n_rows,
+       CAST(count(DISTINCT k.user_id) AS BIGINT) AS n_users,
+       CAST(count(DISTINCT k.item_id) AS BIGINT) AS n_items
+FROM ts LEFT JOIN kept k ON k.threshold = ts.threshold
+GROUP BY ts.threshold
+"""

@@ -11,6 +11,7 @@ from survrate.plans import rating_sql as sql
 CASES = [
     (jobs.low_support_keys, sql.LOW_SUPPORT_KEYS_SQL),
     (jobs.pruned_training_ratings, sql.PRUNED_TRAINING_RATINGS_SQL),
+    (jobs.support_threshold_sweep, sql.SUPPORT_THRESHOLD_SWEEP_SQL),
     (jobs.test_cohorts, sql.TEST_COHORTS_SQL),
     (jobs.cohort_summary, sql.COHORT_SUMMARY_SQL),
     (jobs.new_both_distinct_rows, sql.NEW_BOTH_DISTINCT_ROWS_SQL),
