@@ -29,13 +29,16 @@ DEFAULT_PERIOD = "Yearly"
 # Multipliers from a pay period to a year.  Period names are case-sensitive.
 PERIODS_PER_YEAR = {"Monthly": 12, "Weekly": 52}
 
+# Patterns end with \z (the very end of the text): a Java-regex "$" would also
+# accept text that ends in a line break.
+
 # Text accepted by the integer rule: optional sign, digits with an optional dot
 # and fraction, or a bare fraction.
-INTEGER_TEXT_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]*)$"
+INTEGER_TEXT_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]*)\z"
 
 # Text accepted by the float rule: an ASCII decimal with an optional exponent,
 # surrounded by any number of spaces.
-FLOAT_TEXT_PATTERN = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$"
+FLOAT_TEXT_PATTERN = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 INT32_MIN = -2147483648
 INT32_MAX = 2147483647
@@ -62,7 +65,7 @@ def lenient_int(text: Column) -> Column:
     Text that is not a plain decimal gives NULL, an empty or sign-only whole
     part gives 0, and a whole part outside 32 bits gives NULL.
     """
-    whole = F.regexp_replace(text, r"[.][0-9]*$", "")
+    whole = F.regexp_replace(text, r"[.][0-9]*\z", "")
     whole = F.when(whole.isin("", "+", "-"), F.lit("0")).otherwise(whole)
     return F.when(text.rlike(INTEGER_TEXT_PATTERN), whole.try_cast("int"))
 

@@ -29,7 +29,7 @@ WARM, NEW_USER, NEW_ITEM, NEW_BOTH = "warm", "new_user", "new_item", "new_both"
 COHORTS = [WARM, NEW_USER, NEW_ITEM, NEW_BOTH]
 
 # Well-formed ids: 22 characters of this alphabet.
-ID_PATTERN = r"^[A-Za-z0-9_-]{22}$"
+ID_PATTERN = r"^[A-Za-z0-9_-]{22}\z"
 
 
 def key_counts(ratings: DataFrame, key: str) -> DataFrame:

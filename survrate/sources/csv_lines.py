@@ -28,7 +28,7 @@ CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 
 # A decimal number: optional sign, digits with an optional fraction, optional
 # exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+([.][0-9]*)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+([.][0-9]*)?([eE][+-]?[0-9]+)?\z"
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def judge_rating_line(line: Column) -> list[Column]:
     line, blank ones included, is ``rejected`` with NULL values.
     """
     parts = F.split(line, ",", -1)
-    stars = F.regexp_replace(F.get(parts, 2), r"^[ \t]+|[ \t]+$", "")
+    stars = F.regexp_replace(F.get(parts, 2), r"^[ \t]+|[ \t]+\z", "")
     ok = F.coalesce((F.size(parts) >= 3) & stars.rlike(DECIMAL_PATTERN), F.lit(False))
     return [
         F.when(ok, F.get(parts, 0)).alias("user_id"),
