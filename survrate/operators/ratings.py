@@ -49,10 +49,17 @@ def low_support_keys(train: DataFrame, threshold: int) -> DataFrame:
 
 def prune(train: DataFrame, threshold: int) -> DataFrame:
     """Training rows whose user and item both have more than ``threshold``
-    rows, counted once over the unpruned rows (a single pass, not a k-core)."""
-    rare_users = key_counts(train, "user_id").filter(F.col("n") <= threshold).select("user_id")
-    rare_items = key_counts(train, "item_id").filter(F.col("n") <= threshold).select("item_id")
-    return train.join(rare_users, "user_id", "left_anti").join(rare_items, "item_id", "left_anti").select(*train.columns)
+    rows, counted once over the unpruned rows (a single pass, not a k-core).
+
+    Rows are kept by semi-joins to the *kept* keys rather than anti-joins to
+    the rare ones: with heavy-tailed activity most users are rare, so the kept
+    sets are the small side, and adaptive execution can broadcast them by
+    their measured size instead of shuffling the ratings.
+    """
+    kept_users = key_counts(train, "user_id").filter(F.col("n") > threshold).select("user_id")
+    kept_items = key_counts(train, "item_id").filter(F.col("n") > threshold).select("item_id")
+    return (train.join(kept_users, "user_id", "left_semi").join(kept_items, "item_id", "left_semi")
+            .select(*train.columns))
 
 
 def kcore_prune(train: DataFrame, threshold: int) -> DataFrame:
