@@ -198,11 +198,18 @@ def cold_start_predictions(tagged: DataFrame, means_source: DataFrame) -> DataFr
 
     ``new_user`` takes the item's mean, ``new_item`` the user's mean and
     ``new_both`` the mean of all rows of ``means_source``; the cohort alone
-    picks the mean.  The global mean is one row and is broadcast.
+    picks the mean.  Means are computed only for the keys the cold rows need
+    (a semi-join to their distinct ids before aggregating), so a large user
+    base is not aggregated to answer a few cold rows.  The global mean is one
+    row and is broadcast.
     """
     cold = tagged.filter(F.col("cohort") != WARM)
-    item_means = mean_by(means_source, "item_id").select("item_id", F.col("mean_rating").alias("item_mean"))
-    user_means = mean_by(means_source, "user_id").select("user_id", F.col("mean_rating").alias("user_mean"))
+    need_items = cold.filter(F.col("cohort") == NEW_USER).select("item_id").distinct()
+    need_users = cold.filter(F.col("cohort") == NEW_ITEM).select("user_id").distinct()
+    item_means = mean_by(means_source.join(need_items, "item_id", "left_semi"), "item_id").select(
+        "item_id", F.col("mean_rating").alias("item_mean"))
+    user_means = mean_by(means_source.join(need_users, "user_id", "left_semi"), "user_id").select(
+        "user_id", F.col("mean_rating").alias("user_mean"))
     overall = F.broadcast(global_mean(means_source).select(F.col("mean_rating").alias("overall_mean")))
     joined = (cold.join(item_means, "item_id", "left").join(user_means, "user_id", "left")
               .crossJoin(overall))
