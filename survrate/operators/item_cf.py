@@ -42,7 +42,10 @@ def neighbor_weights(targets: DataFrame, history: DataFrame, weights: DataFrame)
     a = targets.select("user_id", F.col("item_id").alias("item_i"))
     b = history.select("user_id", F.col("item_id").alias("item_j"), F.col("rating").alias("rating_j"))
     pairs = pair_within_groups(a, b, "user_id", sizes_from=history.select("user_id"))
-    w = weights.select("item_i", "item_j", "weight")
+    # Only weights from a target item are needed; dropping the rest before
+    # the shuffle shrinks the larger side of the join.
+    wanted = a.select("item_i").distinct()
+    w = weights.select("item_i", "item_j", "weight").join(wanted, "item_i", "left_semi")
     return pairs.join(w, ["item_i", "item_j"]).select("user_id", "item_i", "item_j", "rating_j", "weight")
 
 
