@@ -172,8 +172,8 @@ def new_both_distinct_rows(test: DataFrame, pruned: DataFrame) -> DataFrame:
     """Distinct test rows whose user and item are both absent from the pruned
     rows: the set intersection of the rows with an unknown user and the rows
     with an unknown item."""
-    unknown_user = test.join(pruned.select("user_id"), "user_id", "left_anti").select(*test.columns)
-    unknown_item = test.join(pruned.select("item_id"), "item_id", "left_anti").select(*test.columns)
+    unknown_user = test.join(pruned.select("user_id").distinct(), "user_id", "left_anti").select(*test.columns)
+    unknown_item = test.join(pruned.select("item_id").distinct(), "item_id", "left_anti").select(*test.columns)
     return intersect_rows(unknown_user, unknown_item)
 
 
