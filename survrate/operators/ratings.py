@@ -250,19 +250,18 @@ def train_test_overlap(train: DataFrame, test: DataFrame) -> DataFrame:
 def duplicate_training_pairs(train: DataFrame) -> DataFrame:
     """(user, item) pairs with two or more training rows and how they differ.
 
-    Distinct rows and distinct ratings are counted by first collapsing exact
-    repeats (one aggregation keyed by the whole row), then aggregating per pair.
+    Exact repeats are collapsed first by an aggregation keyed by the whole
+    row, whose partial step combines a flood of identical copies map-side;
+    the per-pair aggregation then counts rows, distinct rows and distinct
+    ratings over the collapsed rows.
     """
     rows = train.groupBy("user_id", "item_id", "rating", "rated_at").agg(F.count(F.lit(1)).alias("copies"))
-    per_rating = rows.groupBy("user_id", "item_id", "rating").agg(
-        F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("distinct_rows"),
-        F.min("rated_at").alias("first"), F.max("rated_at").alias("last"))
-    agg = per_rating.groupBy("user_id", "item_id").agg(
+    agg = rows.groupBy("user_id", "item_id").agg(
         F.sum("copies").cast("long").alias("n_rows"),
-        F.sum("distinct_rows").cast("long").alias("distinct_rows"),
-        F.count(F.lit(1)).cast("long").alias("n_ratings"),
+        F.count(F.lit(1)).cast("long").alias("distinct_rows"),
+        F.count_distinct("rating").cast("long").alias("n_ratings"),
         F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating"),
-        F.min("first").alias("first_rated_at"), F.max("last").alias("last_rated_at"))
+        F.min("rated_at").alias("first_rated_at"), F.max("rated_at").alias("last_rated_at"))
     return agg.filter(F.col("n_rows") >= 2).select(
         "user_id", "item_id", "n_rows", (F.col("n_rows") - F.col("distinct_rows")).alias("n_exact_repeats"),
         "n_ratings", "min_rating", "max_rating", "first_rated_at", "last_rated_at")
