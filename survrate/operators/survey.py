@@ -150,6 +150,26 @@ def salary_quantiles_by_country(survey: DataFrame, accuracy: int = 10000) -> Dat
     )
 
 
+def salary_outliers_by_country(survey: DataFrame, fence: float = 1.5, accuracy: int = 10000) -> DataFrame:
+    """Annual salaries outside their country's Tukey fences, for review.
+
+    The fences are ``p25 - fence * IQR`` and ``p75 + fence * IQR`` from the
+    approximate quartiles of ``salary_quantiles_by_country`` (exact for
+    countries with fewer than ``accuracy`` amounts).  The quartile table has
+    one row per country; joining it back keeps every amount where it is.
+    """
+    quartiles = salary_quantiles_by_country(survey, accuracy).select(
+        "country", "p25", "p75",
+        (F.col("p25") - F.lit(fence) * (F.col("p75") - F.col("p25"))).alias("low_fence"),
+        (F.col("p75") + F.lit(fence) * (F.col("p75") - F.col("p25"))).alias("high_fence"))
+    annual = annualized_salaries(survey).filter(F.col("annual_salary").isNotNull())
+    joined = annual.join(quartiles, annual["country"].eqNullSafe(quartiles["country"])).drop(quartiles["country"])
+    v = F.col("annual_salary")
+    side = F.when(v < F.col("low_fence"), F.lit("low")).when(v > F.col("high_fence"), F.lit("high"))
+    return joined.select("respondent", "country", "annual_salary", "p25", "p75", "low_fence", "high_fence",
+                         side.alias("side")).filter(F.col("side").isNotNull())
+
+
 def survey_quality_report(survey: DataFrame) -> DataFrame:
     """Counts of missing markers and unusable values, one row per issue.
 

@@ -73,6 +73,11 @@ def salary_quantiles_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return ops.salary_quantiles_by_country(read_survey(spark, folder))
 
 
+def salary_outliers_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Annual salaries outside their country's Tukey fences."""
+    return ops.salary_outliers_by_country(read_survey(spark, folder))
+
+
 def survey_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Survey export lines parsed into text columns, one row per record."""
     return parse_survey_lines(read_survey_csv_lines(spark, folder))

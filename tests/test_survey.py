@@ -157,3 +157,25 @@ def test_resubmission_nulls_compare_equal(spark):
     assert [(r.respondent, r.copies, r.distinct_records, r.first_file_id, r.first_line_no) for r in res] == [
         ("7", 2, 1, 1, 1)
     ]
+
+
+def test_outliers_against_exact_quartiles(spark):
+    folder = data_dir("sf0.01")
+    got = {r.respondent: r for r in jobs.salary_outliers_by_country(spark, folder).collect()}
+    rows = jobs.annualized_salaries(spark, folder).filter("annual_salary is not null").collect()
+    by_country = {}
+    for r in rows:
+        by_country.setdefault(r.country, []).append(r)
+    import math
+
+    expected = {}
+    for country, members in by_country.items():
+        v = sorted(m.annual_salary for m in members)
+        n = len(v)
+        # Fewer amounts than the sketch size: the quartiles are exact ranks.
+        p25, p75 = v[max(math.ceil(0.25 * n), 1) - 1], v[max(math.ceil(0.75 * n), 1) - 1]
+        lo, hi = p25 - 1.5 * (p75 - p25), p75 + 1.5 * (p75 - p25)
+        for m in members:
+            if m.annual_salary < lo or m.annual_salary > hi:
+                expected[m.respondent] = "low" if m.annual_salary < lo else "high"
+    assert {k: r.side for k, r in got.items()} == expected
