@@ -181,18 +181,6 @@ GROUP BY respondent
 HAVING count(*) >= 2
 """
 
-# Per-country counts under both layouts (raw country, raw salary test).
-COUNT_UNDER_LAYOUTS_SQL = """
-WITH c AS (
-  SELECT country, CAST(count(*) AS BIGINT) AS n
-  FROM survey_responses
-  WHERE salary IS NOT NULL AND salary NOT IN ('NA', '0')
-  GROUP BY country
-)
-SELECT 'standard' AS layout, country, n FROM c
-UNION ALL
-SELECT 'partition' AS layout, country, n FROM c
-"""
 
 # Statistics per cleaned country and pay period.
 SALARY_STATS_BY_PERIOD_SQL = ANNUALIZED_SALARIES_SQL + """

@@ -208,3 +208,14 @@ def test_parameter_sweep(spark, sf001):
     assert [(r.rank, r.reg_param) for r in sweep] == [(2, 0.3), (3, 0.3), (0, 0.0)]
     assert len({r.n_warm for r in sweep}) == 1
     assert all(math.isfinite(r.warm_rmse) for r in sweep)
+
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_layout_jobs_match_sql(spark, folder):
+    from oracle_check import assert_same_rows
+    from survrate.plans import layout_sql
+
+    d = data_dir(folder)
+    assert_same_rows(layout_jobs.range_layout_assignment(spark, d), d, layout_sql.RANGE_LAYOUT_ASSIGNMENT_SQL)
+    assert_same_rows(layout_jobs.count_under_layouts(spark, d), d, layout_sql.COUNT_UNDER_LAYOUTS_SQL)
