@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from survrate.storage import shared_dir
 
 _PID = "__pid"
+_TIE = "__tie"
 _POS = "__pos"
 
 
@@ -23,12 +24,17 @@ def number_rows(df: DataFrame, order: list[Column], name: str, start: int = 0,
                 num_partitions: int | None = None) -> DataFrame:
     """Add ``name`` = position of the row in ``order``, counting from ``start``.
 
-    Rows that tie on the order get distinct consecutive numbers.
+    Rows that tie on the order get distinct consecutive numbers, in no
+    particular order among themselves.  A hash of the row position is the
+    last sort key, so a flood of identical rows can be split between range
+    partitions instead of landing in one.
     """
     spark = df.sparkSession
     shared_dir(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    tied = df.withColumn(_TIE, F.xxhash64(F.monotonically_increasing_id()))
+    full = [*order, F.col(_TIE)]
+    ranged = tied.repartitionByRange(parts, *full).sortWithinPartitions(*full)
     ranged = ranged.checkpoint(eager=True)
     located = ranged.select(
         "*",
@@ -42,4 +48,4 @@ def number_rows(df: DataFrame, order: list[Column], name: str, start: int = 0,
     # One row per partition: a bounded table, safe to broadcast.
     numbered = located.join(F.broadcast(offsets), _PID)
     index = (F.col("__offset") + local + F.lit(start))
-    return numbered.withColumn(name, index).drop(_PID, _POS, "__offset")
+    return numbered.withColumn(name, index).drop(_PID, _POS, _TIE, "__offset")
