@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from survrate.functions.numeric import clamp_ratio, safe_ratio
 from survrate.operators import ratings as R
-from survrate.operators.pairing import pair_within_groups
+from survrate.operators.pairing import DEFAULT_BLOCK, pair_within_groups
 from survrate.operators.similarity import item_pearson_weights
 from survrate.storage import materialize
 
@@ -31,7 +31,8 @@ HOLDOUT = "holdout"
 TRAIN = "train"
 
 
-def neighbor_weights(targets: DataFrame, history: DataFrame, weights: DataFrame) -> DataFrame:
+def neighbor_weights(targets: DataFrame, history: DataFrame, weights: DataFrame,
+                     block: int = DEFAULT_BLOCK) -> DataFrame:
     """Pair each target row with the same user's history rows that have a
     weight to it: ``user_id, item_i, item_j, rating_j, weight``.
 
@@ -41,7 +42,7 @@ def neighbor_weights(targets: DataFrame, history: DataFrame, weights: DataFrame)
     """
     a = targets.select("user_id", F.col("item_id").alias("item_i"))
     b = history.select("user_id", F.col("item_id").alias("item_j"), F.col("rating").alias("rating_j"))
-    pairs = pair_within_groups(a, b, "user_id", sizes_from=history.select("user_id"))
+    pairs = pair_within_groups(a, b, "user_id", block=block, sizes_from=history.select("user_id"))
     # Only weights from a target item are needed; dropping the rest before
     # the shuffle shrinks the larger side of the join.
     wanted = a.select("item_i").distinct()
@@ -60,25 +61,27 @@ def weighted_predictions(neighbors: DataFrame) -> DataFrame:
                       clamp_ratio(F.col("num"), F.col("den")).alias("prediction"))
 
 
-def warm_neighbors(tagged: DataFrame, pruned: DataFrame, weights: DataFrame, history: str) -> DataFrame:
+def warm_neighbors(tagged: DataFrame, pruned: DataFrame, weights: DataFrame, history: str,
+                   block: int = DEFAULT_BLOCK) -> DataFrame:
     """The neighbour rows of the warm test rows for a history mode."""
     warm = tagged.filter(F.col("cohort") == R.WARM)
     if history == HOLDOUT:
-        return neighbor_weights(warm, warm, weights)
+        return neighbor_weights(warm, warm, weights, block)
     if history == TRAIN:
         targets = warm.select("user_id", "item_id").distinct()
-        return neighbor_weights(targets, pruned, weights)
+        return neighbor_weights(targets, pruned, weights, block)
     raise ValueError(f"history must be {HOLDOUT!r} or {TRAIN!r}, not {history!r}")
 
 
 def predict(train: DataFrame, test: DataFrame, threshold: int = R.ITEM_CF_SUPPORT,
-            history: str = TRAIN) -> DataFrame:
+            history: str = TRAIN, block: int = DEFAULT_BLOCK) -> DataFrame:
     """One prediction per test row (repeats kept):
-    ``user_id, item_id, rating, prediction, cohort``."""
+    ``user_id, item_id, rating, prediction, cohort``.  ``block`` is the group
+    size above which a user's rows are salted in the pair joins."""
     pruned = materialize(R.prune(train, threshold))
     tagged = materialize(R.tag_cohorts(test, pruned))
-    weights = item_pearson_weights(pruned)
-    scores = weighted_predictions(warm_neighbors(tagged, pruned, weights, history))
+    weights = item_pearson_weights(pruned, block)
+    scores = weighted_predictions(warm_neighbors(tagged, pruned, weights, history, block))
     warm = tagged.filter(F.col("cohort") == R.WARM)
     # A target with no neighbour row is a zero denominator: the clamp gives 1.0.
     scored_warm = warm.join(scores.select("user_id", "item_id", "num", "den"), ["user_id", "item_id"], "left").select(

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from survrate.functions.numeric import pearson_from_moments
-from survrate.operators.pairing import pair_within_groups
+from survrate.operators.pairing import DEFAULT_BLOCK, pair_within_groups
 
 MOMENTS = ["n", "sx", "sy", "sxx", "syy", "sxy"]
 
@@ -56,7 +56,7 @@ def member_sums(ratings: DataFrame, group: str, member: str) -> DataFrame:
         F.count(F.lit(1)).cast("double").alias("c"), F.sum(r).alias("s1"), F.sum(r * r).alias("s2"))
 
 
-def pair_moments(ratings: DataFrame, group: str, member: str) -> DataFrame:
+def pair_moments(ratings: DataFrame, group: str, member: str, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Co-moments for every ordered member pair with a co-rating:
     ``a, b, n, sx, sy, sxx, syy, sxy, n_groups``.
 
@@ -68,7 +68,8 @@ def pair_moments(ratings: DataFrame, group: str, member: str) -> DataFrame:
                        F.col("s1").alias("s1_a"), F.col("s2").alias("s2_a"))
     right = sums.select(group, F.col(member).alias("b"), F.col("c").alias("c_b"),
                         F.col("s1").alias("s1_b"), F.col("s2").alias("s2_b"))
-    joined = pair_within_groups(left, right, group, condition=F.col("a") <= F.col("b"), sizes_from=ratings)
+    joined = pair_within_groups(left, right, group, condition=F.col("a") <= F.col("b"), block=block,
+                                sizes_from=ratings)
     half = joined.groupBy("a", "b").agg(
         F.sum(F.col("c_a") * F.col("c_b")).alias("n"),
         F.sum(F.col("c_b") * F.col("s1_a")).alias("sx"),
@@ -103,16 +104,17 @@ def co_rated_means(pruned: DataFrame) -> DataFrame:
                     (F.col("sx") / F.col("n")).alias("mean_i"), (F.col("sy") / F.col("n")).alias("mean_j"))
 
 
-def item_pearson_weights(pruned: DataFrame) -> DataFrame:
-    """Pearson weight of every ordered co-rated item pair, diagonal included."""
-    m = pair_moments(pruned, "user_id", "item_id")
+def item_pearson_weights(pruned: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Pearson weight of every ordered co-rated item pair, diagonal included.
+    ``block`` is the group size above which a user's rows are salted."""
+    m = pair_moments(pruned, "user_id", "item_id", block)
     return m.select(F.col("a").alias("item_i"), F.col("b").alias("item_j"),
                     F.col("n").cast("long").alias("n_common"), _weight().alias("weight"))
 
 
-def user_pearson_weights(pruned: DataFrame) -> DataFrame:
+def user_pearson_weights(pruned: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Pearson weight of every ordered pair of users over co-rated items."""
-    m = pair_moments(pruned, "item_id", "user_id")
+    m = pair_moments(pruned, "item_id", "user_id", block)
     return m.select(F.col("a").alias("user_u"), F.col("b").alias("user_v"),
                     F.col("n").cast("long").alias("n_common"), _weight().alias("weight"))
 

@@ -219,3 +219,19 @@ def test_layout_jobs_match_sql(spark, folder):
     d = data_dir(folder)
     assert_same_rows(layout_jobs.range_layout_assignment(spark, d), d, layout_sql.RANGE_LAYOUT_ASSIGNMENT_SQL)
     assert_same_rows(layout_jobs.count_under_layouts(spark, d), d, layout_sql.COUNT_UNDER_LAYOUTS_SQL)
+
+
+def test_salted_paths_match_sql(spark):
+    """With a tiny block nearly every user and item is salted; results must not change."""
+    from oracle_check import assert_same_rows
+    from survrate.operators import item_cf as CF
+    from survrate.plans import rating_sql
+
+    d = data_dir("sf0.01")
+    train, test = read_train(spark, d), read_test(spark, d)
+    pruned = R.prune(train, 70)
+    w = S.item_pearson_weights(pruned, block=8)
+    assert_same_rows(w, d, rating_sql.ITEM_PEARSON_WEIGHTS_SQL)
+    assert_same_rows(S.user_pearson_weights(pruned, block=8), d, rating_sql.USER_PEARSON_WEIGHTS_SQL)
+    for history, query in (("holdout", rating_sql.ITEM_CF_PREDICTION_SQL), ("train", rating_sql.ITEM_CF_PREDICTION_TRAIN_SQL)):
+        assert_same_rows(CF.predict(train, test, 70, history, block=8), d, query)
