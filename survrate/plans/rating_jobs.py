@@ -212,6 +212,17 @@ def _item_cf_scored(spark: SparkSession, folder: str, history: str, threshold: i
     return scored.checkpoint(eager=True)
 
 
+def _both_modes(spark: SparkSession, folder: str, threshold: int) -> dict[str, DataFrame]:
+    """Scored predictions for both history modes, built concurrently (the two
+    pipelines are independent Spark jobs)."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    modes = (CF.HOLDOUT, CF.TRAIN)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        scored = list(pool.map(lambda m: _item_cf_scored(spark, folder, m, threshold), modes))
+    return dict(zip(modes, scored))
+
+
 def _publish(spark: SparkSession, scored: DataFrame, job: str, output: str | None, digits: int | None) -> str:
     """Write the sorted prediction report and the error metrics of a run."""
     path = output or run_dir(spark, job)
@@ -256,8 +267,9 @@ def prediction_errors(spark: SparkSession, folder: str, threshold: int = R.ITEM_
 def prediction_coverage(spark: SparkSession, folder: str, threshold: int = R.ITEM_CF_SUPPORT) -> DataFrame:
     """One prediction per test row? Counts for both history modes."""
     test = read_test(spark, folder)
-    holdout = E.prediction_coverage(_item_cf_scored(spark, folder, CF.HOLDOUT, threshold), test, "holdout")
-    train = E.prediction_coverage(_item_cf_scored(spark, folder, CF.TRAIN, threshold), test, "train")
+    scored = _both_modes(spark, folder, threshold)
+    holdout = E.prediction_coverage(scored[CF.HOLDOUT], test, "holdout")
+    train = E.prediction_coverage(scored[CF.TRAIN], test, "train")
     return holdout.unionByName(train)
 
 
@@ -273,8 +285,8 @@ def cohort_error_metrics(spark: SparkSession, folder: str, threshold: int = R.IT
     """RMSE and mean absolute error per cohort for both item CF history
     modes: ``mode, cohort, n, rmse, mae``."""
     out = []
-    for mode in (CF.HOLDOUT, CF.TRAIN):
-        m = E.cohort_error_metrics(_item_cf_scored(spark, folder, mode, threshold), 6)
+    for mode, scored in _both_modes(spark, folder, threshold).items():
+        m = E.cohort_error_metrics(scored, 6)
         out.append(m.select(F.lit(mode).alias("mode"), "cohort", "n", "rmse", "mae"))
     return out[0].unionByName(out[1])
 
