@@ -145,3 +145,17 @@ def test_compaction_keeps_latest_values(spark, sf001, tmp_path):
     diff = got.join(expected.withColumnRenamed("n", "n2").withColumnRenamed("mean_rating", "m2"), "item_id", "full")
     assert diff.filter((F.col("n") != F.col("n2")) | F.col("n").isNull() | F.col("n2").isNull()
                        | (F.abs(F.col("mean_rating") - F.col("m2")) > 1e-9)).count() == 0
+
+
+def test_survey_counts_resume(spark, tmp_path):
+    survey = spark.read.parquet(f"{data_dir('odd')}/survey_responses.parquet")
+    staged = split_into_files(spark, survey, str(tmp_path / "staged"), 2)
+    source = tmp_path / "source"
+    source.mkdir()
+    table = BatchTable(str(tmp_path / "table"), jobs.SURVEY_COUNTS_SCHEMA)
+    checkpoint = str(tmp_path / "ck")
+    for i, path in enumerate(staged):
+        move_parquet(path, str(source), f"{i}.parquet")
+        stream = AG.file_stream(spark, str(source), "*.parquet", survey.schema)
+        AG.run_to_end(AG.survey_counts(stream), table, checkpoint, keys=["country"], compact_every=1)
+    assert_same_rows(table.read_latest(spark, ["country"]), data_dir("odd"), stream_sql.SURVEY_COUNTS_STREAM_SQL)
