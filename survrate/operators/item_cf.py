@@ -78,6 +78,8 @@ def predict(train: DataFrame, test: DataFrame, threshold: int = R.ITEM_CF_SUPPOR
     """One prediction per test row (repeats kept):
     ``user_id, item_id, rating, prediction, cohort``.  ``block`` is the group
     size above which a user's rows are salted in the pair joins."""
+    if history not in (HOLDOUT, TRAIN):
+        raise ValueError(f"history must be {HOLDOUT!r} or {TRAIN!r}, not {history!r}")
     pruned = materialize(R.prune(train, threshold))
     tagged = materialize(R.tag_cohorts(test, pruned))
     weights = item_pearson_weights(pruned, block)

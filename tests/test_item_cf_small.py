@@ -148,3 +148,11 @@ def test_als_small_factors_and_dot(spark):
         assert math.isfinite(r.prediction)
         if r.cohort == "warm":
             assert r.prediction == pytest.approx(sum(a * b for a, b in zip(uf[r.user_id], vf[r.item_id])), rel=1e-9)
+
+
+def test_unknown_history_is_rejected(spark):
+    import pytest as _pytest
+
+    train, test = frames(spark)
+    with _pytest.raises(ValueError):
+        CF.predict(train, test, 1, "labels")
