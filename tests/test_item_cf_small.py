@@ -151,8 +151,6 @@ def test_als_small_factors_and_dot(spark):
 
 
 def test_unknown_history_is_rejected(spark):
-    import pytest as _pytest
-
     train, test = frames(spark)
-    with _pytest.raises(ValueError):
+    with pytest.raises(ValueError):
         CF.predict(train, test, 1, "labels")
