@@ -12,6 +12,11 @@ The package is a library of DataFrame -> DataFrame functions:
   compose the operators.
 * ``survrate.streaming`` -- Structured Streaming jobs with checkpointed,
   restartable outputs.
+* ``survrate.storage`` -- where jobs write: below the session's
+  ``spark.checkpoint.dir``.
+
+``python -m survrate --list`` lists the jobs; ``python -m survrate JOB FOLDER``
+runs one.
 
 Nothing in the library changes session settings; every expression is safe
 under ANSI mode.
