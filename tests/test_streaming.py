@@ -139,7 +139,7 @@ def test_compaction_keeps_latest_values(spark, sf001, tmp_path):
     table = BatchTable(str(tmp_path / "table"), jobs.ITEM_MEANS_SCHEMA)
     stream = AG.file_stream(spark, str(source), "*.parquet", train.schema, files_per_trigger=1)
     AG.run_to_end(AG.item_means(stream), table, str(tmp_path / "ck"), keys=["item_id"], compact_every=2)
-    assert table._latest_snapshot(spark, None) == 3
+    assert table._latest_snapshot(spark, None)[0] == 3
     expected = train.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating"))
     got = table.read_latest(spark, ["item_id"])
     diff = got.join(expected.withColumnRenamed("n", "n2").withColumnRenamed("mean_rating", "m2"), "item_id", "full")
