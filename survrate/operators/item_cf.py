@@ -90,3 +90,69 @@ def predict(train: DataFrame, test: DataFrame, threshold: int = R.ITEM_CF_SUPPOR
         "user_id", "item_id", "rating", clamp_ratio(F.col("num"), F.col("den")).alias("prediction"), "cohort")
     cold = R.cold_start_predictions(tagged, train).select("user_id", "item_id", "rating", "prediction", "cohort")
     return scored_warm.unionByName(cold)
+
+
+# Neighbourhood sizes compared by ``topk_sensitivity``; 0 means no limit.
+TOPK_SIZES = [5, 10, 20, 0]
+
+
+def topk_scores(neighbors: DataFrame, sizes: list[int] = TOPK_SIZES, spread: int = 32) -> DataFrame:
+    """Weighted scores per (user, target item) when each target uses only its
+    ``k`` most similar neighbour items: ``k, user_id, item_id, num, den``.
+
+    A neighbour item's rows are first summed (repeats counted), then items are
+    ranked by weight, ties by item id.  Ranking runs in two rounds -- within
+    ``(user, target, hash(item) % spread)``, then over the survivors -- so a
+    user with a very long history is ranked by many tasks.
+    """
+    per_item = neighbors.groupBy("user_id", "item_i", "item_j").agg(
+        F.first("weight").alias("weight"), F.sum("rating_j").alias("r_sum"), F.count(F.lit(1)).alias("r_n"))
+    limits = [k for k in sizes if k > 0]
+    top = max(limits) if limits else 0
+    order = [F.desc("weight"), F.asc("item_j")]
+    key = ["user_id", "item_i"]
+    ranked = per_item
+    if top:
+        from pyspark.sql import Window
+
+        part = F.pmod(F.xxhash64("item_j"), F.lit(spread))
+        first = per_item.withColumn("__p", part).withColumn(
+            "__r", F.row_number().over(Window.partitionBy(*key, "__p").orderBy(*order)))
+        survivors = first.filter(F.col("__r") <= top).drop("__p", "__r")
+        ranked = survivors.withColumn("rank", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
+    out = []
+    for k in sizes:
+        rows = per_item if k <= 0 else ranked.filter(F.col("rank") <= k)
+        agg = rows.groupBy(*key).agg(
+            F.sum(F.col("weight") * F.col("r_sum")).alias("num"),
+            F.sum(F.abs(F.col("weight")) * F.col("r_n")).alias("den"))
+        out.append(agg.select(F.lit(k).alias("k"), "user_id", F.col("item_i").alias("item_id"), "num", "den"))
+    result = out[0]
+    for df in out[1:]:
+        result = result.unionByName(df)
+    return result
+
+
+def topk_sensitivity(train: DataFrame, test: DataFrame, threshold: int = R.ITEM_CF_SUPPORT,
+                     sizes: list[int] = TOPK_SIZES, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Held-out item CF error over all test rows when each warm target uses
+    only its ``k`` most similar rated items (training history; cold rows keep
+    their fallbacks): ``k, n, rmse``, with ``k = 0`` for no limit."""
+    from survrate.operators.evaluation import prediction_errors
+
+    pruned = materialize(R.prune(train, threshold))
+    tagged = materialize(R.tag_cohorts(test, pruned))
+    weights = item_pearson_weights(pruned, block)
+    scores = topk_scores(warm_neighbors(tagged, pruned, weights, TRAIN, block), sizes)
+    warm = tagged.filter(F.col("cohort") == R.WARM)
+    ks = warm.sparkSession.createDataFrame([(k,) for k in sizes], "k int")
+    # ``ks`` is the fixed list of sizes: every warm row is scored once per size.
+    warm_k = warm.crossJoin(F.broadcast(ks))
+    scored_warm = warm_k.join(scores, ["k", "user_id", "item_id"], "left").select(
+        "k", "user_id", "item_id", "rating", clamp_ratio(F.col("num"), F.col("den")).alias("prediction"), "cohort")
+    cold = R.cold_start_predictions(tagged, train).crossJoin(F.broadcast(ks)).select(
+        "k", "user_id", "item_id", "rating", "prediction", "cohort")
+    errs = prediction_errors(scored_warm.unionByName(cold), 6)
+    return errs.groupBy("k").agg(F.count(F.lit(1)).cast("long").alias("n"),
+                                 F.sqrt(F.avg("squared_error")).alias("rmse")).orderBy(
+        F.when(F.col("k") == 0, F.lit(1 << 30)).otherwise(F.col("k")))

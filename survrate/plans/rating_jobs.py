@@ -291,6 +291,12 @@ def cohort_error_metrics(spark: SparkSession, folder: str, threshold: int = R.IT
     return out[0].unionByName(out[1])
 
 
+def item_cf_topk_sensitivity(spark: SparkSession, folder: str, threshold: int = R.ITEM_CF_SUPPORT) -> DataFrame:
+    """Held-out item CF RMSE with each target limited to its 5, 10, 20 or
+    all most similar rated items."""
+    return CF.topk_sensitivity(read_train(spark, folder), read_test(spark, folder), threshold)
+
+
 def global_mean_baseline_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Errors of predicting the overall training mean for every test row."""
     return E.constant_baseline_metrics(read_test(spark, folder), R.global_mean(read_train(spark, folder)))

@@ -235,3 +235,12 @@ def test_salted_paths_match_sql(spark):
     assert_same_rows(S.user_pearson_weights(pruned, block=8), d, rating_sql.USER_PEARSON_WEIGHTS_SQL)
     for history, query in (("holdout", rating_sql.ITEM_CF_PREDICTION_SQL), ("train", rating_sql.ITEM_CF_PREDICTION_TRAIN_SQL)):
         assert_same_rows(CF.predict(train, test, 70, history, block=8), d, query)
+
+
+def test_topk_sensitivity_unlimited_equals_plain_item_cf(spark, sf001):
+    rows = {r.k: r for r in rating_jobs.item_cf_topk_sensitivity(spark, sf001).collect()}
+    assert set(rows) == {5, 10, 20, 0}
+    n_test = read_test(spark, sf001).count()
+    assert all(r.n == n_test for r in rows.values())
+    plain = rating_jobs.item_cf_metrics_train(spark, sf001).first().rmse
+    assert rows[0].rmse == pytest.approx(plain, rel=1e-9)
