@@ -145,12 +145,12 @@ def topk_sensitivity(train: DataFrame, test: DataFrame, threshold: int = R.ITEM_
     weights = item_pearson_weights(pruned, block)
     scores = topk_scores(warm_neighbors(tagged, pruned, weights, TRAIN, block), sizes)
     warm = tagged.filter(F.col("cohort") == R.WARM)
-    ks = warm.sparkSession.createDataFrame([(k,) for k in sizes], "k int")
-    # ``ks`` is the fixed list of sizes: every warm row is scored once per size.
-    warm_k = warm.crossJoin(F.broadcast(ks))
+    # Every test row is scored once per size in the fixed list.
+    each_k = F.explode(F.array(*[F.lit(k) for k in sizes])).alias("k")
+    warm_k = warm.select("*", each_k)
     scored_warm = warm_k.join(scores, ["k", "user_id", "item_id"], "left").select(
         "k", "user_id", "item_id", "rating", clamp_ratio(F.col("num"), F.col("den")).alias("prediction"), "cohort")
-    cold = R.cold_start_predictions(tagged, train).crossJoin(F.broadcast(ks)).select(
+    cold = R.cold_start_predictions(tagged, train).select("*", each_k).select(
         "k", "user_id", "item_id", "rating", "prediction", "cohort")
     errs = prediction_errors(scored_warm.unionByName(cold), 6)
     return errs.groupBy("k").agg(F.count(F.lit(1)).cast("long").alias("n"),
