@@ -18,3 +18,12 @@ def test_runs_a_job_to_parquet(spark, tmp_path, capsys):
     assert spark.read.parquet(out).count() == spark.read.parquet(out).select("country").distinct().count()
     assert main(["--list"]) == 0
     assert "salary_stats" in capsys.readouterr().out
+
+
+def test_prints_rows_and_rejects_unknown_jobs(spark, capsys):
+    import pytest
+
+    assert main(["top_countries_by_respondents", data_dir("sf0.001"), "--rows", "3"]) == 0
+    assert "rank" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main(["no_such_job", data_dir("sf0.001")])
