@@ -1,5 +1,7 @@
 """The command-line runner."""
 
+import pytest
+
 from conftest import data_dir
 from survrate.__main__ import main
 from survrate.plans.catalog import jobs
@@ -21,8 +23,6 @@ def test_runs_a_job_to_parquet(spark, tmp_path, capsys):
 
 
 def test_prints_rows_and_rejects_unknown_jobs(spark, capsys):
-    import pytest
-
     assert main(["top_countries_by_respondents", data_dir("sf0.001"), "--rows", "3"]) == 0
     assert "rank" in capsys.readouterr().out
     with pytest.raises(SystemExit):
