@@ -179,3 +179,10 @@ def test_outliers_against_exact_quartiles(spark):
             if m.annual_salary < lo or m.annual_salary > hi:
                 expected[m.respondent] = "low" if m.annual_salary < lo else "high"
     assert {k: r.side for k, r in got.items()} == expected
+
+
+def test_reports_on_empty_survey(spark):
+    empty = spark.createDataFrame([], SURVEY_SCHEMA)
+    counts = [r.line for r in reports.count_report_lines(ops.salary_counts(empty)).orderBy("line_no").collect()]
+    assert counts == ["Total,0"]
+    assert reports.stats_report_lines(ops.salary_stats(empty)).count() == 0
