@@ -1,9 +1,11 @@
 """Text quality by how well each of two compression dictionaries fits.
 
-One dictionary is built from good texts, the other from bad ones.  A text is
-compressed with both; the difference of the two sizes, relative to the text's,
-says which kind it resembles.  A logistic curve, fitted on labelled texts that
-the dictionaries have not seen, turns the difference into a score.
+One dictionary is trained on good texts, the other on bad ones.  A whole text is
+compressed with both, in short blocks, so that a block finds its matches in the
+dictionary and not in the rest of the text.  The difference of the two total
+sizes, relative to their sum, says which kind the text resembles.  A logistic
+curve, fitted on labelled texts that the dictionaries have not seen, turns the
+difference into a score.
 """
 
 from __future__ import annotations
@@ -19,8 +21,9 @@ from pyspark.sql import functions as F
 from survrate.llm.quality_rules import labelled_sample
 
 #: Labelled documents to learn from, at most (give or take chance).
-SAMPLE_ROWS = 4_000
-DICTIONARY_BYTES = 1 << 17
+SAMPLE_ROWS = 6_000
+DICTIONARY_BYTES = 1 << 16
+BLOCK_BYTES = 150
 LEVEL = 3
 
 
@@ -56,23 +59,29 @@ class CompressionScorer:
         if self.compressors is None:
             self.compressors = [
                 zstandard.ZstdCompressor(
-                    level=LEVEL, write_content_size=False,
-                    dict_data=zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT))
-                for content in (self.good, self.bad)]
-        body = (text or "").encode()
-        good, bad = (len(own.compress(body)) for own in self.compressors)
-        return (bad - good) / (bad + good)
+                    level=LEVEL, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(own))
+                for own in (self.good, self.bad)]
+        blocks = _blocks(text)
+        good, bad = (sum(map(len, map(own.compress, blocks))) for own in self.compressors)
+        return (bad - good) / (bad + good) if blocks else 0.0
 
     def scores(self, texts) -> np.ndarray:
         values = np.array([self.difference(text) for text in texts], float)
         return 1 / (1 + np.exp(-np.clip(self.weights[0] + self.weights[1] * values, -30, 30)))
 
 
+def _blocks(text: str | None) -> list[bytes]:
+    body = (text or "").encode()
+    return [body[start:start + BLOCK_BYTES] for start in range(0, len(body), BLOCK_BYTES)]
+
+
 def _dictionary(texts: list[str]) -> bytes:
-    """An equal stretch of each text, from its middle, up to the dictionary's size."""
-    each = DICTIONARY_BYTES // max(1, len(texts))
-    bodies = [text.encode() for text in texts]
-    return b"\n".join(body[max(0, (len(body) - each) // 2):][:each] for body in bodies)
+    blocks = [block for text in texts for block in _blocks(text)]
+    try:
+        return zstandard.train_dictionary(DICTIONARY_BYTES, blocks, level=LEVEL).as_bytes()
+    except zstandard.ZstdError:
+        # Too few texts to train on: they are the dictionary.
+        return b"".join(blocks)[:DICTIONARY_BYTES]
 
 
 def learn_scorer(rows: list[tuple[str | None, int]]) -> CompressionScorer:
@@ -90,7 +99,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality",
                   text: str = "text") -> DataFrame:
     """Add ``score``, from 0 to 1, to documents: higher where label 1 is likelier.
 
-    Learns from about 4,000 labelled documents at most and scores every whole
+    Learns from about 6,000 labelled documents at most and scores every whole
     text.  A null text scores as an empty one, repeated texts score alike, and
     without labels every score is one half.  An input column named ``score`` is
     replaced.

@@ -256,7 +256,7 @@ def passing(docs: DataFrame, labels: DataFrame, label: str = "quality",
             text: str = "text") -> DataFrame:
     """The documents that ``judge_quality`` keeps, with their own columns only."""
     judged = judge_quality(docs, labels, label, text)
-    # Spark leaves a condition with a row number where it is.  Pushed down, the
-    # verdict would count the text anew for each mention of a count.
+    # Spark does not push a filter below a column that depends on row numbers.
+    # Pushed down, the verdict would count the text anew for each mention of a count.
     here = F.when(F.monotonically_increasing_id() >= 0, F.col("kept"))
-    return judged.where(here).select(docs.columns)
+    return judged.withColumn("_kept", here).where("_kept").select(docs.columns)
