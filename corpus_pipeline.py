@@ -30,9 +30,9 @@ def drop_leaked_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that every source gets its share of words."""
-    mixed = mixing.mix_sources(docs).where("copies > 0")
-    copies = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
-    return mixed.withColumn("_copy", copies).select(docs.columns)
+    apart = docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("row"))
+    mixed = mixing.mix_sources(apart).where("copies > 0")
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

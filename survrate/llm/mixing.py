@@ -127,8 +127,8 @@ def mix_sources(docs: DataFrame, weights: Iterable[float] = (3, 1, 2), budget: f
 
     The new columns are ``size`` (words), ``source_size``, ``target`` and
     ``copies``; input columns of these names are replaced.  A source's words in
-    the mix come within half its shortest document of its target, unless
-    ``max_rate`` stands in the way.  Which documents of one length get an extra
+    the mix come as near its target as whole copies allow: within half its longest
+    document, and mostly within half its shortest.  Which documents of one length get an extra
     copy is a matter of a seeded hash, so reruns agree.  Texts without words, null
     ones included, are not taken.  Rows without a source form one source, the
     last.  Repeated rows count as documents of their own.  An empty table gives an

@@ -255,8 +255,10 @@ def judge_quality(docs: DataFrame, labels: DataFrame, label: str = "quality",
 def passing(docs: DataFrame, labels: DataFrame, label: str = "quality",
             text: str = "text") -> DataFrame:
     """The documents that ``judge_quality`` keeps, with their own columns only."""
-    judged = judge_quality(docs, labels, label, text)
+    # Apart in one column, the input's own columns clash with none of the counts.
+    apart = docs.select("doc_id", text, F.struct(*docs.columns).alias("row"))
+    judged = judge_quality(apart, labels, label, text)
     # Spark does not push a filter below a column that depends on row numbers.
     # Pushed down, the verdict would count the text anew for each mention of a count.
     here = F.when(F.monotonically_increasing_id() >= 0, F.col("kept"))
-    return judged.withColumn("_kept", here).where("_kept").select(docs.columns)
+    return judged.withColumn("_kept", here).where("_kept").select("row.*")

@@ -49,13 +49,12 @@ def _capture_key(url: str, page_id: str):
     return F.concat(url_key(url), F.lit(" "), F.coalesce(F.col(page_id).cast("string"), F.lit("")))
 
 
-def _record(page_id: int | None, url: str | None, html: str | None, refers_to: int | None,
-            payload_bytes: int, digest: str) -> bytes:
+def _record(page_id: int | None, url: str | None, html: str, refers_to: int | None) -> bytes:
     """One WARC record; a revisit keeps the length of its payload, but not the payload."""
-    revisit = refers_to is not None
-    body = b"" if revisit else (html or "").encode()
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {payload_bytes}\r\n\r\n"
-    block = http.encode() + body
+    revisit, payload = refers_to is not None, html.encode()
+    digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
+    block = http.encode() + (b"" if revisit else payload)
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
         "WARC-Record-ID": f"<{_RECORD_ID}{'' if page_id is None else page_id}>",
@@ -100,17 +99,18 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     that is repeated writes files of new names, and only those of the attempt
     that counts are listed.
     """
-    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"),
-                         _capture_key("url", "page_id").alias("key"))
-    digests = pages.select("page_id", F.sha1(F.col("html").cast("binary")).alias("sha1"))
-    shared = digests.groupBy("sha1").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    refers = digests.join(shared, "sha1").where("not page_id <=> first and first is not null").select(
-        F.col("page_id").alias("_own"), "first").distinct()
-    ready = pages.join(refers, F.col("page_id").eqNullSafe(F.col("_own")), "left").select(
-        "page_id", "url", "key", F.when(F.col("first").isNull(), F.col("html")).alias("html"), "first",
-        F.octet_length("html").cast("long").alias("payload_bytes"), F.sha1(F.col("html").cast("binary")).alias("sha1"))
+    columns = pages.select(
+        _capture_key("url", "page_id").alias("key"), F.col("page_id").cast("long").alias("page_id"),
+        "url", F.coalesce("html", F.lit("")).alias("html"))
+    digests = columns.select("key", "page_id", F.sha1(F.col("html").cast("binary")).alias("sha1"))
+    shared = digests.groupBy("sha1").agg(
+        F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1 and first is not null")
+    # What a page refers to comes as a row of its own just before the page, so that
+    # the pages themselves are moved once only.
+    refers = digests.join(shared, "sha1").where("not page_id <=> first").select("key", "first").distinct()
+    rows = columns.withColumn("first", F.lit(None).cast("long")).unionByName(refers, allowMissingColumns=True)
     parts = min(MAX_ARCHIVES, int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ordered = ready.repartitionByRange(parts, "key").sortWithinPartitions("key")
+    ordered = rows.repartitionByRange(parts, "key").sortWithinPartitions("key", F.col("first").desc_nulls_last())
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
 
@@ -129,11 +129,14 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                 block_at += len(data)
                 block = []
 
+            referred = ("", None)
             for frame in frames:
                 for row in frame.itertuples(index=False):
-                    page_id, first = (None if pd.isna(x) else int(x) for x in (row.page_id, row.first))
-                    digest = base64.b32encode(bytes.fromhex(row.sha1)).decode()
-                    record = _record(page_id, row.url, row.html, first, row.payload_bytes, digest)
+                    if row.first is not None:
+                        referred = (row.key, int(row.first))
+                        continue
+                    record = _record(None if row.page_id is None else int(row.page_id), row.url, row.html,
+                                     referred[1] if referred[0] == row.key else None)
                     archive.write(record)
                     first_key = row.key if first_key is None else first_key
                     block.append((row.key, at, len(record)))
@@ -148,8 +151,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             yield pd.DataFrame({"archive": [name], "first_key": [first_key]})
 
     # Ids go as text: a column with nulls would otherwise become floating-point.
-    texts = ordered.select(F.col("page_id").cast("string"), "url", "key", "html",
-                           F.col("first").cast("string"), "payload_bytes", "sha1")
+    texts = ordered.select("key", F.col("page_id").cast("string"), "url", "html", F.col("first").cast("string"))
     return stored(texts.mapInPandas(write, "archive string, first_key string"), "archives")
 
 
