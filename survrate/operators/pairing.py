@@ -5,44 +5,55 @@ of the group.  A plain equi-join sends a whole group to one task, so a user
 with a third of all rows would make one task do a ninth of all pairs.
 
 ``pair_within_groups`` first counts each group on the right side (a partial
-aggregate).  A group with more than ``block`` right rows is *heavy*: its right
-rows are spread over ``ceil(n / block)`` salt values by row position, and
-each left row of that group is copied once per salt value.  The join key
-becomes ``(group, salt)``, so each task sees at most about ``block`` right
-rows of a group, while every (left, right) pair is still produced exactly
-once.  Light groups keep salt 0 and are not copied.
-
-The heavy-group table is broadcast.  Its size is bounded: ``block`` is raised
-so that at most ``max_heavy_groups`` groups can be heavy (a group is heavy
-only with more than ``total / max_heavy_groups`` rows).
+aggregate).  A group with more than ``block`` right rows is *heavy*: each side
+is dealt into ``ceil(n / block)`` parts by a hash of the row's contents, and
+every part of one side meets every part of the other in a task of its own.  A
+task then makes about ``block`` times ``block`` pairs at most, and every pair is
+made exactly once.  Light groups have one part and are not copied.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK = 2048
-MAX_HEAVY_GROUPS = 100_000
-_SALT = "__salt"
-_SALTS = "__salts"
+_PARTS = "__parts"
+_LEFT = "__left"
+_RIGHT = "__right"
 
 
-def heavy_groups(right: DataFrame, key: str, block: int = DEFAULT_BLOCK,
-                 max_heavy_groups: int = MAX_HEAVY_GROUPS) -> DataFrame:
-    """``(key, __salts)`` for groups with more than the block size of rows."""
+def heavy_groups(right: DataFrame, key: str, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """``(key, __parts)`` for groups with more than the block size of rows."""
     sizes = right.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    total = right.count()
-    size = max(block, -(-total // max_heavy_groups))
-    return sizes.filter(F.col("__n") > size).select(
-        key, F.ceil(F.col("__n") / F.lit(size)).cast("int").alias(_SALTS))
+    return sizes.filter(F.col("__n") > block).select(
+        key, F.ceil(F.col("__n") / F.lit(block)).cast("int").alias(_PARTS))
+
+
+def in_parts(df: DataFrame, heavy: DataFrame, key: str, part: str) -> DataFrame:
+    """Add ``part``, the row's part of its group, and how many parts there are.
+
+    A row's part is the same whenever and wherever it is computed.  It follows
+    from the row's contents and, so that many equal rows are spread as well, from
+    a number among its equals.  Floating-point columns only order the equals:
+    the last digits of sums and means depend on the order in which rows arrive.
+    """
+    sized = df.join(heavy, key, "left")
+    floats = [name for name, kind in df.dtypes if kind in ("float", "double")]
+    stable = [name for name in df.columns if name not in floats]
+    equals = Window.partitionBy(*stable).orderBy(*(floats or [F.lit(0)]))
+    light = sized.filter(F.col(_PARTS).isNull()).select(
+        *df.columns, F.lit(1).alias(_PARTS), F.lit(0).alias(part))
+    split = sized.filter(F.col(_PARTS).isNotNull()).withColumn("__copy", F.row_number().over(equals))
+    return light.unionByName(split.select(
+        *df.columns, _PARTS,
+        F.pmod(F.xxhash64(*stable, "__copy"), F.col(_PARTS).cast("long")).cast("int").alias(part)))
 
 
 def pair_within_groups(left: DataFrame, right: DataFrame, key: str,
                        condition=None, block: int = DEFAULT_BLOCK,
-                       max_heavy_groups: int = MAX_HEAVY_GROUPS,
                        sizes_from: DataFrame | None = None) -> DataFrame:
-    """Inner join of ``left`` and ``right`` on ``key`` with heavy groups salted.
+    """Inner join of ``left`` and ``right`` on ``key`` with heavy groups split.
 
     ``left`` and ``right`` must not share column names other than ``key``.
     ``condition`` (a Column over both sides) is applied as part of the join.
@@ -50,22 +61,16 @@ def pair_within_groups(left: DataFrame, right: DataFrame, key: str,
     key bound the right side's (for example the ratings that the right side
     aggregates); group sizes are counted there instead of on ``right``.
     """
-    sizes = right if sizes_from is None else sizes_from
-    heavy = F.broadcast(heavy_groups(sizes, key, block, max_heavy_groups))
-    salts = F.coalesce(F.col(_SALTS), F.lit(1))
-    # The salt comes from the row's position, not its content, so a group made
-    # of many identical rows is spread too.  Every left row of the group is
-    # copied into every salt, so whichever salt a right row gets (even a
-    # different one when a task is recomputed) it meets each left row once.
-    spread = F.xxhash64(F.monotonically_increasing_id())
-    salted_right = right.join(heavy, key, "left").select(
-        *right.columns, F.pmod(spread, salts.cast("long")).cast("int").alias(_SALT))
-    copied_left = left.join(heavy, key, "left").select(
-        *left.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias(_SALT))
-    on = [key, _SALT]
+    heavy = heavy_groups(right if sizes_from is None else sizes_from, key, block)
+    others = F.explode(F.sequence(F.lit(0), F.col(_PARTS) - 1))
+    split_left = in_parts(left, heavy, key, _LEFT).select(*left.columns, _LEFT, others.alias(_RIGHT))
+    split_right = in_parts(right, heavy, key, _RIGHT).select(*right.columns, _RIGHT, others.alias(_LEFT))
+    on = [key, _LEFT, _RIGHT]
     if condition is None:
-        joined = copied_left.join(salted_right, on)
-    else:
-        cond = (copied_left[key] == salted_right[key]) & (copied_left[_SALT] == salted_right[_SALT]) & condition
-        joined = copied_left.join(salted_right, cond).drop(salted_right[key]).drop(salted_right[_SALT])
-    return joined.drop(_SALT)
+        return split_left.join(split_right, on).drop(_LEFT, _RIGHT)
+    for name in on:
+        condition = condition & (split_left[name] == split_right[name])
+    joined = split_left.join(split_right, condition)
+    for name in on:
+        joined = joined.drop(split_right[name])
+    return joined.drop(_LEFT, _RIGHT)

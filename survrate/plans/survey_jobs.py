@@ -8,7 +8,7 @@ from survrate.operators import survey as ops
 from survrate.sources import reports
 from survrate.sources.csv_lines import parse_survey_lines, read_survey_csv_lines
 from survrate.sources.tables import read_survey
-from survrate.storage import run_dir
+from survrate.storage import materialize, run_dir
 
 
 def valid_salary_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,14 +21,18 @@ def annualized_salaries(spark: SparkSession, folder: str) -> DataFrame:
     return ops.annualized_salaries(read_survey(spark, folder))
 
 
-def salary_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Usable salaries per country with a grand total."""
-    return ops.salary_counts(read_survey(spark, folder))
+def salary_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Usable salaries per country with a grand total, also written as a text report."""
+    counts = materialize(ops.salary_counts(read_survey(spark, folder)))
+    reports.write_text_report(reports.count_report_lines(counts), output or run_dir(spark, "count_report"))
+    return counts
 
 
-def salary_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Annual salary count, min, max and mean per country (the flagship job)."""
-    return ops.salary_stats(read_survey(spark, folder))
+def salary_stats(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Annual salary count, min, max and mean per country, also written as a text report."""
+    stats = materialize(ops.salary_stats(read_survey(spark, folder)))
+    reports.write_text_report(reports.stats_report_lines(stats), output or run_dir(spark, "stats_report"))
+    return stats
 
 
 def salary_stats_by_period(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,11 +21,6 @@ from pyspark.sql import functions as F
 # Field names of the survey export, in file order.
 SURVEY_EXPORT_FIELDS = ["respondent", "country", "salary", "salary_type", "employment"]
 
-# One CSV field after its leading comma (a comma is put in front of the line so
-# every field has one): either a quoted field with doubled quotes inside, or a
-# run of characters up to the next comma.
-CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
-
 # A decimal number: optional sign, digits with an optional fraction, optional
 # exponent.
 DECIMAL_PATTERN = r"^[+-]?[0-9]+([.][0-9]*)?([eE][+-]?[0-9]+)?\z"
@@ -51,8 +46,15 @@ def data_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
 
 
 def split_quoted(line: Column) -> Column:
-    """The raw fields of a quoted CSV line as an array of strings."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_PATTERN), 1)
+    """The raw fields of a line, split at commas outside double quotes.
+
+    Every second piece between quotes lies inside them.  The commas of the
+    others become line breaks, which a line never holds.
+    """
+    outside = F.transform(
+        F.split(line, '"'),
+        lambda piece, i: F.when(i % 2 == 0, F.replace(piece, F.lit(","), F.lit("\n"))).otherwise(piece))
+    return F.split(F.array_join(outside, '"'), "\n")
 
 
 def _clean_field(field: Column) -> Column:

@@ -23,11 +23,12 @@ MICROS_PER_DAY = 86_400_000_000
 
 def file_stream(spark: SparkSession, folder: str, name: str, schema: StructType,
                 files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the Parquet files named ``name`` (a glob) in ``folder``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", name)
+    """A stream of the table ``name`` in ``folder``: one file, or a folder of part files."""
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    # Only as a pattern may the path be a file as well as a folder.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{name}}}")
 
 
 def utc_day(ts) -> F.Column:
