@@ -21,35 +21,38 @@ from survrate.functions.salary import (
     quarantine_reason,
     strip_commas,
 )
+from survrate.storage import materialize
 
 # Pay periods the form offers; anything else is an unknown period.
 KNOWN_PERIODS = [DEFAULT_PERIOD, *PERIODS_PER_YEAR.keys(), "NA"]
 
 
-def valid_salary_rows(survey: DataFrame) -> DataFrame:
+def valid_salary_rows(survey: DataFrame, *more: str) -> DataFrame:
     """Respondents with a usable salary, commas removed from country and salary.
 
     The usability test runs on the cleaned salary, so ``0,`` is dropped while
-    ``00``, ``0.00`` and words are kept.
+    ``00``, ``0.00`` and words are kept.  ``more`` names columns to carry along.
     """
     cleaned = survey.select(
         "respondent",
         strip_commas(F.col("country")).alias("country"),
         strip_commas(F.col("salary")).alias("salary"),
         "salary_type",
+        *more,
     )
     return cleaned.filter(is_usable_salary(F.col("salary")))
 
 
-def annualized_salaries(survey: DataFrame) -> DataFrame:
+def annualized_salaries(survey: DataFrame, *more: str) -> DataFrame:
     """One row per usable respondent with the 32-bit annual amount (or NULL)."""
-    valid = valid_salary_rows(survey)
+    valid = valid_salary_rows(survey, *more)
     period = pay_period(F.col("salary_type"))
     return valid.select(
         "respondent",
         "country",
         period.alias("period"),
         annualize_salary(F.col("salary"), period).alias("annual_salary"),
+        *more,
     )
 
 
@@ -219,3 +222,59 @@ def survey_resubmissions(records: DataFrame) -> DataFrame:
         F.col("first.file_id").alias("first_file_id"),
         F.col("first.line_no").alias("first_line_no"),
     )
+
+
+def current_records(records: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The last complete record of each respondent, by file and line.
+
+    ``records`` come from ``judge_survey_lines``; ``known`` is an earlier result to
+    bring up to date.  Which files were loaded first, or twice, makes no difference.
+    """
+    columns = ["respondent", "country", "salary", "salary_type", "employment", "file_id", "line_no"]
+    rows = records.filter("complete").select(columns)
+    if known is not None:
+        rows = rows.unionByName(known.select(columns))
+    last = F.max(F.struct("file_id", "line_no", *columns[1:5])).alias("last")
+    return rows.groupBy("respondent").agg(last).select("respondent", "last.*").select(columns)
+
+
+# Totals of ``salary_by_experience``: the level and the columns that it groups by.
+EXPERIENCE_LEVELS = {
+    "country_experience": ["country", "experience"], "country": ["country"], "experience": ["experience"], "all": []}
+
+
+def salary_by_experience(survey: DataFrame) -> DataFrame:
+    """Annual salary per country and years of coding, with totals of both and overall.
+
+    The median is the lower one of an even number.  It is found from counts per
+    amount: first the run of 65,536 amounts that holds it, then its place in that
+    run, so that no task orders all amounts of a group.
+    """
+    group = ["level", "country", "experience"]
+    known = annualized_salaries(survey, "years_coding").filter(F.col("annual_salary").isNotNull())
+    counts = known.groupBy("country", F.col("years_coding").alias("experience"), "annual_salary").agg(
+        F.count(F.lit(1)).alias("rows"))
+    levels = F.explode(F.array(*[
+        F.struct(F.lit(level).alias("level"),
+                 *[(F.col(c) if c in kept else F.lit(None).cast("string")).alias(c) for c in group[1:]])
+        for level, kept in EXPERIENCE_LEVELS.items()])).alias("group")
+    amounts = materialize(
+        counts.select(levels, "annual_salary", "rows").select("group.*", "annual_salary", "rows")
+        .groupBy(*group, "annual_salary").agg(F.sum("rows").alias("rows"))
+        .withColumn("run", F.shiftright("annual_salary", 16)))
+    runs = amounts.groupBy(*group, "run").agg(
+        F.sum("rows").alias("rows"),
+        F.sum(F.col("annual_salary").cast("decimal(38,0)") * F.col("rows")).alias("amount"))
+    whole = Window.partitionBy(*group)
+    upto = F.sum("rows").over(whole.orderBy("run").rowsBetween(Window.unboundedPreceding, 0))
+    placed = runs.select(
+        *group, "run", "rows", upto.alias("upto"), F.sum("rows").over(whole).alias("n"),
+        F.sum("amount").over(whole).alias("amount"))
+    middle = placed.withColumn("place", F.expr("(n + 1) div 2 - (upto - rows)")).filter("place between 1 and rows").select(
+        *[F.col(c).alias(f"_{c}") for c in [*group, "run"]], "n", "place",
+        round_half_up(F.col("amount").cast("double") / F.col("n"), 2).alias("mean_salary"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in [*group, "run"]]
+    inside = Window.partitionBy(*group).orderBy("annual_salary").rowsBetween(Window.unboundedPreceding, 0)
+    return (amounts.join(middle, same).withColumn("upto", F.sum("rows").over(inside))
+            .filter("place > upto - rows and place <= upto")
+            .select(*group, "n", "mean_salary", F.col("annual_salary").alias("median_salary")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from survrate.operators import survey as ops
 from survrate.sources import reports
-from survrate.sources.csv_lines import parse_survey_lines, read_survey_csv_lines
+from survrate.sources.csv_lines import judge_survey_lines, parse_survey_lines, read_survey_csv_lines
 from survrate.sources.tables import read_survey
 from survrate.storage import materialize, run_dir
 
@@ -90,3 +90,31 @@ def survey_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 def survey_resubmissions(spark: SparkSession, folder: str) -> DataFrame:
     """Respondents whose record appears on more than one export line."""
     return ops.survey_resubmissions(survey_csv_scan(spark, folder))
+
+
+def salary_by_experience(spark: SparkSession, folder: str) -> DataFrame:
+    """Annual salary by country and years of coding, with totals."""
+    return ops.salary_by_experience(read_survey(spark, folder))
+
+
+def salary_report_from_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Salary statistics per country straight from the export lines, also written as a text report."""
+    records = judge_survey_lines(read_survey_csv_lines(spark, folder))
+    stats = materialize(ops.salary_stats(records))
+    reports.write_text_report(reports.stats_report_lines(stats), output or run_dir(spark, "export_report"))
+    return stats
+
+
+def survey_current_records(spark: SparkSession, folder: str, output: str | None = None,
+                           known: str | None = None) -> DataFrame:
+    """One current record per respondent from the export lines, written as a table.
+
+    ``known`` is the ``output`` of an earlier run, which the new lines bring up to
+    date.  Records that lack fields or a respondent go to a table of their own.
+    """
+    path = output or run_dir(spark, "survey_current_records")
+    records = judge_survey_lines(read_survey_csv_lines(spark, folder))
+    records.filter("not complete").select("file_id", "line_no", "line").write.parquet(f"{path}/quarantine")
+    before = None if known is None else spark.read.parquet(f"{known}/records")
+    ops.current_records(records, before).repartition("respondent").write.parquet(f"{path}/records")
+    return spark.read.parquet(f"{path}/records")

@@ -194,3 +194,46 @@ SELECT country, period,
 FROM annual
 GROUP BY country, period
 """
+
+
+# Salary statistics per country of the records in the export lines.
+SALARY_REPORT_FROM_EXPORT_SQL = f"""
+WITH survey_responses AS (
+  SELECT respondent, nullif(country, '') AS country, nullif(salary, '') AS salary,
+         nullif(salary_type, '') AS salary_type
+  FROM ({SURVEY_CSV_SCAN_SQL}) AS scanned
+)
+SELECT * FROM ({SALARY_STATS_SQL}) AS stats
+"""
+
+# The last complete record of each respondent.
+SURVEY_CURRENT_RECORDS_SQL = f"""
+WITH scanned AS ({SURVEY_CSV_SCAN_SQL}),
+complete AS (
+  SELECT s.* FROM scanned s JOIN (SELECT DISTINCT file_id, line_no, line FROM survey_csv_lines) l USING (file_id, line_no)
+  WHERE nullif(respondent, '') IS NOT NULL
+    AND len(regexp_extract_all(',' || l.line, ',("(?:[^"]|"")*"|[^,]*)', 1)) >= 5
+)
+SELECT DISTINCT respondent, nullif(country, '') AS country, nullif(salary, '') AS salary,
+       nullif(salary_type, '') AS salary_type, nullif(employment, '') AS employment, file_id, line_no
+FROM complete
+QUALIFY rank() OVER (PARTITION BY respondent ORDER BY file_id DESC, line_no DESC) = 1
+"""
+
+# Annual salary by country and years of coding, with totals.
+SALARY_BY_EXPERIENCE_SQL = ANNUALIZED_SALARIES_SQL + """,
+known AS (
+  SELECT a.country, s.years_coding AS experience, a.annual_salary
+  FROM annual a JOIN (SELECT DISTINCT respondent, years_coding FROM survey_responses) s USING (respondent)
+  WHERE a.annual_salary IS NOT NULL
+)
+SELECT CASE grouping(country) * 2 + grouping(experience)
+         WHEN 0 THEN 'country_experience' WHEN 1 THEN 'country' WHEN 2 THEN 'experience' ELSE 'all' END AS level,
+       country, experience, count(*) AS n,
+       sign(sum(annual_salary)) * ((abs(CAST(sum(annual_salary) AS HUGEINT)) * 200 + count(*))
+         // (2 * count(*))) / 100.0 AS mean_salary,
+       quantile_disc(annual_salary, 0.5) AS median_salary
+FROM known
+GROUP BY GROUPING SETS ((country, experience), (country), (experience), ())
+HAVING count(*) > 0
+"""

@@ -78,6 +78,20 @@ def parse_survey_lines(lines: DataFrame, headers: DataFrame | None = None) -> Da
     return records.select("file_id", "line_no", *cols)
 
 
+def judge_survey_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Survey export records with their ``line`` and whether they are ``complete``.
+
+    Here every empty field is NULL, quoted or not.  A complete record has all five
+    fields, empty ones included, and names its respondent.
+    """
+    records = data_lines(lines, headers).filter(F.col("line") != "")
+    fields = split_quoted(F.col("line"))
+    values = [F.nullif(_clean_field(F.get(fields, i)), F.lit("")).alias(name)
+              for i, name in enumerate(SURVEY_EXPORT_FIELDS)]
+    complete = (F.size(fields) >= len(SURVEY_EXPORT_FIELDS)) & values[0].isNotNull()
+    return records.select("file_id", "line_no", "line", *values, complete.alias("complete"))
+
+
 def judge_rating_line(line: Column) -> list[Column]:
     """``user_id, item_id, rating, status`` of one rating line.
 

@@ -21,6 +21,9 @@ CASES = [
     (jobs.top_countries_by_respondents, sql.TOP_COUNTRIES_BY_RESPONDENTS_SQL),
     (jobs.survey_csv_scan, sql.SURVEY_CSV_SCAN_SQL),
     (jobs.survey_resubmissions, sql.SURVEY_RESUBMISSIONS_SQL),
+    (jobs.salary_report_from_export, sql.SALARY_REPORT_FROM_EXPORT_SQL),
+    (jobs.survey_current_records, sql.SURVEY_CURRENT_RECORDS_SQL),
+    (jobs.salary_by_experience, sql.SALARY_BY_EXPERIENCE_SQL),
 ]
 
 
@@ -186,3 +189,29 @@ def test_reports_on_empty_survey(spark):
     counts = [r.line for r in reports.count_report_lines(ops.salary_counts(empty)).orderBy("line_no").collect()]
     assert counts == ["Total,0"]
     assert reports.stats_report_lines(ops.salary_stats(empty)).count() == 0
+
+
+def test_current_records_do_not_depend_on_load_order(spark, tmp_path):
+    # Made-up export files: a record sent again, a broken one and an emptied one.
+    header = "Respondent,Country,Salary,SalaryType,Employment"
+    files = {
+        1: [header, "7,Aland,100,Yearly,full", "8,Bora,5,Weekly,part"],
+        2: [header, "7,,200,Yearly,full", "8,Bora", '"",Czar,1,Yearly,full'],
+    }
+    for name, own in (("first", [1]), ("second", [2]), ("both", [1, 2])):
+        spark.createDataFrame(
+            [(f, i, line) for f in own for i, line in enumerate(files[f])], "file_id long, line_no int, line string",
+        ).write.parquet(str(tmp_path / name / "survey_csv_lines.parquet"))
+
+    def load(name, out, known=None):
+        rows = jobs.survey_current_records(
+            spark, str(tmp_path / name), str(tmp_path / out), known and str(tmp_path / known))
+        return sorted(map(tuple, rows.collect()))
+
+    whole = load("both", "a")
+    assert whole == [("7", None, "200", "Yearly", "full", 2, 1), ("8", "Bora", "5", "Weekly", "part", 1, 2)]
+    load("second", "b")
+    assert load("first", "c", "b") == whole
+    assert load("second", "d", "c") == whole
+    broken = spark.read.parquet(str(tmp_path / "a" / "quarantine")).orderBy("line_no").collect()
+    assert [r.line for r in broken] == ["8,Bora", '"",Czar,1,Yearly,full']
