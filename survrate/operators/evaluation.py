@@ -77,3 +77,11 @@ def cohort_error_metrics(scored: DataFrame, digits: int | None = 6) -> DataFrame
         F.count(F.lit(1)).cast("long").alias("n"),
         F.sqrt(F.avg("squared_error")).alias("rmse"),
         F.avg("abs_error").alias("mae"))
+
+
+def model_errors(scored: DataFrame, model: str) -> DataFrame:
+    """``model, n, rmse, mae`` of unrounded predictions; the errors of no rows are NULL."""
+    error = F.col("rating") - F.col("prediction")
+    return scored.agg(
+        F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(F.abs(error)).alias("mae"),
+    ).select(F.lit(model).alias("model"), "n", "rmse", "mae")

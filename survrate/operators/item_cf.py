@@ -82,7 +82,19 @@ def predict(train: DataFrame, test: DataFrame, threshold: int = R.ITEM_CF_SUPPOR
         raise ValueError(f"history must be {HOLDOUT!r} or {TRAIN!r}, not {history!r}")
     pruned = materialize(R.prune(train, threshold))
     tagged = materialize(R.tag_cohorts(test, pruned))
-    weights = item_pearson_weights(pruned, block)
+    weights = holdout_weights(tagged, pruned, block) if history == HOLDOUT else item_pearson_weights(pruned, block)
+    return predict_from(train, pruned, tagged, weights, history, block)
+
+
+def holdout_weights(tagged: DataFrame, pruned: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Weights between the items of warm test rows, the only ones that holdout history uses."""
+    items = tagged.filter(F.col("cohort") == R.WARM).select("item_id").distinct()
+    return item_pearson_weights(materialize(pruned.join(items, "item_id", "left_semi")), block)
+
+
+def predict_from(train: DataFrame, pruned: DataFrame, tagged: DataFrame, weights: DataFrame,
+                 history: str, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """``predict`` from tagged test rows and item weights that exist already."""
     scores = weighted_predictions(warm_neighbors(tagged, pruned, weights, history, block))
     warm = tagged.filter(F.col("cohort") == R.WARM)
     # A target with no neighbour row is a zero denominator: the clamp gives 1.0.

@@ -49,3 +49,17 @@ def number_rows(df: DataFrame, order: list[Column], name: str, start: int = 0,
     numbered = located.join(F.broadcast(offsets), _PID)
     index = (F.col("__offset") + local + F.lit(start))
     return numbered.withColumn(name, index).drop(_PID, _POS, _TIE, "__offset")
+
+
+def top_rows(df: DataFrame, keys: list[str], order: list[Column], k: int, spread_by: str,
+             spread: int = 64) -> DataFrame:
+    """The first ``k`` rows of each group in ``order``, with their ``rank`` from 1.
+
+    Each group is ranked in ``spread`` parts first, by a hash of ``spread_by``, so that
+    no task has to sort a whole large group.
+    """
+    part = F.pmod(F.xxhash64(spread_by), F.lit(spread))
+    place = F.row_number().over(Window.partitionBy(*keys, "__part").orderBy(*order))
+    first = df.withColumn("__part", part).withColumn("rank", place).filter(F.col("rank") <= k).drop("__part")
+    return first.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).filter(
+        F.col("rank") <= k)

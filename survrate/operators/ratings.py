@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from survrate.storage import shared_dir
+from survrate.storage import materialize
 
 # Support thresholds: a key with at most this many training rows is rare.
 ALS_SUPPORT = 3
@@ -65,21 +65,24 @@ def prune(train: DataFrame, threshold: int) -> DataFrame:
 def kcore_prune(train: DataFrame, threshold: int) -> DataFrame:
     """Remove rows of rare users or items, recounting until none is rare.
 
-    Each round is one pruning pass over the survivors; the survivors are
-    checkpointed every round so the plan does not grow with the number of
-    rounds.  Every round that changes anything removes at least one row, so
-    the loop ends; the result is the largest subset where every user and
+    The rounds work on the number of rows per (user, item) pair, written out each
+    time so that the plan does not grow; the surviving pairs then pick the
+    training rows.  Every round that changes anything removes at least one pair,
+    so the loop ends; the result is the largest subset where every user and
     item has more than ``threshold`` rows.
     """
-    shared_dir(train.sparkSession)
-    current = train.checkpoint(eager=True)
-    size = current.count()
+    pairs = materialize(train.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("n")))
+    size = pairs.count()
     while True:
-        nxt = prune(current, threshold).checkpoint(eager=True)
-        n = nxt.count()
-        if n == size:
-            return nxt
-        current, size = nxt, n
+        kept = pairs
+        for key in ("user_id", "item_id"):
+            enough = pairs.groupBy(key).agg(F.sum("n").alias("n")).filter(F.col("n") > threshold).select(key)
+            kept = kept.join(enough, key, "left_semi")
+        kept = materialize(kept.select(*pairs.columns))
+        left = kept.count()
+        if left == size:
+            return train.join(kept, ["user_id", "item_id"], "left_semi").select(*train.columns)
+        pairs, size = kept, left
 
 
 # Thresholds compared by ``support_threshold_sweep``.
@@ -242,11 +245,17 @@ def encode_ratings(pruned: DataFrame, dictionary: DataFrame) -> DataFrame:
 def train_test_overlap(train: DataFrame, test: DataFrame) -> DataFrame:
     """Test rows whose (user, item) pair also occurs in training, with the
     pair's training count and mean."""
-    pairs = train.groupBy("user_id", "item_id").agg(
+    tested = test.select("user_id", "item_id").distinct()
+    pairs = train.join(tested, ["user_id", "item_id"], "left_semi").groupBy("user_id", "item_id").agg(
         F.count(F.lit(1)).alias("n_train"), F.avg("rating").alias("train_mean"))
     return test.join(pairs, ["user_id", "item_id"]).select("user_id", "item_id", "rating", "n_train", "train_mean")
 
 
+def unseen_test_ratings(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Test rows whose (user, item) pair does not occur in training, repeats kept."""
+    return test.join(train.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti").select(*test.columns)
+
+
 def duplicate_training_pairs(train: DataFrame) -> DataFrame:
     """(user, item) pairs with two or more training rows and how they differ.
 

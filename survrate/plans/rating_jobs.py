@@ -14,9 +14,10 @@ from survrate.operators import als as A
 from survrate.operators import evaluation as E
 from survrate.operators import item_cf as CF
 from survrate.operators import ratings as R
+from survrate.operators import recommendations
 from survrate.operators import similarity as S
 from survrate.sources import reports
-from survrate.sources.csv_lines import parse_rating_lines, read_rating_lines
+from survrate.sources.csv_lines import data_lines, judge_rating_line, parse_rating_lines, read_rating_lines
 from survrate.sources.tables import read_test, read_train
 from survrate.storage import materialize, run_dir, shared_dir
 
@@ -94,8 +95,8 @@ def cold_start_fallback(spark: SparkSession, folder: str) -> DataFrame:
     train, test = read_train(spark, folder), read_test(spark, folder)
     out = []
     for variant, threshold, pruned_means in (("als", R.ALS_SUPPORT, True), ("item_cf", R.ITEM_CF_SUPPORT, False)):
-        pruned = R.prune(train, threshold)
-        tagged = R.tag_cohorts(test, pruned)
+        pruned = materialize(R.prune(train, threshold))
+        tagged = materialize(R.tag_cohorts(test, pruned))
         preds = R.cold_start_predictions(tagged, pruned if pruned_means else train)
         out.append(preds.select(F.lit(variant).alias("variant"), "user_id", "item_id", "rating", "cohort", "prediction"))
     return out[0].unionByName(out[1])
@@ -117,6 +118,11 @@ def train_test_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return R.train_test_overlap(read_train(spark, folder), read_test(spark, folder))
 
 
+def unseen_test_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Test rows whose (user, item) pair training does not hold."""
+    return R.unseen_test_ratings(read_train(spark, folder), read_test(spark, folder))
+
+
 def duplicate_training_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Training pairs rated more than once and how the ratings differ."""
     return R.duplicate_training_pairs(read_train(spark, folder))
@@ -193,7 +199,7 @@ def item_top_neighbors(spark: SparkSession, folder: str, threshold: int = R.ITEM
 def _holdout_neighbors(spark: SparkSession, folder: str, threshold: int) -> DataFrame:
     pruned = _pruned_once(spark, folder, threshold)
     tagged = materialize(R.tag_cohorts(read_test(spark, folder), pruned))
-    return CF.warm_neighbors(tagged, pruned, S.item_pearson_weights(pruned), CF.HOLDOUT)
+    return CF.warm_neighbors(tagged, pruned, CF.holdout_weights(tagged, pruned), CF.HOLDOUT)
 
 
 def neighbor_weights(spark: SparkSession, folder: str, threshold: int = R.ITEM_CF_SUPPORT) -> DataFrame:
@@ -213,14 +219,12 @@ def _item_cf_scored(spark: SparkSession, folder: str, history: str, threshold: i
 
 
 def _both_modes(spark: SparkSession, folder: str, threshold: int) -> dict[str, DataFrame]:
-    """Scored predictions for both history modes, built concurrently (the two
-    pipelines are independent Spark jobs)."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    modes = (CF.HOLDOUT, CF.TRAIN)
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        scored = list(pool.map(lambda m: _item_cf_scored(spark, folder, m, threshold), modes))
-    return dict(zip(modes, scored))
+    """Scored predictions for both history modes, from the same item weights."""
+    train = read_train(spark, folder)
+    pruned = materialize(R.prune(train, threshold))
+    tagged = materialize(R.tag_cohorts(read_test(spark, folder), pruned))
+    weights = materialize(S.item_pearson_weights(pruned))
+    return {mode: materialize(CF.predict_from(train, pruned, tagged, weights, mode)) for mode in (CF.HOLDOUT, CF.TRAIN)}
 
 
 def _publish(spark: SparkSession, scored: DataFrame, job: str, output: str | None, digits: int | None) -> str:
@@ -297,6 +301,11 @@ def item_cf_topk_sensitivity(spark: SparkSession, folder: str, threshold: int =
     return CF.topk_sensitivity(read_train(spark, folder), read_test(spark, folder), threshold)
 
 
+def item_cf_recommendations(spark: SparkSession, folder: str, threshold: int = R.ITEM_CF_SUPPORT) -> DataFrame:
+    """The ten best items by item CF that each known user has not rated."""
+    return recommendations.item_cf_recommendations(read_train(spark, folder), threshold)
+
+
 def global_mean_baseline_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Errors of predicting the overall training mean for every test row."""
     return E.constant_baseline_metrics(read_test(spark, folder), R.global_mean(read_train(spark, folder)))
@@ -359,3 +368,43 @@ def als_cohort_metrics(spark: SparkSession, folder: str, threshold: int = R.ALS_
     """Rows, RMSE and mean absolute error of the ALS predictions per cohort:
     ``cohort, n, rmse, mae`` -- to compare with item CF cohort by cohort."""
     return E.cohort_error_metrics(_als_scored(spark, folder, threshold), None)
+
+
+def als_ranking_metrics(spark: SparkSession, folder: str, threshold: int = R.ALS_SUPPORT) -> DataFrame:
+    """Held-out items found by the factor model's top tens and by the most popular items."""
+    return recommendations.als_ranking_metrics(read_train(spark, folder), read_test(spark, folder), threshold)
+
+
+def als_temporal_backtest(spark: SparkSession, folder: str, threshold: int = R.ALS_SUPPORT) -> DataFrame:
+    """Errors of the factor model for each year when trained on the years before."""
+    return A.temporal_backtest(read_train(spark, folder), threshold)
+
+
+def als_retrain_from_files(spark: SparkSession, folder: str, threshold: int = R.ALS_SUPPORT,
+                           output: str | None = None) -> DataFrame:
+    """Add the ratings of new files to training, refit and predict the test ratings.
+
+    Writes the prediction report, the metrics and the lines that do not parse.
+    """
+    path = output or run_dir(spark, "als_retrain_from_files")
+    lines = data_lines(read_rating_lines(spark, folder)).select(
+        "file_id", "line_no", "line", *judge_rating_line(F.col("line")))
+    lines.filter("status = 'rejected'").select("file_id", "line_no", "line").write.parquet(f"{path}/quarantine")
+    ratings = ["user_id", "item_id", "rating"]
+    train = read_train(spark, folder).select(ratings).unionByName(lines.filter("status = 'ok'").select(ratings))
+    scored = materialize(A.predict(train, read_test(spark, folder), threshold))
+    _publish(spark, scored, "als_retrain_from_files", path, None)
+    return scored
+
+
+def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of the mean, item CF and the factor model on test pairs new to training."""
+    train = read_train(spark, folder)
+    unseen = materialize(R.unseen_test_ratings(train, read_test(spark, folder)))
+    mean = R.global_mean(train).select(F.col("mean_rating").alias("prediction"))
+    scored = {
+        "global_mean": unseen.crossJoin(F.broadcast(mean)),
+        "item_cf": CF.predict(train, unseen, R.ITEM_CF_SUPPORT, CF.TRAIN),
+        "als": A.predict(train, unseen, R.ALS_SUPPORT),
+    }
+    return R.union_rows(*[E.model_errors(own, name) for name, own in scored.items()])

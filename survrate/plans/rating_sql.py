@@ -420,3 +420,29 @@ SELECT CAST(ts.threshold AS INTEGER) AS threshold,
 FROM ts LEFT JOIN kept k ON k.threshold = ts.threshold
 GROUP BY ts.threshold
 """
+
+
+UNSEEN_TEST_RATINGS_SQL = """
+SELECT user_id, item_id, rating, rated_at FROM rating_test s
+WHERE NOT EXISTS (SELECT 1 FROM rating_train r WHERE r.user_id = s.user_id AND r.item_id = s.item_id)
+"""
+
+# Every unrated item of every known user is scored, then ranked.
+ITEM_CF_RECOMMENDATIONS_SQL = f"""
+WITH {weights_cte(CF_T)},
+sums AS (
+  SELECT p.user_id, w.item_i AS item_id, sum(p.rating * w.weight) AS num, sum(abs(w.weight)) AS den
+  FROM pruned p JOIN weights w ON w.item_j = p.item_id GROUP BY ALL
+),
+scored AS (
+  SELECT u.user_id, i.item_id,
+         CASE WHEN coalesce(den, 0) = 0 THEN 1.0
+              ELSE floor(greatest(1.0, least(5.0, num / den)) * 1e6 + 0.5) / 1e6 END AS score
+  FROM (SELECT DISTINCT user_id FROM pruned) u CROSS JOIN (SELECT DISTINCT item_id FROM pruned) i
+  LEFT JOIN sums s ON s.user_id = u.user_id AND s.item_id = i.item_id
+  WHERE NOT EXISTS (SELECT 1 FROM rating_train r WHERE r.user_id = u.user_id AND r.item_id = i.item_id)
+)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS INTEGER) AS rank,
+       item_id, score
+FROM scored QUALIFY rank <= 10
+"""

@@ -43,6 +43,8 @@ CASES = [
     (jobs.prediction_coverage, sql.PREDICTION_COVERAGE_SQL),
     (jobs.global_mean_baseline_metrics, sql.GLOBAL_MEAN_BASELINE_METRICS_SQL),
     (jobs.cohort_error_metrics, sql.COHORT_ERROR_METRICS_SQL),
+    (jobs.unseen_test_ratings, sql.UNSEEN_TEST_RATINGS_SQL),
+    (jobs.item_cf_recommendations, sql.ITEM_CF_RECOMMENDATIONS_SQL),
 ]
 
 
