@@ -17,7 +17,7 @@ from survrate.operators import ratings as R
 from survrate.operators import recommendations
 from survrate.operators import similarity as S
 from survrate.sources import reports
-from survrate.sources.csv_lines import data_lines, judge_rating_line, parse_rating_lines, read_rating_lines
+from survrate.sources.csv_lines import judge_rating_lines, parse_rating_lines, read_rating_lines
 from survrate.sources.tables import read_test, read_train
 from survrate.storage import materialize, run_dir, shared_dir
 
@@ -387,8 +387,7 @@ def als_retrain_from_files(spark: SparkSession, folder: str, threshold: int = R.
     Writes the prediction report, the metrics and the lines that do not parse.
     """
     path = output or run_dir(spark, "als_retrain_from_files")
-    lines = data_lines(read_rating_lines(spark, folder)).select(
-        "file_id", "line_no", "line", *judge_rating_line(F.col("line")))
+    lines = judge_rating_lines(read_rating_lines(spark, folder))
     lines.filter("status = 'rejected'").select("file_id", "line_no", "line").write.parquet(f"{path}/quarantine")
     ratings = ["user_id", "item_id", "rating"]
     train = read_train(spark, folder).select(ratings).unionByName(lines.filter("status = 'ok'").select(ratings))

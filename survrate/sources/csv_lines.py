@@ -111,11 +111,16 @@ def judge_rating_line(line: Column) -> list[Column]:
     ]
 
 
-def parse_rating_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """Rating records, one row per non-header line, with a ``status`` (see
-    ``judge_rating_line``)."""
+def judge_rating_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Rating records, one row per non-header line, with their ``line`` and a
+    ``status`` (see ``judge_rating_line``)."""
     body = data_lines(lines, headers)
-    return body.select("file_id", "line_no", *judge_rating_line(F.col("line")))
+    return body.select("file_id", "line_no", "line", *judge_rating_line(F.col("line")))
+
+
+def parse_rating_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """``judge_rating_lines`` without the text of the lines."""
+    return judge_rating_lines(lines, headers).drop("line")
 
 
 def read_survey_csv_lines(spark: SparkSession, folder: str) -> DataFrame:

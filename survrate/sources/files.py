@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from survrate.sources.csv_lines import judge_rating_line
+from survrate.sources.tables import SURVEY_RESPONSES, table_path
+from survrate.storage import run_dir
 
 # Reader options for survey exports; callers may override any of them.
 SURVEY_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "inferSchema": "false",
@@ -41,6 +43,13 @@ def survey_from_export(export: DataFrame) -> DataFrame:
     return export.select(*[F.col(f"`{c}`").alias(EXPORT_COLUMNS.get(c, c)) for c in export.columns])
 
 
+def store_survey_csv(spark: SparkSession, path: str) -> str:
+    """Write survey exports as the survey table of a new folder, for jobs that read tables."""
+    folder = run_dir(spark, "survey-csv")
+    survey_from_export(read_survey_csv(spark, path)).write.parquet(table_path(folder, SURVEY_RESPONSES))
+    return folder
+
+
 def read_rating_text(spark: SparkSession, path: str, header: str | None = None) -> DataFrame:
     """Rating lines from text files: ``source, user_id, item_id, rating,
     status``; lines equal to ``header`` are dropped."""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from survrate.sources.csv_lines import file_headers, parse_rating_lines, parse_survey_lines
+from survrate.sources.csv_lines import file_headers, judge_rating_lines, parse_survey_lines
 from survrate.streaming.tables import BatchTable, schema_of
 
 LINES_SCHEMA = schema_of("file_id BIGINT, line_no INT, line STRING")
@@ -76,10 +76,9 @@ def start_rating_ingest(spark: SparkSession, landing: str, table_path: str, chec
     headers = BatchTable(f"{table_path}/_headers", HEADERS_SCHEMA)
 
     def handle(batch: DataFrame, known: DataFrame, batch_id: int) -> None:
-        parsed = parse_rating_lines(batch, known).persist()
+        parsed = judge_rating_lines(batch, known).persist()
         ratings.write_batch(parsed.filter(F.col("status") == "ok"), batch_id)
-        rejected = parsed.filter(F.col("status") == "rejected").select("file_id", "line_no")
-        quarantine.write_batch(batch.join(rejected, ["file_id", "line_no"]), batch_id)
+        quarantine.write_batch(parsed.filter(F.col("status") == "rejected"), batch_id)
         parsed.unpersist()
 
     return _ingest(spark, landing, checkpoint, headers, handle, available_now, files_per_trigger)

@@ -27,3 +27,13 @@ def test_prints_rows_and_rejects_unknown_jobs(spark, capsys):
     assert "rank" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         main(["no_such_job", data_dir("sf0.001")])
+
+
+def test_runs_a_survey_job_on_a_csv_export(spark, tmp_path):
+    # A made-up export.
+    export = tmp_path / "export.csv"
+    export.write_text('Respondent,Country,Salary,SalaryType,Employment\n'
+                      '1,Aland,"1,000",Monthly,full\n2,Aland,8000,Yearly,part\n3,"Bora, North",NA,Yearly,full\n')
+    assert main(["salary_stats", "--survey-csv", str(export), "--output", str(tmp_path / "stats")]) == 0
+    rows = spark.read.parquet(str(tmp_path / "stats")).collect()
+    assert [tuple(r) for r in rows] == [("Aland", 2, 8000, 12000, 10000.0)]

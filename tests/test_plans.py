@@ -6,7 +6,9 @@ import re
 import pytest
 
 from conftest import data_dir
+from survrate.operators import survey
 from survrate.plans import layout_jobs, rating_jobs, survey_jobs
+from survrate.sources.tables import read_survey
 
 JOBS = [
     survey_jobs.salary_counts, survey_jobs.salary_stats, survey_jobs.annualized_salaries,
@@ -30,7 +32,7 @@ def test_no_python_udf(spark, job):
 
 
 def test_scans_read_only_needed_columns(spark):
-    plan = executed_plan(survey_jobs.salary_counts(spark, data_dir("sf0.001")))
+    plan = executed_plan(survey.salary_counts(read_survey(spark, data_dir("sf0.001"))))
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
     assert schemas and all(s == "struct<country:string,salary:string>" for s in schemas)
     assert "PushedFilters: [IsNotNull(salary)" in plan
