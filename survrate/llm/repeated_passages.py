@@ -187,7 +187,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, seed_words: i
     compared = stored(_compare_sorted(ranged, min_words, seed_words), "passage-matches")
     # Two documents' suffixes per partition, whatever the size of the corpus.
     ends = compared.where("seed is not null").select("doc_id", "at", "seed", "right", "left")
-    between = _compare_sorted(ends.coalesce(1).sortWithinPartitions(*order), min_words, seed_words)
+    between = _compare_sorted(ends.repartition(1).sortWithinPartitions(*order), min_words, seed_words)
     matches = compared.unionByName(between).where("seed is null").select(
         "doc_id", "start_word", "end_word", "other_doc_id")
 
