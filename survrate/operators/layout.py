@@ -1,11 +1,8 @@
 """Partition layouts of survey rows: profiles, range splits and keyed counts.
 
-``range_layout`` is Spark's range partitioning on the key followed by a
-sort within partitions: every key lands in exactly one partition, and an
-aggregation on the key after it needs no second shuffle (the range
-partitioning already clusters the key).  ``range_assignment`` computes an
-exact, deterministic two-way split of the key space from per-key counts, for
-reports that must not depend on sampling.
+The key space is split in two ranges of about equal row counts.  The split
+follows from exact counts per key, so it does not depend on sampling.  The rows
+themselves are then sorted by range and key in as many tasks as a shuffle has.
 """
 
 from __future__ import annotations
@@ -15,39 +12,35 @@ import time
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from survrate.storage import materialize
+
 STANDARD = "standard"
 PARTITIONED = "partition"
 
 
-def partition_profile(df: DataFrame, layout: str | None = None) -> DataFrame:
-    """Rows per physical partition, empty partitions included:
-    ``[layout,] partition_id, n_rows``."""
-    counts = df.groupBy(F.spark_partition_id().alias("partition_id")).agg(F.count(F.lit(1)).alias("n_rows"))
-    n = df.rdd.getNumPartitions()
-    ids = df.sparkSession.range(n).select(F.col("id").cast("int").alias("partition_id"))
-    # Both sides have one row per partition: a bounded table.
-    out = ids.join(F.broadcast(counts), "partition_id", "left").select(
+def _sizes(df: DataFrame, part: Column, parts: int) -> DataFrame:
+    """``partition_id`` from 0 and ``n_rows``, parts without rows included."""
+    counts = df.groupBy(part.alias("partition_id")).agg(F.count(F.lit(1)).alias("n_rows"))
+    ids = df.sparkSession.range(parts).select(F.col("id").cast("int").alias("partition_id"))
+    # Both sides have one row per part: a bounded table.
+    return ids.join(F.broadcast(counts), "partition_id", "left").select(
         "partition_id", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"))
-    if layout is not None:
-        out = out.select(F.lit(layout).alias("layout"), "partition_id", "n_rows")
-    return out
 
 
-def range_layout(df: DataFrame, key: str = "country", partitions: int = 2) -> DataFrame:
-    """Rows split into sorted key ranges (NULL first), sorted within each."""
-    order = F.asc_nulls_first(key)
-    return df.repartitionByRange(partitions, order).sortWithinPartitions(order)
+def partition_profile(df: DataFrame) -> DataFrame:
+    """Rows per physical partition, empty partitions included: ``partition_id, n_rows``."""
+    return _sizes(df, F.spark_partition_id(), df.rdd.getNumPartitions())
 
 
 def keyed_counts(df: DataFrame, key: str = "country") -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
 
 
-def count_under_layouts(df: DataFrame, key: str = "country", partitions: int = 2) -> DataFrame:
+def count_under_layouts(df: DataFrame, key: str = "country", tiebreak: str = "respondent") -> DataFrame:
     """The same per-key count over the rows as laid out (``standard``) and
     after the range layout (``partition``)."""
     standard = keyed_counts(df, key).select(F.lit(STANDARD).alias("layout"), key, "n")
-    ranged = keyed_counts(range_layout(df, key, partitions), key).select(F.lit(PARTITIONED).alias("layout"), key, "n")
+    ranged = keyed_counts(range_layout(df, key, tiebreak), key).select(F.lit(PARTITIONED).alias("layout"), key, "n")
     return standard.unionByName(ranged).select("layout", key, F.col("n").cast("long").alias("n"))
 
 
@@ -57,21 +50,24 @@ def split_key(df: DataFrame, key: str = "country") -> tuple[bool, object]:
     Keys are ordered ascending with NULL first; the split minimises the
     difference between the two ranges' row counts while leaving range 1
     non-empty whenever there are two or more keys.  Returns ``(found, key)``;
-    ``found`` is False when there is at most one key.  Works on the per-key
-    count table (one row per key), never on the rows themselves.
+    ``found`` is False when there is at most one key.
+
+    Works on the counts per key.  They are added up within ranges of keys, and
+    each range starts from the sum of those before it, so that no task needs to
+    see every key.
     """
-    counts = keyed_counts(df, key)
     order = F.asc_nulls_first(key)
-    w = Window.orderBy(order)
-    ranked = counts.select(
-        key, F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
-        F.sum("n").over(Window.partitionBy()).alias("total"),
-        F.row_number().over(w).alias("pos"), F.count(F.lit(1)).over(Window.partitionBy()).alias("keys"))
-    best = (ranked.filter(F.col("pos") < F.col("keys"))
-            .orderBy(F.abs(F.col("cum") * 2 - F.col("total")), F.col("pos")).limit(1).collect())
-    if not best:
-        return False, None
-    return True, best[0][key]
+    counts = materialize(keyed_counts(df, key).repartitionByRange(order)).withColumn(
+        "_part", F.spark_partition_id())
+    # One row per partition.
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.groupBy("_part").agg(F.sum("n").alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    upto = F.col("_before") + F.sum("n").over(Window.partitionBy("_part").orderBy(order))
+    best = (counts.join(starts, "_part").select(key, upto.alias("_upto")).filter(F.col("_upto") < total)
+            .orderBy(F.abs(F.col("_upto") * 2 - total), "_upto").first())
+    return (False, None) if best is None else (True, best[key])
 
 
 def range_id(c: Column, found: bool, split) -> Column:
@@ -83,20 +79,17 @@ def range_id(c: Column, found: bool, split) -> Column:
     return F.when(c.isNull() | (c <= F.lit(split)), F.lit(0)).otherwise(F.lit(1))
 
 
-def range_assignment(df: DataFrame, key: str = "country", tiebreak: str | None = "respondent") -> DataFrame:
-    """Each row with its range (0 or 1), ordered by range and then by key.
+def range_layout(df: DataFrame, key: str = "country", tiebreak: str = "respondent") -> DataFrame:
+    """Each row with its ``range_id`` (0 or 1), sorted by range and then by key.
 
-    The order is a distributed sort (range partitioning on the sort
-    columns).  ``tiebreak`` (a unique column) lets the sampled range bounds
-    fall inside a hot key, so the country holding a quarter of the rows is
-    sorted by several tasks instead of one.
+    Both ranges are spread over many partitions.  ``tiebreak`` (a unique column)
+    lets a partition end inside a hot key, so the country holding a quarter of
+    the rows is sorted by several tasks instead of one.
     """
     found, split = split_key(df, key)
+    order = [F.col("range_id"), F.asc_nulls_first(key), F.col(tiebreak)]
     tagged = df.withColumn("range_id", range_id(F.col(key), found, split))
-    order = [F.col("range_id"), F.asc_nulls_first(key)]
-    if tiebreak is not None and tiebreak in df.columns:
-        order.append(F.col(tiebreak))
-    return tagged.orderBy(*order)
+    return tagged.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def timed_count(df: DataFrame, key: str = "country") -> float:
@@ -106,19 +99,17 @@ def timed_count(df: DataFrame, key: str = "country") -> float:
     return (time.perf_counter() - start) * 1000.0
 
 
-def layout_comparison(df: DataFrame, key: str = "country", partitions: int = 2) -> DataFrame:
-    """Partition sizes under the default and the range layout, each with the
-    time of a keyed count on it: ``layout, partition_id, n_rows, count_ms``.
+def layout_comparison(df: DataFrame, key: str = "country", tiebreak: str = "respondent") -> DataFrame:
+    """Sizes of the default layout's partitions and of the two ranges, each with
+    the time of a keyed count on it: ``layout, partition_id, n_rows, count_ms``.
 
     The range layout is checkpointed so its timing measures the count, not
     the range shuffle that built it.
     """
-    from survrate.storage import shared_dir
-
-    shared_dir(df.sparkSession)
-    ranged = range_layout(df, key, partitions).checkpoint(eager=True)
-    std_ms = timed_count(df, key)
-    rng_ms = timed_count(ranged, key)
-    std = partition_profile(df, STANDARD).withColumn("count_ms", F.lit(std_ms))
-    rng = partition_profile(ranged, PARTITIONED).withColumn("count_ms", F.lit(rng_ms))
-    return std.unionByName(rng)
+    ranged = materialize(range_layout(df, key, tiebreak).select(key, "range_id"))
+    plain = df.select(key)
+    sizes = {STANDARD: (plain, partition_profile(plain)), PARTITIONED: (ranged, _sizes(ranged, F.col("range_id"), 2))}
+    standard, by_range = (
+        profile.select(F.lit(layout).alias("layout"), "*", F.lit(timed_count(rows, key)).alias("count_ms"))
+        for layout, (rows, profile) in sizes.items())
+    return standard.unionByName(by_range)

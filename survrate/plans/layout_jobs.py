@@ -25,7 +25,7 @@ def partition_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def range_layout_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid row's country range (0 or 1)."""
-    return L.range_assignment(layout_rows(spark, folder)).select("respondent", "country", "range_id")
+    return L.range_layout(layout_rows(spark, folder)).select("respondent", "country", "range_id")
 
 
 def count_under_layouts(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,13 +34,13 @@ def count_under_layouts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layout_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """Partition sizes and keyed-count timings under both layouts."""
-    return L.layout_comparison(layout_rows(spark, folder).select("country"))
+    """Partition and range sizes with keyed-count timings under both layouts."""
+    return L.layout_comparison(layout_rows(spark, folder))
 
 
 def layout_report_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One text line per layout with its partition sizes, also written."""
-    profiles = L.layout_comparison(layout_rows(spark, folder).select("country"))
+    profiles = L.layout_comparison(layout_rows(spark, folder))
     lines = reports.layout_report_lines(profiles)
     reports.write_text_report(lines, output or run_dir(spark, "layout_report"))
     return lines

@@ -19,6 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 from survrate.sources.csv_lines import file_headers, judge_rating_lines, parse_survey_lines
 from survrate.streaming.tables import BatchTable, schema_of
 
+#: Landed files that a micro-batch takes at most.
+FILES_PER_BATCH = 1_000
+
 LINES_SCHEMA = schema_of("file_id BIGINT, line_no INT, line STRING")
 HEADERS_SCHEMA = schema_of("file_id BIGINT, header STRING")
 SURVEY_RECORDS_SCHEMA = schema_of(
@@ -29,21 +32,26 @@ RATINGS_SCHEMA = schema_of(
 QUARANTINE_SCHEMA = schema_of("file_id BIGINT, line_no INT, line STRING")
 
 
-def landing_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
+def landing_stream(spark: SparkSession, landing: str, files_per_trigger: int) -> DataFrame:
     return (spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
             .parquet(landing))
 
 
-def _headers_so_far(spark: SparkSession, headers: BatchTable, batch: DataFrame, batch_id: int) -> DataFrame:
-    seen = headers.read_all_before(spark, batch_id)
-    return seen.unionByName(file_headers(batch))
+def _headers_for(spark: SparkSession, headers: BatchTable, batch: DataFrame, batch_id: int) -> DataFrame:
+    """One header per file of a batch; earlier batches are read only for files that began there."""
+    own = file_headers(batch)
+    begun_before = batch.select("file_id").distinct().join(own, "file_id", "left_anti")
+    if begun_before.isEmpty():
+        return own
+    earlier = headers.read_all_before(spark, batch_id).join(begun_before, "file_id", "left_semi")
+    return own.unionByName(earlier.groupBy("file_id").agg(F.min("header").alias("header")))
 
 
 def _ingest(spark: SparkSession, landing: str, checkpoint: str, headers: BatchTable, handle,
             available_now: bool, files_per_trigger: int) -> StreamingQuery:
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        known = _headers_so_far(spark, headers, batch, batch_id)
+        known = _headers_for(spark, headers, batch, batch_id)
         handle(batch, known, batch_id)
         headers.write_batch(file_headers(batch), batch_id)
         batch.unpersist()
@@ -56,7 +64,7 @@ def _ingest(spark: SparkSession, landing: str, checkpoint: str, headers: BatchTa
 
 
 def start_survey_ingest(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
-                        available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
+                        available_now: bool = True, files_per_trigger: int = FILES_PER_BATCH) -> StreamingQuery:
     """Parse survey export lines as they land and append the records."""
     records = BatchTable(f"{table_path}/records", SURVEY_RECORDS_SCHEMA)
     headers = BatchTable(f"{table_path}/_headers", HEADERS_SCHEMA)
@@ -68,7 +76,7 @@ def start_survey_ingest(spark: SparkSession, landing: str, table_path: str, chec
 
 
 def start_rating_ingest(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
-                        available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
+                        available_now: bool = True, files_per_trigger: int = FILES_PER_BATCH) -> StreamingQuery:
     """Parse rating lines as they land: valid ratings to one table, rejected
     lines (with file, line number and raw text) to a quarantine table."""
     ratings = BatchTable(f"{table_path}/ratings", RATINGS_SCHEMA)

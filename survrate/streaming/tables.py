@@ -57,7 +57,7 @@ def _new_attempt() -> str:
 
 def _missing(err: Exception) -> bool:
     text = str(err)
-    return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
+    return "PATH_NOT_FOUND" in text
 
 
 class BatchTable:
@@ -93,7 +93,8 @@ class BatchTable:
             raise
         return marks.groupBy(key).agg(F.min(ATTEMPT).alias(ATTEMPT))
 
-    def _read(self, spark: SparkSession) -> DataFrame:
+    def _read(self, spark: SparkSession, after: int = -1) -> DataFrame:
+        """The committed rows of the batches after ``after``."""
         full = StructType(list(self.schema.fields)).add(BATCH, "long").add(ATTEMPT, "string")
         try:
             rows = spark.read.schema(full).parquet(self.path)
@@ -101,9 +102,8 @@ class BatchTable:
             if _missing(err):
                 return spark.createDataFrame([], full).drop(ATTEMPT)
             raise
-        # One row per committed batch: a small table, joined by both columns.
-        chosen = self._chosen(spark, "_commits", BATCH)
-        return rows.join(F.broadcast(chosen), [BATCH, ATTEMPT], "left_semi").drop(ATTEMPT)
+        chosen = self._chosen(spark, "_commits", BATCH).filter(F.col(BATCH) > after)
+        return rows.filter(F.col(BATCH) > after).join(chosen, [BATCH, ATTEMPT], "left_semi").drop(ATTEMPT)
 
     def read_all(self, spark: SparkSession) -> DataFrame:
         return self._read(spark).drop(BATCH)
@@ -136,14 +136,14 @@ class BatchTable:
 
     def _latest(self, spark: SparkSession, keys: list[str], upto: int | None) -> DataFrame:
         values = [c for c in self.schema.fieldNames() if c not in keys]
-        rows = self._read(spark)
+        snap = self._latest_snapshot(spark, upto)
+        rows = self._read(spark, -1 if snap is None else snap[0])
         if upto is not None:
             rows = rows.filter(F.col(BATCH) <= upto)
-        snap = self._latest_snapshot(spark, upto)
         if snap is not None:
             snap_upto, attempt = snap
             base = spark.read.schema(self.schema).parquet(f"{self.path}/_snapshot/{UPTO}={snap_upto}/{ATTEMPT}={attempt}")
-            rows = rows.filter(F.col(BATCH) > snap_upto).unionByName(
+            rows = rows.unionByName(
                 base.withColumn(BATCH, F.lit(snap_upto).cast("long")))
         latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("__v"))
         return latest.select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])

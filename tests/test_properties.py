@@ -130,10 +130,24 @@ def test_layouts_agree(spark, odd):
     assert len([r for r in comparison if r.layout == "partition"]) == 2
 
 
-def test_range_layout_reuses_partitioning(spark, odd):
-    ranged = L.range_layout(layout_jobs.layout_rows(spark, odd), "country")
-    plan = L.keyed_counts(ranged)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") <= 2
+def test_range_layout_uses_many_tasks(spark, odd):
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    try:
+        ranged = L.range_layout(layout_jobs.layout_rows(spark, odd))
+        tasks = ranged.select("range_id", F.spark_partition_id().alias("task")).distinct().collect()
+        assert {row.range_id for row in tasks} == {0, 1} and len({row.task for row in tasks}) > 4
+    finally:
+        spark.conf.unset(name)
+
+
+@pytest.mark.parametrize("countries,expected", [
+    ("", (False, None)), ("aaa", (False, None)), ("abbb", (True, "a")), ("aaab", (True, "a")),
+    ("aabbccdd", (True, "b")), ("-----b", (True, None)),
+])
+def test_split_key(spark, countries, expected):
+    rows = [(None if c == "-" else c,) for c in countries]
+    assert L.split_key(spark.createDataFrame(rows, "country string")) == expected
 
 
 def test_report_round_trip(spark, odd, tmp_path):

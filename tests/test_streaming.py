@@ -129,6 +129,31 @@ def test_rating_ingest_quarantine(spark, tmp_path):
     assert rows(I.quarantined_lines(spark, out)) == rows(lines.join(bad, ["file_id", "line_no"]).select("file_id", "line_no", "line"))
 
 
+def test_ingest_replays_a_batch_and_headers_sent_twice(spark, tmp_path):
+    # Made-up export lines: one file's header comes twice, and its last line alone.
+    header, landing = "user,item,stars", tmp_path / "landing"
+    landing.mkdir()
+    batches = [[(1, 0, header), (1, 1, "a,x,1")], [(1, 0, header), (1, 2, "b,x,2"), (1, 3, "bad")],
+               [(1, 4, "c,x,3"), (1, 5, header)]]
+    for i, lines in enumerate(batches):
+        path = tmp_path / f"staged-{i}"
+        spark.createDataFrame(lines, I.LINES_SCHEMA).coalesce(1).write.parquet(str(path))
+        move_parquet(str(path), str(landing), f"{i}.parquet")
+    out, checkpoint = str(tmp_path / "out"), tmp_path / "checkpoint"
+
+    def ingest():
+        I.await_done(I.start_rating_ingest(spark, str(landing), out, str(checkpoint), files_per_trigger=1))
+        return rows(I.ingested_ratings(spark, out)), rows(I.quarantined_lines(spark, out))
+
+    expected = [(1, 1, "a", "x", 1.0), (1, 2, "b", "x", 2.0), (1, 4, "c", "x", 3.0)], [(1, 3, "bad")]
+    assert ingest() == expected
+    # Without its commit, the last batch counts as cut off after its rows were written.
+    for name in ("2", ".2.crc"):
+        (checkpoint / "commits" / name).unlink()
+    assert ingest() == expected
+    assert len(list((tmp_path / "out" / "ratings" / "batch_id=2").glob("attempt=*"))) == 2
+
+
 def test_compaction_keeps_latest_values(spark, sf001, tmp_path):
     train = spark.read.parquet(f"{sf001}/rating_train.parquet")
     staged = split_into_files(spark, train, str(tmp_path / "staged"), 5)
