@@ -3,10 +3,11 @@
     python -m survrate --list
     python -m survrate salary_stats /data/tables --output /data/out/salary_stats
     python -m survrate salary_stats --survey-csv /data/exports/2018.csv
+    python -m survrate als_prediction --rating-text /data/train.csv /data/test.csv
     spark-submit --py-files survrate.zip survrate/__main__.py salary_stats /data/tables
 
-The job reads the tables in the folder, or the survey from CSV exports; with ``--output`` its result is
-written as Parquet, otherwise the first rows are printed.
+The job reads the tables in the folder, the survey from CSV exports or the ratings from text
+lines; with ``--output`` its result is written as Parquet, otherwise the first rows are printed.
 """
 
 from __future__ import annotations
@@ -17,14 +18,17 @@ import sys
 from pyspark.sql import SparkSession
 
 from survrate.plans.catalog import jobs
-from survrate.sources.files import store_survey_csv
+from survrate.sources.files import store_rating_text, store_survey_csv
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="survrate", description="Run a survrate job.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("folder", nargs="?", help="folder holding <table>.parquet files")
-    parser.add_argument("--survey-csv", help="survey exports to read in place of a folder")
+    source = parser.add_mutually_exclusive_group()
+    source.add_argument("--survey-csv", help="survey exports to read in place of a folder")
+    source.add_argument("--rating-text", nargs=2, metavar=("TRAIN", "TEST"),
+                        help="lines of user,item,stars to read in place of a folder")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --output")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -35,10 +39,14 @@ def main(argv: list[str] | None = None) -> int:
             summary = (fn.__doc__ or "").strip().splitlines()[0] if fn.__doc__ else ""
             print(f"{name:34s} {summary}")
         return 0
-    if args.job not in catalog or not (args.folder or args.survey_csv):
+    if args.job not in catalog or not (args.folder or args.survey_csv or args.rating_text):
         parser.error(f"give a job name and a folder; known jobs: {', '.join(catalog)}")
     spark = SparkSession.builder.appName(f"survrate-{args.job}").getOrCreate()
-    folder = store_survey_csv(spark, args.survey_csv) if args.survey_csv else args.folder
+    folder = args.folder
+    if args.survey_csv:
+        folder = store_survey_csv(spark, args.survey_csv)
+    elif args.rating_text:
+        folder = store_rating_text(spark, *args.rating_text)
     result = catalog[args.job](spark, folder)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

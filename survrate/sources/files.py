@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from survrate.sources.csv_lines import judge_rating_line
-from survrate.sources.tables import SURVEY_RESPONSES, table_path
+from survrate.sources.tables import RATING_TEST, RATING_TRAIN, SURVEY_RESPONSES, table_path
 from survrate.storage import run_dir
 
 # Reader options for survey exports; callers may override any of them.
@@ -51,9 +51,26 @@ def store_survey_csv(spark: SparkSession, path: str) -> str:
 
 
 def read_rating_text(spark: SparkSession, path: str, header: str | None = None) -> DataFrame:
-    """Rating lines from text files: ``source, user_id, item_id, rating,
+    """Rating lines from text files: ``source, line, user_id, item_id, rating,
     status``; lines equal to ``header`` are dropped."""
     lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("source"), F.col("value").alias("line"))
     if header is not None:
         lines = lines.filter(F.col("line") != F.lit(header))
-    return lines.select("source", *judge_rating_line(F.col("line")))
+    return lines.select("source", "line", *judge_rating_line(F.col("line")))
+
+
+def store_rating_text(spark: SparkSession, train: str, test: str) -> str:
+    """Write rating lines as the rating tables of a new folder, for jobs that read tables.
+
+    The lines carry no time, so ``rated_at`` is NULL.  Lines that are no ratings,
+    headers among them, are kept in the table ``rejected_lines``.
+    """
+    folder = run_dir(spark, "rating-text")
+    for name, path in ((RATING_TRAIN, train), (RATING_TEST, test)):
+        lines = read_rating_text(spark, path)
+        lines.filter("status = 'ok'").select(
+            "user_id", "item_id", "rating", F.lit(None).cast("timestamp").alias("rated_at"),
+        ).write.parquet(table_path(folder, name))
+        lines.filter("status = 'rejected'").select("source", "line").write.mode("append").parquet(
+            table_path(folder, "rejected_lines"))
+    return folder

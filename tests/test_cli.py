@@ -5,6 +5,8 @@ import pytest
 from conftest import data_dir
 from survrate.__main__ import main
 from survrate.plans.catalog import jobs
+from survrate.sources.files import store_rating_text
+from survrate.sources.tables import read_test
 
 
 def test_catalog_lists_jobs():
@@ -37,3 +39,17 @@ def test_runs_a_survey_job_on_a_csv_export(spark, tmp_path):
     assert main(["salary_stats", "--survey-csv", str(export), "--output", str(tmp_path / "stats")]) == 0
     rows = spark.read.parquet(str(tmp_path / "stats")).collect()
     assert [tuple(r) for r in rows] == [("Aland", 2, 8000, 12000, 10000.0)]
+
+
+def test_runs_a_rating_job_on_text_lines(spark, tmp_path):
+    # Made-up ratings.
+    train, test = tmp_path / "train.csv", tmp_path / "test.csv"
+    train.write_text("user_id,business_id,stars\na,x,4\na,y,2.0\nb,x,3\n")
+    test.write_text("user_id,business_id,stars\na,x,5\nnot a rating\n")
+    out = str(tmp_path / "means")
+    assert main(["user_mean_ratings", "--rating-text", str(train), str(test), "--output", out]) == 0
+    means = {row.user_id: row.mean_rating for row in spark.read.parquet(out).collect()}
+    assert means == {"a": 3.0, "b": 3.0}
+    folder = store_rating_text(spark, str(train), str(test))
+    assert spark.read.parquet(f"{folder}/rejected_lines.parquet").count() == 3
+    assert [tuple(row) for row in read_test(spark, folder).collect()] == [("a", "x", 5.0, None)]
