@@ -1,13 +1,16 @@
-"""Passages that repeat across documents, by a sparse suffix array.
-
-A suffix array of all word positions would be many times the size of the text.
-Here only the suffixes at minimisers are kept: of every few consecutive
-positions, the one whose next ``SEED_WORDS`` words have the lowest hash.  The
-choice depends on the words alone, so a passage has its suffixes at the same
-words wherever it occurs.  Suffixes whose seed occurs once drop out.  The
-others are sorted by the words that follow; each is compared with its
-neighbours from other documents, and a match is extended to the right and to
-the left.
+"""Passages that repeat across documents, by the hashes of their word windows.
+
+A passage is long enough if it has a window of ``MIN_WORDS`` words that another
+document has too.  One row for each window would be many times the size of the
+text.  So each window is named after its minimiser: the run of ``SEED_WORDS``
+words inside it with the lowest hash.  The choice depends on the words alone, so
+equal windows have equal minimisers, and windows whose minimiser is in one
+document only drop out.
+
+Neighbouring windows with the same minimiser form a stretch.  Where a whole
+stretch is in several documents, as in copies, its windows need no comparison of
+their own.  Those of the other stretches are looked up one by one, among the
+windows of one copy of each stretch.
 """
 
 from __future__ import annotations
@@ -27,22 +30,21 @@ SEED_WORDS = 30
 
 
 def minimisers(seeds: np.ndarray, span: int) -> np.ndarray:
-    """Positions of the lowest value in each run of ``span`` values, once each."""
-    if not len(seeds):
+    """Position of the lowest value in each run of ``span`` values, the first if several."""
+    if len(seeds) < span:
         return np.empty(0, np.int64)
-    span = min(span, len(seeds))
     windows = np.lib.stride_tricks.sliding_window_view(seeds, span)
-    return np.unique(np.argmin(windows, axis=1) + np.arange(len(windows)))
+    return np.argmin(windows, axis=1) + np.arange(len(windows))
 
 
 def _seeds(docs: DataFrame, min_words: int, seed_words: int) -> DataFrame:
-    """``doc_id``, ``at`` and ``seed`` of each suffix kept."""
+    """``doc_id``, ``at`` and ``seed`` of each minimiser."""
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, places, hashes = [], [], []
             for doc_id, body in zip(batch.column("doc_id").to_pylist(), batch.column("body")):
                 seeds = window_hashes(word_hashes(body.as_py()), seed_words)
-                at = minimisers(seeds, min_words - seed_words + 1)
+                at = np.unique(minimisers(seeds, min_words - seed_words + 1))
                 ids.append(np.full(len(at), doc_id, np.int64))
                 places.append(at)
                 hashes.append(seeds[at].view(np.int64))
@@ -54,110 +56,70 @@ def _seeds(docs: DataFrame, min_words: int, seed_words: int) -> DataFrame:
     return docs.mapInArrow(pick, "doc_id long, at int, seed long")
 
 
-def _context(words: np.ndarray, start: int, stop: int) -> np.ndarray:
-    """32 bits of each word from ``start`` to ``stop``, 0 where the text has none."""
-    own = np.zeros(stop - start, np.uint32)
-    low, high = max(start, 0), min(stop, len(words))
-    own[low - start:high - start] = words[low:high].astype(np.uint32) | np.uint32(1)
-    return own
-
-
-def _suffixes(texts: DataFrame, min_words: int, seed_words: int) -> DataFrame:
-    """The words around the kept suffixes of ``texts`` (``doc_id``, ``body``, ``places``).
+def _stretches(texts: DataFrame, min_words: int, seed_words: int) -> DataFrame:
+    """The stretches at the minimisers ``places`` of ``texts`` (``doc_id``, ``body``, ``places``).
 
-    ``right`` has the words after the seed and ``left`` those before it, the
-    nearest first, as many as the shortest passage can need.
+    ``start`` is the first word of the first window, ``windows`` has the hashes of
+    all ``n`` windows, and ``head`` and ``tail`` are the first and the last of
+    them, which together cover all words of the stretch.
     """
-    reach = min_words - seed_words
-
-    def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            parts = []
             for doc_id, body, places in zip(batch.column("doc_id").to_pylist(), batch.column("body"),
-                                            batch.column("places").to_pylist()):
+                                            batch.column("places")):
                 words = word_hashes(body.as_py())
-                seeds = window_hashes(words, seed_words).view(np.int64)
-                for at in places:
-                    after = at + seed_words
-                    rows.append((
-                        doc_id, at, int(seeds[at]), _context(words, after, after + reach).tobytes(),
-                        _context(words, at - reach, at)[::-1].tobytes()))
-            columns = list(zip(*rows)) or [()] * 5
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(columns, (
-                    pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary()))],
-                ["doc_id", "at", "seed", "right", "left"])
-
-    return texts.mapInArrow(
-        around, "doc_id long, at int, seed long, right binary, left binary")
-
-
-def _matches(rows: pa.Table, min_words: int, seed_words: int) -> pa.RecordBatch:
-    """Passages that sorted suffixes share with their neighbours from other documents."""
-    ids, at, seed = (rows.column(name).to_numpy() for name in ("doc_id", "at", "seed"))
-    right, left = (
-        np.frombuffer(b"".join(rows.column(name).to_pylist()), np.uint32).reshape(len(ids), -1)
-        for name in ("right", "left"))
-    first = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
-    run = np.searchsorted(first, np.arange(len(ids)), side="right")
-    found = []
-    for row, other in ((np.arange(len(ids)), first[run - 1] - 1),
-                       (np.arange(len(ids)), np.r_[first, len(ids)][run])):
-        inside = (other >= 0) & (other < len(ids))
-        row, other = row[inside], other[inside]
-        same = seed[row] == seed[other]
-        row, other = row[same], other[same]
-        after, before = (
-            np.logical_and.accumulate((side[row] == side[other]) & (side[row] > 0), axis=1).sum(axis=1)
-            for side in (right, left))
-        long = after + before + seed_words >= min_words
-        row, other = row[long], other[long]
-        found.append((ids[row], at[row] - before[long], at[row] + seed_words + after[long], ids[other]))
-    columns = [np.concatenate(part) for part in zip(*found)]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(column, pa.int64()) for column in columns],
-        ["doc_id", "start_word", "end_word", "other_doc_id"])
-
-
-def _last_runs(rows: pa.Table, runs: int) -> pa.Table:
-    """The rows of the last ``runs`` documents in a sorted table."""
-    ids = rows.column("doc_id").to_numpy()
-    first = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
-    return rows.slice(int(first[-min(runs, len(first))]))
-
-
-def _compare_sorted(suffixes: DataFrame, min_words: int, seed_words: int) -> DataFrame:
-    """Matches within each sorted partition, and the suffixes at its two ends.
-
-    The ends have ``seed`` set; their neighbours may be in the next partition.
-    """
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def output(part: pa.RecordBatch | pa.Table) -> Iterator[pa.RecordBatch]:
-            kinds = {"doc_id": pa.int64(), "start_word": pa.int64(), "end_word": pa.int64(),
-                     "other_doc_id": pa.int64(), "at": pa.int32(), "seed": pa.int64(),
-                     "right": pa.binary(), "left": pa.binary()}
-            columns = [part.column(name) if name in part.schema.names else pa.nulls(len(part), kind)
-                       for name, kind in kinds.items()]
-            yield from pa.table(columns, names=list(kinds)).combine_chunks().to_batches()
-
-        tail = None
-        for batch in batches:
-            if not len(batch):
+                seeds = window_hashes(words, seed_words)
+                at = minimisers(seeds, min_words - seed_words + 1)
+                inside = np.isin(at, places.values.to_numpy())
+                at, start = at[inside], np.flatnonzero(inside)
+                windows = window_hashes(words, min_words)[inside]
+                first = np.flatnonzero(np.diff(at, prepend=-1))
+                n = np.diff(first, append=len(at))
+                parts.append((np.full(len(first), doc_id, np.int64), start[first], n, seeds[at[first]],
+                              windows[first], windows[first + n - 1], windows))
+            if not parts:
                 continue
-            rows = pa.Table.from_batches([batch])
-            if tail is None:
-                ids = rows.column("doc_id").to_numpy()
-                yield from output(rows.slice(0, int(np.argmax(np.r_[ids != ids[0], True]))))
-            else:
-                rows = pa.concat_tables([tail, rows]).combine_chunks()
-            yield from output(_matches(rows, min_words, seed_words))
-            tail = _last_runs(rows, 2)
-        if tail is not None:
-            yield from output(_last_runs(tail, 1))
-
-    return suffixes.mapInArrow(compare, (
-        "doc_id long, start_word long, end_word long, other_doc_id long, "
-        "at int, seed long, right binary, left binary"))
+            ids, start, n, seed, head, tail, windows = map(np.concatenate, zip(*parts))
+            lists = pa.ListArray.from_arrays(
+                pa.array(np.r_[0, np.cumsum(n)], pa.int32()), pa.array(windows.view(np.int64)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids), pa.array(start, pa.int32()), pa.array(n, pa.int32()),
+                 *(pa.array(part.view(np.int64)) for part in (seed, head, tail)), lists],
+                ["doc_id", "start", "n", "seed", "head", "tail", "windows"])
+
+    return texts.mapInArrow(cut, (
+        "doc_id long, start int, n int, seed long, head long, tail long, windows array<long>"))
+
+
+def _matches(stretches: DataFrame, min_words: int) -> DataFrame:
+    """``doc_id``, ``start_word``, ``end_word`` and ``other_doc_id`` of all windows that documents share."""
+    other = F.when(F.col("doc_id") == F.col("low"), F.col("high")).otherwise(F.col("low"))
+    owners = F.min("doc_id").alias("low"), F.max("doc_id").alias("high")
+    same = ["head", "tail", "n"]
+    # Groups are stored before they are joined: a join in the same stage as its
+    # aggregation could not split the rows of a very common passage.
+    groups = stored(stretches.groupBy(same).agg(*owners), "passage-groups")
+    owned = stored(
+        stretches.join(groups, same).select(
+            "doc_id", "start", "n", "seed", "low", "high",
+            F.when(F.col("doc_id") == F.col("low"), F.col("windows")).alias("windows")),
+        "passage-owners")
+    whole = owned.where("low < high").select(
+        "doc_id", F.col("start").alias("start_word"),
+        (F.col("start") + F.col("n") + (min_words - 1)).alias("end_word"), other.alias("other_doc_id"))
+
+    windows = owned.where("windows is not null").select(
+        "doc_id", "start", "seed", "low", "high", F.posexplode("windows").alias("i", "window"))
+    shared = stored(
+        windows.groupBy("seed", "window").agg(
+            F.min("low").alias("low"), F.max("high").alias("high")).where("low < high"),
+        "passage-windows")
+    start = F.col("start") + F.col("i")
+    single = windows.where("low = high").drop("low", "high").join(shared, ["seed", "window"]).select(
+        "doc_id", start.alias("start_word"), (start + min_words).alias("end_word"),
+        other.alias("other_doc_id"))
+    return whole.unionByName(single)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, seed_words: int = SEED_WORDS,
@@ -180,16 +142,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, seed_words: i
         "passage-seeds")
     places = seeds.join(repeated, "seed", "left_semi").groupBy("doc_id").agg(
         F.collect_set("at").alias("places"))
-    suffixes = _suffixes(bodies.join(places, "doc_id"), min_words, seed_words)
-    order = ["seed", "right", "left", "doc_id", "at"]
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = suffixes.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    compared = stored(_compare_sorted(ranged, min_words, seed_words), "passage-matches")
-    # Two documents' suffixes per partition, whatever the size of the corpus.
-    ends = compared.where("seed is not null").select("doc_id", "at", "seed", "right", "left")
-    between = _compare_sorted(ends.repartition(1).sortWithinPartitions(*order), min_words, seed_words)
-    matches = compared.unionByName(between).where("seed is null").select(
-        "doc_id", "start_word", "end_word", "other_doc_id")
+    stretches = stored(
+        _stretches(bodies.join(places, "doc_id"), min_words, seed_words), "passage-stretches")
+    matches = _matches(stretches, min_words)
 
     in_text = Window.partitionBy("doc_id").orderBy("start_word", "end_word")
     earlier = in_text.rowsBetween(Window.unboundedPreceding, -1)

@@ -284,16 +284,36 @@ def test_compression_tells_kinds_apart(spark, words):
     assert score[5000] == score[5001] and 0 <= score[5000] <= 1
 
 
-def test_passages_equal_brute_force(docs, no_docs):
+def shared_words(docs, size=50):
+    """``(doc_id, position)`` of each word in a window of ``size`` words that another document has."""
     rows = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).collect()
     owners = defaultdict(set)
     for row in rows:
         words = split(row.text)
-        for i in range(len(words) - 49):
-            owners[tuple(words[i:i + 50])].add(row.doc_id)
-    expected = {(row.doc_id, i + k) for row in rows for words in [split(row.text)]
-                for i in range(len(words) - 49) if len(owners[tuple(words[i:i + 50])]) > 1 for k in range(50)}
+        for i in range(len(words) - size + 1):
+            owners[tuple(words[i:i + size])].add(row.doc_id)
+    return {(row.doc_id, i + k) for row in rows for words in [split(row.text)]
+            for i in range(len(words) - size + 1) if len(owners[tuple(words[i:i + size])]) > 1
+            for k in range(size)}
+
+
+def test_passages_equal_brute_force(docs, no_docs):
     found = repeated_passages.repeated_passages(docs).collect()
-    assert {(r.doc_id, i) for r in found for i in range(r.start_word, r.end_word)} == expected
+    assert {(r.doc_id, i) for r in found for i in range(r.start_word, r.end_word)} == shared_words(docs)
     assert all(r.other_doc_id != r.doc_id for r in found)
     assert repeated_passages.repeated_passages(no_docs).count() == 0
+
+
+def test_passages_beside_a_common_footer(spark, words):
+    rng = random.Random(3)
+
+    def text(n):
+        return " ".join(rng.choices(words, k=n))
+
+    # Made-up documents: all have the footer, and pairs of them also the words before it.
+    footer, before = text(45), [text(5 + i % 11) for i in range(40)]
+    rows = [(i, f"{text(60)} {before[i % 40] if i < 80 else text(10)} {footer} {text(30)}") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = repeated_passages.repeated_passages(docs).collect()
+    assert {(r.doc_id, i) for r in found for i in range(r.start_word, r.end_word)} == shared_words(docs)
+    assert all(r.other_doc_id == (r.doc_id + 40) % 80 for r in found if r.end_word - r.start_word > 51)
