@@ -224,7 +224,13 @@ def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
                             text: str = "text") -> DataFrame:
     """One document of each group of near-duplicates, with all its columns.
 
-    The one with the smallest doc_id stays, once if the row is repeated.
+    The one with the smallest doc_id stays, once if the row is repeated.  Different
+    texts are judged apart even if they share a doc_id or have none.
     """
-    dropped = near_duplicates(docs, size, percent, text).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", text]).select(docs.columns)
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", text))
+    rows = keyed.select("_row", "doc_id").distinct()
+    groups = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), text), size, percent, text).select(
+        F.col("doc_id").alias("_row"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = groups.join(rows, "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["doc_id", text]).select(docs.columns)

@@ -252,6 +252,14 @@ def test_chained_group_is_joined(spark, words):
     assert near_dedup.without_near_duplicates(docs).collect()[0].doc_id == 0
 
 
+def test_different_texts_with_one_id_are_judged_apart(spark, words):
+    one, two, three = (" ".join(words[i:i + 100]) for i in (0, 100, 200))
+    rows = [(1, one), (2, one), (2, two), (3, three), (None, three), (None, two + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = near_dedup.without_near_duplicates(docs).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(1, one), (2, two), (3, three)]
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.range(200).selectExpr("id as a", "id + 1 as b").where("a != 99")
     found = {r.node: r.component for r in components.smallest_reachable(edges, "a", "b").collect()}
