@@ -107,8 +107,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1 and first is not null")
     # What a page refers to comes as a row of its own just before the page, so that
     # the pages themselves are moved once only.
-    refers = digests.join(shared, "sha1").where("not page_id <=> first").select("key", "first").distinct()
-    rows = columns.withColumn("first", F.lit(None).cast("long")).unionByName(refers, allowMissingColumns=True)
+    refers = digests.join(shared, "sha1").where("not page_id <=> first").select("key", "first", "sha1").distinct()
+    rows = columns.unionByName(refers, allowMissingColumns=True)
     parts = min(MAX_ARCHIVES, int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ordered = rows.repartitionByRange(parts, "key").sortWithinPartitions("key", F.col("first").desc_nulls_last())
     store, root = fs.FileSystem.from_uri(folder)
@@ -129,14 +129,19 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                 block_at += len(data)
                 block = []
 
-            referred = ("", None)
+            # Captures of one key may differ, so each payload has its own reference.
+            referred_key, referred = "", {}
             for frame in frames:
                 for row in frame.itertuples(index=False):
                     if row.first is not None:
-                        referred = (row.key, int(row.first))
+                        if row.key != referred_key:
+                            referred_key, referred = row.key, {}
+                        referred[row.sha1] = int(row.first)
                         continue
-                    record = _record(None if row.page_id is None else int(row.page_id), row.url, row.html,
-                                     referred[1] if referred[0] == row.key else None)
+                    refers_to = None
+                    if row.key == referred_key:
+                        refers_to = referred.get(hashlib.sha1(row.html.encode()).hexdigest())
+                    record = _record(None if row.page_id is None else int(row.page_id), row.url, row.html, refers_to)
                     archive.write(record)
                     first_key = row.key if first_key is None else first_key
                     block.append((row.key, at, len(record)))
@@ -151,7 +156,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             yield pd.DataFrame({"archive": [name], "first_key": [first_key]})
 
     # Ids go as text: a column with nulls would otherwise become floating-point.
-    texts = ordered.select("key", F.col("page_id").cast("string"), "url", "html", F.col("first").cast("string"))
+    texts = ordered.select("key", F.col("page_id").cast("string"), "url", "html", F.col("first").cast("string"), "sha1")
     return stored(texts.mapInPandas(write, "archive string, first_key string"), "archives")
 
 

@@ -173,6 +173,16 @@ def test_archive_round_trip(spark):
     assert web_archive.find_captures(spark, archives, elsewhere).count() == 0
 
 
+def test_archive_keeps_different_captures_of_one_url(spark):
+    pages = [(1, "http://a.org/", "<p>same</p>"), (None, "http://b.org/", "<p>same</p>"),
+             (None, "http://b.org/", "<p>other</p>")]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    archives = web_archive.write_archives(table, run_dir(spark, "test-archive"))
+    found = web_archive.find_captures(spark, archives, table).collect()
+    assert Counter((r.payload_bytes, r.record_type, r.refers_to) for r in found) == Counter(
+        [(11, "response", None), (11, "revisit", 1), (12, "response", None)])
+
+
 def test_url_key(spark):
     urls = spark.createDataFrame([("http://www.Example.com:80/A?b#c",), (None,)], "url string")
     assert [r[0] for r in urls.select(web_archive.url_key("url")).collect()] == ["com:80,example,www)/A?b#c", ")"]
