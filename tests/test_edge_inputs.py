@@ -5,6 +5,7 @@ from types import SimpleNamespace
 from pyspark.sql import functions as F
 
 from survrate.operators import als as A
+from survrate.operators import recommendations
 from survrate.operators.pairing import heavy_groups, in_parts
 from survrate.plans import survey_jobs
 from survrate.sources.csv_lines import parse_survey_lines
@@ -48,6 +49,24 @@ def test_top_items_with_many_ties(spark):
     assert [r.item_id for r in top] == [f"i{i:02d}" for i in range(10)]
 
 
+def test_unrated_items_with_many_ties(spark):
+    """Forty items of equal factors, the first one rated: the smallest other ids win."""
+    items = [(i, f"i{i:02d}") for i in range(40)]
+    dictionary = spark.createDataFrame(
+        [("item", i, name) for i, name in items] + [("user", 0, "u")], "kind string, idx int, id string")
+    same = spark.createDataFrame([(i, [1.0, 0.5]) for i, _ in items], "id int, features array<float>")
+
+    def last_items(users, n):
+        return users.select("user_idx", F.array(*[
+            F.struct(F.lit(i).alias("item_idx"), F.lit(1.25).cast("float").alias("rating"))
+            for i in range(40 - n, 40)]).alias("recommendations"))
+
+    model = SimpleNamespace(userFactors=same.where("id = 0"), itemFactors=same, recommendForUserSubset=last_items)
+    rated = spark.createDataFrame([("u", "i00")], "user_id string, item_id string")
+    top = recommendations.als_unrated(A.FactorModel(model, dictionary), rated.select("user_id"), rated)
+    assert [r.item_id for r in top.orderBy("rank").collect()] == [f"i{i:02d}" for i in range(1, 11)]
+
+
 def test_parts_do_not_depend_on_row_order(spark):
     rows = spark.range(5000).selectExpr("0 as g", "id", "rand() as score")
     heavy = heavy_groups(rows, "g", block=100)
