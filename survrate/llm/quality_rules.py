@@ -86,20 +86,29 @@ def _with_repeat_words(df: DataFrame) -> DataFrame:
     Most texts repeat no window, which a set of the window hashes shows at once.
     For the others, the low bits of each hash give way to its position, so one
     sort of plain numbers puts equal windows side by side and keeps their
-    positions.  A repeated window then covers three words, less those that the
-    next one covers as well.
+    positions.  The windows found so are sorted again by their whole hashes, as
+    some may agree in the high bits only.  A repeated window then covers three
+    words, less those that the next one covers as well.
     """
     hashes, windows, span = F.col("_hashes"), F.col("_windows"), F.col("_span")
-    keys, repeats = F.col("_keys"), F.col("_repeats")
+    keys, exact, repeats = F.col("_keys"), F.col("_exact"), F.col("_repeats")
     hashed = F.transform(
         hashes, lambda word, i: F.xxhash64(word, F.get(hashes, i + 1), F.get(hashes, i + 2)))
     numbered = F.transform(
         windows, lambda window, i: F.shiftrightunsigned(window, 1).bitwiseAND(-span) + i)
-    repeated = F.filter(
+    alike = F.filter(
         keys,
         lambda key, i: (key.bitwiseXOR(F.get(keys, i + 1)) < span)
         | (key.bitwiseXOR(F.get(keys, i - 1)) < span),
     )
+    whole = F.transform(alike, lambda key: F.struct(
+        F.get(windows, key.bitwiseAND(span - 1).cast("int")).alias("window"),
+        key.bitwiseAND(span - 1).alias("at")))
+    repeated = F.filter(
+        exact,
+        lambda key, i: (key["window"] == F.get(exact, i + 1)["window"])
+        | (key["window"] == F.get(exact, i - 1)["window"]),
+    )
     covered = F.transform(
         repeats, lambda at, i: F.least(F.lit(3), F.coalesce(F.get(repeats, i + 1) - at, F.lit(3))))
     return (
@@ -108,11 +117,11 @@ def _with_repeat_words(df: DataFrame) -> DataFrame:
         .withColumn("_windows", F.slice(hashed, 1, F.greatest(F.size("_words") - 2, F.lit(0))))
         .withColumn("_keys", F.when(
             F.size(F.array_distinct("_windows")) < F.size("_windows"), F.sort_array(numbered)))
-        .withColumn("_repeats", F.sort_array(
-            F.transform(repeated, lambda key: key.bitwiseAND(span - 1))))
+        .withColumn("_exact", F.sort_array(whole))
+        .withColumn("_repeats", F.sort_array(F.transform(repeated, lambda key: key["at"])))
         .withColumn("n_repeat_words", F.coalesce(F.aggregate(
             covered, F.lit(0).cast("long"), lambda total, words: total + words), F.lit(0)))
-        .drop("_hashes", "_span", "_windows", "_keys", "_repeats")
+        .drop("_hashes", "_span", "_windows", "_keys", "_exact", "_repeats")
     )
 
 

@@ -74,6 +74,13 @@ def test_text_counts(docs):
         assert row.n_repeat_words == len(covered)
 
 
+def test_windows_whose_hashes_agree_in_high_bits(spark):
+    # Made-up text: the hashes of "k843951 b c" and "k9350672 b c" differ in their low 19 bits only.
+    text = "k843951 b c k9350672 b c" + " x" * 140_000
+    docs = spark.createDataFrame([(text,)], "text string")
+    assert quality_rules.with_text_counts(docs).first().n_repeat_words == 140_000
+
+
 def test_quality_rules_learn_a_threshold(spark, words):
     rows = [(i, " ".join(words[(i + k) % 400] + ("#%" if i % 4 == 0 else "") for k in range(80)))
             for i in range(400)]
