@@ -4,8 +4,8 @@ An item is contained in a document if the document has most of the item's word
 shingles, however long it is.  The sketch of an item is the shingles with its
 lowest hashes: just so many that a document without any of them must lack too
 many shingles to contain the item.  That number depends on the item's size, so
-items are partitioned by size.  A document that has a member of a sketch is a
-candidate, and the full sets decide.
+each item has a sketch length of its own.  A document that has a member of a
+sketch is a candidate, and the full sets decide.
 
 The items are few next to the documents.  They are taken in blocks of bounded
 size, and each block is looked up in one pass over all documents without a
