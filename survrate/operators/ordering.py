@@ -6,6 +6,9 @@ checkpointed, which fixes the sampled range bounds for every later use.  Each
 row's position is its partition's offset (a running sum over one count per
 partition, a table whose size is the partition count) plus its position inside
 the partition, which ``monotonically_increasing_id`` already encodes.
+
+Sort keys follow from the contents of a row only, never from where it was.  A
+task that runs again after a loss therefore sends each row to the same range.
 """
 
 from __future__ import annotations
@@ -16,27 +19,47 @@ from pyspark.sql import functions as F
 from survrate.storage import shared_dir
 
 _PID = "__pid"
-_TIE = "__tie"
 _POS = "__pos"
+_COPY = "__copy"
+#: Equal rows that one task writes out at most.
+COPIES = 100_000
 
 
-def number_rows(df: DataFrame, order: list[Column], name: str, start: int = 0,
-                num_partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = position of the row in ``order``, counting from ``start``.
+def _apart(df: DataFrame) -> DataFrame:
+    """Number equal rows in ``__copy``.
 
-    Rows that tie on the order get distinct consecutive numbers, in no
-    particular order among themselves.  A hash of the row position is the
-    last sort key, so a flood of identical rows can be split between range
-    partitions instead of landing in one.
+    They are counted first, which combines them before any shuffle, and written out
+    again in chunks that are dealt to many tasks.
     """
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    chunks = counted.withColumn("__from", F.explode(F.expr(f"sequence(0L, __n - 1, {COPIES}L)")))
+    last = F.least(F.col("__from") + COPIES, F.col("__n")) - 1
+    dealt = chunks.withColumn("__to", last).repartition(*df.columns, "__from")
+    return dealt.select(*df.columns, F.explode(F.sequence("__from", "__to")).alias(_COPY))
+
+
+def sorted_ranges(df: DataFrame, order: list[Column], repeats: bool = False,
+                  num_partitions: int | None = None) -> DataFrame:
+    """``df`` sorted by ``order`` over its partitions, written out."""
     spark = df.sparkSession
     shared_dir(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tied = df.withColumn(_TIE, F.xxhash64(F.monotonically_increasing_id()))
-    full = [*order, F.col(_TIE)]
-    ranged = tied.repartitionByRange(parts, *full).sortWithinPartitions(*full)
-    ranged = ranged.checkpoint(eager=True)
-    located = ranged.select(
+    # Rows that tie on the order are told apart by their contents.
+    full = [*order, F.xxhash64(*df.columns)]
+    if repeats:
+        df, full = _apart(df), [*full, F.col(_COPY)]
+    return df.repartitionByRange(parts, *full).sortWithinPartitions(*full).drop(_COPY).checkpoint(eager=True)
+
+
+def number_rows(df: DataFrame, order: list[Column], name: str, start: int = 0,
+                repeats: bool = False, num_partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = position of the row in ``order``, counting from ``start``.
+
+    Rows that tie on the order get distinct consecutive numbers.  Set ``repeats``
+    where many rows may be equal in all columns; they are then split between range
+    partitions instead of landing in one.
+    """
+    located = sorted_ranges(df, order, repeats, num_partitions).select(
         "*",
         F.spark_partition_id().alias(_PID),
         F.monotonically_increasing_id().alias(_POS),
@@ -48,7 +71,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str, start: int = 0,
     # One row per partition: a bounded table, safe to broadcast.
     numbered = located.join(F.broadcast(offsets), _PID)
     index = (F.col("__offset") + local + F.lit(start))
-    return numbered.withColumn(name, index).drop(_PID, _POS, _TIE, "__offset")
+    return numbered.withColumn(name, index).drop(_PID, _POS, "__offset")
 
 
 def top_rows(df: DataFrame, keys: list[str], order: list[Column], k: int, spread_by: str,

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from survrate.storage import stored
+
 DEFAULT_BLOCK = 2048
 _PARTS = "__parts"
 _LEFT = "__left"
@@ -61,7 +63,7 @@ def pair_within_groups(left: DataFrame, right: DataFrame, key: str,
     key bound the right side's (for example the ratings that the right side
     aggregates); group sizes are counted there instead of on ``right``.
     """
-    heavy = heavy_groups(right if sizes_from is None else sizes_from, key, block)
+    heavy = stored(heavy_groups(right if sizes_from is None else sizes_from, key, block), "heavy-groups")
     others = F.explode(F.sequence(F.lit(0), F.col(_PARTS) - 1))
     split_left = in_parts(left, heavy, key, _LEFT).select(*left.columns, _LEFT, others.alias(_RIGHT))
     split_right = in_parts(right, heavy, key, _RIGHT).select(*right.columns, _RIGHT, others.alias(_LEFT))

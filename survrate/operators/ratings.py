@@ -5,10 +5,10 @@ Ratings are DataFrames of ``user_id, item_id, rating[, rated_at]``.  Ids are
 compared exactly (case, spaces and Unicode are part of an id).
 
 Scale notes: per-key counts and means are partial-then-final aggregates, so
-the business that holds a tenth of all rows is combined map-side.  Joins from
-ratings to per-key tables are plain equi-joins; Spark's adaptive execution
-broadcasts a side only when its measured size is under the broadcast
-threshold and splits skewed partitions of sort-merge joins.  Explicit
+the business that holds a tenth of all rows is combined map-side.  Tables per
+key are written out before ratings are joined to them.  The join then
+broadcasts a key table whose size is under the broadcast threshold, and Spark
+splits the rows of a hot key between tasks where it is not.  Explicit
 broadcasts are only of tables with a fixed bound: a one-row mean or the top
 ``k`` items.
 """
@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from survrate.storage import materialize
+from survrate.operators.ordering import number_rows
+from survrate.storage import stored
 
 # Support thresholds: a key with at most this many training rows is rare.
 ALS_SUPPORT = 3
@@ -37,6 +38,21 @@ def key_counts(ratings: DataFrame, key: str) -> DataFrame:
     return ratings.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
 
 
+def counts_of_both(ratings: DataFrame) -> DataFrame:
+    """``(is_item, user_id, item_id, n)``: rows per user and rows per item, from one scan.
+
+    The id of the other kind is NULL.
+    """
+    return ratings.groupingSets([[F.col("user_id")], [F.col("item_id")]], "user_id", "item_id").agg(
+        F.grouping("user_id").alias("is_item"), F.count(F.lit(1)).alias("n"))
+
+
+def of_each_kind(keys: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """The users and the items of ``counts_of_both``, each with ``columns``."""
+    return (keys.filter("is_item = 0").select("user_id", *columns),
+            keys.filter("is_item = 1").select("item_id", *columns))
+
+
 def low_support_keys(train: DataFrame, threshold: int) -> DataFrame:
     """Users and items with at most ``threshold`` training rows, as
     ``kind, id, n``."""
@@ -53,11 +69,11 @@ def prune(train: DataFrame, threshold: int) -> DataFrame:
 
     Rows are kept by semi-joins to the *kept* keys rather than anti-joins to
     the rare ones: with heavy-tailed activity most users are rare, so the kept
-    sets are the small side, and adaptive execution can broadcast them by
-    their measured size instead of shuffling the ratings.
+    sets are the small side, which can be broadcast instead of shuffling the
+    ratings.
     """
-    kept_users = key_counts(train, "user_id").filter(F.col("n") > threshold).select("user_id")
-    kept_items = key_counts(train, "item_id").filter(F.col("n") > threshold).select("item_id")
+    kept_users, kept_items = of_each_kind(
+        stored(counts_of_both(train).filter(F.col("n") > threshold), "kept-keys"))
     return (train.join(kept_users, "user_id", "left_semi").join(kept_items, "item_id", "left_semi")
             .select(*train.columns))
 
@@ -71,14 +87,14 @@ def kcore_prune(train: DataFrame, threshold: int) -> DataFrame:
     so the loop ends; the result is the largest subset where every user and
     item has more than ``threshold`` rows.
     """
-    pairs = materialize(train.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("n")))
+    pairs = stored(train.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("n")), "kcore-pairs")
     size = pairs.count()
     while True:
-        kept = pairs
-        for key in ("user_id", "item_id"):
-            enough = pairs.groupBy(key).agg(F.sum("n").alias("n")).filter(F.col("n") > threshold).select(key)
-            kept = kept.join(enough, key, "left_semi")
-        kept = materialize(kept.select(*pairs.columns))
+        enough = pairs.groupingSets([[F.col("user_id")], [F.col("item_id")]], "user_id", "item_id").agg(
+            F.grouping("user_id").alias("is_item"), F.sum("n").alias("n")).filter(F.col("n") > threshold)
+        users, items = of_each_kind(stored(enough, "kcore-keys"))
+        kept = pairs.join(users, "user_id", "left_semi").join(items, "item_id", "left_semi")
+        kept = stored(kept.select(*pairs.columns), "kcore-pairs")
         left = kept.count()
         if left == size:
             return train.join(kept, ["user_id", "item_id"], "left_semi").select(*train.columns)
@@ -100,10 +116,9 @@ def support_threshold_sweep(train: DataFrame, thresholds: list[int] = SWEEP_THRE
     the threshold -- no pruning is run per threshold.
     """
     spark = train.sparkSession
-    users = key_counts(train, "user_id").withColumnRenamed("n", "nu")
-    items = key_counts(train, "item_id").withColumnRenamed("n", "ni")
-    tagged = train.select("user_id", "item_id").join(users, "user_id").join(items, "item_id").select(
-        "user_id", "item_id", F.least("nu", "ni").alias("m"))
+    users, items = of_each_kind(stored(counts_of_both(train), "key-counts"), "n")
+    tagged = train.select("user_id", "item_id").join(users.withColumnRenamed("n", "nu"), "user_id").join(
+        items.withColumnRenamed("n", "ni"), "item_id").select("user_id", "item_id", F.least("nu", "ni").alias("m"))
     row_hist = tagged.groupBy("m").agg(F.count(F.lit(1)).alias("c"))
     user_hist = tagged.groupBy("user_id").agg(F.max("m").alias("m")).groupBy("m").agg(F.count(F.lit(1)).alias("c"))
     item_hist = tagged.groupBy("item_id").agg(F.max("m").alias("m")).groupBy("m").agg(F.count(F.lit(1)).alias("c"))
@@ -118,19 +133,14 @@ def support_threshold_sweep(train: DataFrame, thresholds: list[int] = SWEEP_THRE
             .join(above(item_hist, "n_items"), "threshold").orderBy("threshold"))
 
 
-def known_ids(pruned: DataFrame, key: str) -> DataFrame:
-    """Distinct ids present in the pruned rows, flagged ``known_<key>``."""
-    return pruned.select(key).distinct().withColumn(f"known_{key}", F.lit(True))
-
-
 def tag_cohorts(test: DataFrame, pruned: DataFrame) -> DataFrame:
     """Every test row with its cohort: ``warm`` (user and item known),
     ``new_user`` (only the item known), ``new_item`` (only the user known),
     ``new_both``.  One pass: two left joins to the distinct known ids."""
-    tagged = (test.join(known_ids(pruned, "user_id"), "user_id", "left")
-              .join(known_ids(pruned, "item_id"), "item_id", "left"))
-    u = F.coalesce(F.col("known_user_id"), F.lit(False))
-    i = F.coalesce(F.col("known_item_id"), F.lit(False))
+    users, items = of_each_kind(stored(counts_of_both(pruned), "known-keys"))
+    tagged = (test.join(users.withColumn("known_user", F.lit(True)), "user_id", "left")
+              .join(items.withColumn("known_item", F.lit(True)), "item_id", "left"))
+    u, i = F.col("known_user").isNotNull(), F.col("known_item").isNotNull()
     cohort = (F.when(u & i, F.lit(WARM)).when(i, F.lit(NEW_USER))
               .when(u, F.lit(NEW_ITEM)).otherwise(F.lit(NEW_BOTH)))
     return tagged.select(*test.columns, cohort.alias("cohort"))
@@ -175,8 +185,9 @@ def new_both_distinct_rows(test: DataFrame, pruned: DataFrame) -> DataFrame:
     """Distinct test rows whose user and item are both absent from the pruned
     rows: the set intersection of the rows with an unknown user and the rows
     with an unknown item."""
-    unknown_user = test.join(pruned.select("user_id").distinct(), "user_id", "left_anti").select(*test.columns)
-    unknown_item = test.join(pruned.select("item_id").distinct(), "item_id", "left_anti").select(*test.columns)
+    users, items = of_each_kind(stored(counts_of_both(pruned), "known-keys"))
+    unknown_user = test.join(users, "user_id", "left_anti").select(*test.columns)
+    unknown_item = test.join(items, "item_id", "left_anti").select(*test.columns)
     return intersect_rows(unknown_user, unknown_item)
 
 
@@ -207,12 +218,16 @@ def cold_start_predictions(tagged: DataFrame, means_source: DataFrame) -> DataFr
     row and is broadcast.
     """
     cold = tagged.filter(F.col("cohort") != WARM)
-    need_items = cold.filter(F.col("cohort") == NEW_USER).select("item_id").distinct()
-    need_users = cold.filter(F.col("cohort") == NEW_ITEM).select("user_id").distinct()
-    item_means = mean_by(means_source.join(need_items, "item_id", "left_semi"), "item_id").select(
-        "item_id", F.col("mean_rating").alias("item_mean"))
-    user_means = mean_by(means_source.join(need_users, "user_id", "left_semi"), "user_id").select(
-        "user_id", F.col("mean_rating").alias("user_mean"))
+    needed = stored(cold.filter(F.col("cohort") != NEW_BOTH).select(
+        F.when(F.col("cohort") == NEW_ITEM, F.col("user_id")).alias("user_id"),
+        F.when(F.col("cohort") == NEW_USER, F.col("item_id")).alias("item_id")).distinct(), "fallback-keys")
+
+    def means(key: str, name: str) -> DataFrame:
+        wanted = needed.filter(F.col(key).isNotNull()).select(key)
+        own = mean_by(means_source.join(wanted, key, "left_semi"), key)
+        return stored(own.select(key, F.col("mean_rating").alias(name)), "fallback-means")
+
+    item_means, user_means = means("item_id", "item_mean"), means("user_id", "user_mean")
     overall = F.broadcast(global_mean(means_source).select(F.col("mean_rating").alias("overall_mean")))
     joined = (cold.join(item_means, "item_id", "left").join(user_means, "user_id", "left")
               .crossJoin(overall))
@@ -225,11 +240,9 @@ def cold_start_predictions(tagged: DataFrame, means_source: DataFrame) -> DataFr
 def id_dictionary(pruned: DataFrame) -> DataFrame:
     """Dense 0-based indices of the distinct users and items, in ascending
     UTF-8 byte order of the id, as ``kind, id, idx``."""
-    from survrate.operators.ordering import number_rows
-
     def index(key: str, kind: str) -> DataFrame:
         ids = pruned.select(F.col(key).alias("id")).distinct()
-        numbered = number_rows(ids, [F.col("id")], "idx", start=0)
+        numbered = number_rows(ids, [F.col("id")], "idx")
         return numbered.select(F.lit(kind).alias("kind"), "id", F.col("idx").cast("int").alias("idx"))
 
     return index("user_id", "user").unionByName(index("item_id", "item"))

@@ -64,13 +64,20 @@ def pair_moments(ratings: DataFrame, group: str, member: str, block: int = DEFAU
     join), so callers pass a materialised table.
     """
     sums = member_sums(ratings, group, member)
-    left = sums.select(group, F.col(member).alias("a"), F.col("c").alias("c_a"),
+    return both_orders(half_moments(sums, sums, group, member, block, ratings))
+
+
+def half_moments(left: DataFrame, right: DataFrame, group: str, member: str, block: int = DEFAULT_BLOCK,
+                 sizes_from: DataFrame | None = None) -> DataFrame:
+    """Co-moments of the members ``a`` of ``left`` with the members ``b`` of ``right``,
+    where ``a <= b``.  Both sides are like the result of ``member_sums``."""
+    left = left.select(group, F.col(member).alias("a"), F.col("c").alias("c_a"),
                        F.col("s1").alias("s1_a"), F.col("s2").alias("s2_a"))
-    right = sums.select(group, F.col(member).alias("b"), F.col("c").alias("c_b"),
-                        F.col("s1").alias("s1_b"), F.col("s2").alias("s2_b"))
+    right = right.select(group, F.col(member).alias("b"), F.col("c").alias("c_b"),
+                         F.col("s1").alias("s1_b"), F.col("s2").alias("s2_b"))
     joined = pair_within_groups(left, right, group, condition=F.col("a") <= F.col("b"), block=block,
-                                sizes_from=ratings)
-    half = joined.groupBy("a", "b").agg(
+                                sizes_from=sizes_from)
+    return joined.groupBy("a", "b").agg(
         F.sum(F.col("c_a") * F.col("c_b")).alias("n"),
         F.sum(F.col("c_b") * F.col("s1_a")).alias("sx"),
         F.sum(F.col("c_a") * F.col("s1_b")).alias("sy"),
@@ -79,6 +86,10 @@ def pair_moments(ratings: DataFrame, group: str, member: str, block: int = DEFAU
         F.sum(F.col("s1_a") * F.col("s1_b")).alias("sxy"),
         F.count(F.lit(1)).alias("n_groups"),
     )
+
+
+def both_orders(half: DataFrame) -> DataFrame:
+    """The moments of ``(b, a)`` beside those of ``(a, b)``."""
     mirror = half.filter(F.col("a") < F.col("b")).select(
         F.col("b").alias("a"), F.col("a").alias("b"), "n",
         F.col("sy").alias("sx"), F.col("sx").alias("sy"),
@@ -86,8 +97,9 @@ def pair_moments(ratings: DataFrame, group: str, member: str, block: int = DEFAU
     return half.unionByName(mirror)
 
 
-def _weight() -> F.Column:
-    return pearson_from_moments(*(F.col(m) for m in MOMENTS))
+def moments_weight(prefix: str = "") -> F.Column:
+    """The Pearson weight of a row of moments, whose names may have a prefix."""
+    return pearson_from_moments(*(F.col(prefix + m) for m in MOMENTS))
 
 
 def item_pair_support(pruned: DataFrame) -> DataFrame:
@@ -109,14 +121,14 @@ def item_pearson_weights(pruned: DataFrame, block: int = DEFAULT_BLOCK) -> DataF
     ``block`` is the group size above which a user's rows are salted."""
     m = pair_moments(pruned, "user_id", "item_id", block)
     return m.select(F.col("a").alias("item_i"), F.col("b").alias("item_j"),
-                    F.col("n").cast("long").alias("n_common"), _weight().alias("weight"))
+                    F.col("n").cast("long").alias("n_common"), moments_weight().alias("weight"))
 
 
 def user_pearson_weights(pruned: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Pearson weight of every ordered pair of users over co-rated items."""
     m = pair_moments(pruned, "item_id", "user_id", block)
     return m.select(F.col("a").alias("user_u"), F.col("b").alias("user_v"),
-                    F.col("n").cast("long").alias("n_common"), _weight().alias("weight"))
+                    F.col("n").cast("long").alias("n_common"), moments_weight().alias("weight"))
 
 
 def top_neighbors(weights: DataFrame, k: int = 20, spread: int = 32) -> DataFrame:

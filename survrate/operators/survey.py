@@ -8,6 +8,9 @@ that holds a quarter of all rows is combined map-side before any shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +24,7 @@ from survrate.functions.salary import (
     quarantine_reason,
     strip_commas,
 )
-from survrate.storage import materialize
+from survrate.storage import materialize, stored
 
 # Pay periods the form offers; anything else is an unknown period.
 KNOWN_PERIODS = [DEFAULT_PERIOD, *PERIODS_PER_YEAR.keys(), "NA"]
@@ -278,3 +281,37 @@ def salary_by_experience(survey: DataFrame) -> DataFrame:
     return (amounts.join(middle, same).withColumn("upto", F.sum("rows").over(inside))
             .filter("place > upto - rows and place <= upto")
             .select(*group, "n", "mean_salary", F.col("annual_salary").alias("median_salary")))
+
+
+#: The smallest group of like respondents that is published.
+RELEASE_GROUP = 10
+
+
+def public_release(survey: DataFrame, smallest: int = RELEASE_GROUP) -> DataFrame:
+    """Annual salaries in groups of at least ``smallest`` respondents who look alike.
+
+    Groups by country, employment and experience are published if large enough.  The
+    respondents left over are grouped without experience, then by country alone, then
+    all together; what a group leaves out is NULL and counted in ``withheld``.  Fewer
+    than ``smallest`` respondents at the end are not published.  NULL is a value of its
+    own in each column.
+
+    Groups are told apart on their counts, a table with one row per combination.
+    """
+    keys = ["country", "employment", "years_coding"]
+    people = annualized_salaries(survey, "employment", "years_coding").filter("annual_salary IS NOT NULL").select(
+        *keys, "annual_salary")
+    groups = people.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "withheld", F.when(F.col("n") >= smallest, F.lit(0)))
+    for left_out in (1, 2):
+        alike = Window.partitionBy(*keys[:-left_out])
+        rest = F.sum(F.when(F.col("withheld").isNull(), F.col("n"))).over(alike)
+        groups = groups.withColumn("withheld", F.coalesce("withheld", F.when(rest >= smallest, F.lit(left_out))))
+    groups = stored(groups, "release-groups")
+    rest = groups.filter("withheld IS NULL").agg(F.sum("n")).first()[0] or 0
+    if rest >= smallest:
+        groups = groups.fillna(len(keys), ["withheld"])
+    published = groups.filter("withheld IS NOT NULL").select(*[F.col(key).alias(f"_{key}") for key in keys], "withheld")
+    same = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
+    shown = [F.when(F.col("withheld") < len(keys) - i, F.col(key)).alias(key) for i, key in enumerate(keys)]
+    return people.join(published, reduce(and_, same)).select(*shown, "annual_salary", "withheld")

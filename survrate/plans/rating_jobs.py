@@ -14,7 +14,7 @@ from survrate.operators import als as A
 from survrate.operators import evaluation as E
 from survrate.operators import item_cf as CF
 from survrate.operators import ratings as R
-from survrate.operators import recommendations
+from survrate.operators import histories, recommendations, weight_updates
 from survrate.operators import similarity as S
 from survrate.sources import reports
 from survrate.sources.csv_lines import judge_rating_lines, parse_rating_lines, read_rating_lines
@@ -194,6 +194,35 @@ def item_top_neighbors(spark: SparkSession, folder: str, threshold: int = R.ITEM
     return S.top_neighbors(S.item_pearson_weights(_pruned_once(spark, folder, threshold)))
 
 
+def item_weights_update(spark: SparkSession, folder: str, threshold: int = R.ITEM_CF_SUPPORT,
+                        output: str | None = None, known: str | None = None) -> DataFrame:
+    """Item pairs whose similarity changes as rating files arrive, and the updated weights as a table.
+
+    ``known`` is the ``output`` of an earlier run, which the files bring up to date; without
+    it, the training ratings make the first weights.  Lines that do not parse are kept apart.
+    """
+    path = output or run_dir(spark, "item_weights_update")
+    if known is None:
+        known = f"{path}/start"
+        weight_updates.start_weights(read_train(spark, folder), f"{known}/weights", threshold)
+    lines = judge_rating_lines(read_rating_lines(spark, folder))
+    lines.filter("status = 'rejected'").select("file_id", "line_no", "line").write.parquet(f"{path}/quarantine")
+    ratings = lines.filter("status = 'ok'").select("file_id", "user_id", "item_id", "rating")
+    return weight_updates.update_weights(f"{known}/weights", ratings, f"{path}/weights", threshold)
+
+
+# --------------------------------------------------------------- ratings over time
+
+def rating_features_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Every training rating with the user, item and overall means just before it."""
+    return histories.features_as_of(read_train(spark, folder))
+
+
+def item_rating_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """The moment at which each item's ratings became better or worse."""
+    return histories.rating_shifts(read_train(spark, folder))
+
+
 # -------------------------------------------------------------------- item CF
 
 def _holdout_neighbors(spark: SparkSession, folder: str, threshold: int) -> DataFrame:

@@ -279,7 +279,7 @@ judged AS (
   FROM parts
 ),
 flagged AS (
-  SELECT *, coalesce(len(p) >= 3 AND regexp_matches(stars, '^[+-]?[0-9]+([.][0-9]*)?([eE][+-]?[0-9]+)?$'), false) AS ok
+  SELECT *, coalesce(len(p) >= 3 AND regexp_matches(stars, '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$'), false) AS ok
   FROM judged
 )
 SELECT file_id, line_no,
@@ -446,3 +446,68 @@ SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC
        item_id, score
 FROM scored QUALIFY rank <= 10
 """
+
+RATING_FEATURES_AS_OF_SQL = """
+WITH numbered AS (
+  SELECT *, count(*) OVER u AS user_n, avg(rating) OVER u AS user_mean,
+         count(*) OVER i AS item_n, avg(rating) OVER i AS item_mean, count(*) OVER a AS all_n, avg(rating) OVER a AS all_mean
+  FROM rating_train
+  WINDOW u AS (PARTITION BY user_id ORDER BY epoch_us(rated_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+         i AS (PARTITION BY item_id ORDER BY epoch_us(rated_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+         a AS (ORDER BY epoch_us(rated_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT user_id, item_id, rating, rated_at, user_n, user_mean, item_n, item_mean, all_n, all_mean FROM numbered
+"""
+
+# Sums of halves are exact, so |n * sum_before - n_before * sum| ties where |S| does.
+ITEM_RATING_SHIFTS_SQL = """
+WITH items AS (
+  SELECT item_id, count(*) AS n, sum(rating) AS total, stddev_pop(rating) AS spread
+  FROM rating_train GROUP BY item_id HAVING min(rating) < max(rating)
+),
+moments AS (
+  SELECT item_id, rated_at, coalesce(sum(count(*)) OVER w, 0) AS n_before, coalesce(sum(sum(rating)) OVER w, 0) AS total_before
+  FROM rating_train GROUP BY item_id, rated_at
+  WINDOW w AS (PARTITION BY item_id ORDER BY rated_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+ranked AS (
+  SELECT *, abs(n * total_before - n_before * total) AS drift,
+         row_number() OVER (PARTITION BY item_id ORDER BY abs(n * total_before - n_before * total) DESC, rated_at) AS place
+  FROM moments JOIN items USING (item_id) WHERE n_before > 0
+)
+SELECT item_id, rated_at AS shift_at, CAST(n_before AS BIGINT) AS n_before, CAST(n - n_before AS BIGINT) AS n_after,
+       total_before / n_before AS mean_before, (total - total_before) / (n - n_before) AS mean_after,
+       drift / n / (spread * sqrt(n)) AS score, drift / n / (spread * sqrt(n)) > 1.358 AS shifted
+FROM ranked WHERE place = 1
+"""
+
+
+def _weights_select(ratings: str) -> str:
+    """Item weights over ``ratings`` (a table), all rows paired anew."""
+    return f"""
+  SELECT item_i, item_j, n AS n_common, {WEIGHT_EXPR} AS weight FROM (
+    SELECT a.item_id AS item_i, b.item_id AS item_j, CAST(count(*) AS DOUBLE) AS n, sum(a.rating) AS sx, sum(b.rating) AS sy,
+           sum(a.rating * a.rating) AS sxx, sum(b.rating * b.rating) AS syy, sum(a.rating * b.rating) AS sxy
+    FROM {ratings}_kept a JOIN {ratings}_kept b ON a.user_id = b.user_id GROUP BY 1, 2)"""
+
+
+def _kept_select(ratings: str) -> str:
+    return f"""
+  SELECT * FROM {ratings}
+  WHERE user_id IN (SELECT user_id FROM {ratings} GROUP BY user_id HAVING count(*) > {CF_T})
+    AND item_id IN (SELECT item_id FROM {ratings} GROUP BY item_id HAVING count(*) > {CF_T})"""
+
+
+ITEM_WEIGHTS_UPDATE_SQL = f"""
+WITH before AS (SELECT user_id, item_id, rating FROM rating_train),
+after AS (
+  SELECT * FROM before UNION ALL
+  SELECT user_id, item_id, rating FROM ({RATINGS_TEXT_SCAN_SQL}) WHERE status = 'ok'
+),
+before_kept AS ({_kept_select("before")}), after_kept AS ({_kept_select("after")}),
+old AS ({_weights_select("before")}), new AS ({_weights_select("after")})
+SELECT new.item_i, new.item_j, CAST(coalesce(old.n_common, 0) AS BIGINT) AS old_n_common,
+       CAST(new.n_common AS BIGINT) AS n_common, old.weight AS old_weight, new.weight
+FROM new LEFT JOIN old ON new.item_i = old.item_i AND new.item_j = old.item_j
+WHERE new.n_common > coalesce(old.n_common, 0)
+"""

@@ -97,6 +97,11 @@ def salary_by_experience(spark: SparkSession, folder: str) -> DataFrame:
     return ops.salary_by_experience(read_survey(spark, folder))
 
 
+def survey_public_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Annual salaries person by person, in groups too large to single anyone out."""
+    return ops.public_release(read_survey(spark, folder))
+
+
 def salary_report_from_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Salary statistics per country straight from the export lines, also written as a text report."""
     records = judge_survey_lines(read_survey_csv_lines(spark, folder))

@@ -237,3 +237,19 @@ FROM known
 GROUP BY GROUPING SETS ((country, experience), (country), (experience), ())
 HAVING count(*) > 0
 """
+
+# Annual salaries by the finest group of at least ten respondents.
+SURVEY_PUBLIC_RELEASE_SQL = ANNUALIZED_SALARIES_SQL + """,
+people AS (
+  SELECT a.country, s.employment, s.years_coding, a.annual_salary
+  FROM annual a JOIN survey_responses s ON a.respondent = s.respondent WHERE a.annual_salary IS NOT NULL
+),
+first AS (SELECT *, count(*) OVER (PARTITION BY country, employment, years_coding) >= 10 AS ok FROM people),
+second AS (SELECT *, count(*) OVER (PARTITION BY country, employment) >= 10 AS ok2 FROM first WHERE NOT ok),
+third AS (SELECT *, count(*) OVER (PARTITION BY country) >= 10 AS ok3 FROM second WHERE NOT ok2),
+fourth AS (SELECT *, count(*) OVER () >= 10 AS ok4 FROM third WHERE NOT ok3)
+SELECT country, employment, years_coding, annual_salary, 0 AS withheld FROM first WHERE ok
+UNION ALL SELECT country, employment, NULL, annual_salary, 1 FROM second WHERE ok2
+UNION ALL SELECT country, NULL, NULL, annual_salary, 2 FROM third WHERE ok3
+UNION ALL SELECT NULL, NULL, NULL, annual_salary, 3 FROM fourth WHERE ok4
+"""

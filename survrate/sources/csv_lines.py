@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 # Field names of the survey export, in file order.
 SURVEY_EXPORT_FIELDS = ["respondent", "country", "salary", "salary_type", "employment"]
 
-# A decimal number: optional sign, digits with an optional fraction, optional
-# exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+([.][0-9]*)?([eE][+-]?[0-9]+)?\z"
+# A decimal number: optional sign, digits with at most one dot before, among or
+# after them, optional exponent.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def file_headers(lines: DataFrame) -> DataFrame:

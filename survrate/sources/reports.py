@@ -56,7 +56,8 @@ def prediction_report_lines(scored: DataFrame) -> DataFrame:
     item; the true rating is not written."""
     line = F.concat_ws(", ", F.col("user_id"), F.col("item_id"), java_double_text(F.col("prediction")))
     rows = scored.select("user_id", "item_id", "prediction", line.alias("line"))
-    numbered = number_rows(rows, [F.asc("user_id"), F.asc("item_id"), F.asc("prediction")], "line_no", start=1)
+    order = [F.asc("user_id"), F.asc("item_id"), F.asc("prediction")]
+    numbered = number_rows(rows, order, "line_no", start=1, repeats=True)
     return numbered.select(F.col("line_no").cast("int").alias("line_no"), "user_id", "item_id", "prediction", "line")
 
 

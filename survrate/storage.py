@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -40,6 +40,19 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{job}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` below the session's shared folder and read it back.
+
+    Later steps start from the written rows and read only the columns they need.
+    The size of a written table is known, so joins to a small one broadcast it.
+    Spark splits a hot key between tasks in a join to a written table, but not where
+    the same stage also aggregates one of the sides.
+    """
+    path = run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df):
     """Compute ``df`` once and cut its lineage (a reliable checkpoint below
     the shared folder).  Used for intermediates read by several later steps,

@@ -16,9 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from survrate.functions.salary import is_usable_salary, strip_commas
+from survrate.functions.times import utc_day
 from survrate.streaming.tables import BatchTable
 
-MICROS_PER_DAY = 86_400_000_000
+
+def table_pattern(folder: str, name: str) -> str:
+    """The path of a table to stream: only as a pattern may it be a file as well as a folder."""
+    return f"{folder.rstrip('/')}/{{{name}}}"
 
 
 def file_stream(spark: SparkSession, folder: str, name: str, schema: StructType,
@@ -27,13 +31,7 @@ def file_stream(spark: SparkSession, folder: str, name: str, schema: StructType,
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    # Only as a pattern may the path be a file as well as a folder.
-    return reader.parquet(f"{folder.rstrip('/')}/{{{name}}}")
-
-
-def utc_day(ts) -> F.Column:
-    """The UTC calendar day of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+    return reader.parquet(table_pattern(folder, name))
 
 
 def survey_counts(responses: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Ingest raw CSV lines from a landing folder into parsed tables.
 
-A landing folder receives Parquet files of ``(file_id, line_no, line)``,
-each holding whole export files.  Every micro-batch is parsed with the batch
+A landing folder receives Parquet files of ``(file_id, line_no, line)``.  Every micro-batch is parsed with the batch
 parsers of ``survrate.sources.csv_lines``; headers (line 0 of each file) are
 kept in their own table, so a file's data lines are judged against its header
 even when the header arrived in an earlier batch.  Rows land in a

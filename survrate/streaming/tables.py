@@ -117,6 +117,10 @@ class BatchTable:
         batch they were taken at)."""
         return self._latest(spark, keys, None)
 
+    def read_latest_before(self, spark: SparkSession, keys: list[str], batch_id: int) -> DataFrame:
+        """The latest rows as they were before ``batch_id``: what a replay of it sees."""
+        return self._latest(spark, keys, batch_id - 1)
+
     # ------------------------------------------------------------ compaction
     #
     # Without compaction a reader of the latest values scans every batch ever

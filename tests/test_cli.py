@@ -53,3 +53,18 @@ def test_runs_a_rating_job_on_text_lines(spark, tmp_path):
     folder = store_rating_text(spark, str(train), str(test))
     assert spark.read.parquet(f"{folder}/rejected_lines.parquet").count() == 3
     assert [tuple(row) for row in read_test(spark, folder).collect()] == [("a", "x", 5.0, None)]
+
+
+def test_text_reports_go_to_a_chosen_folder(spark, tmp_path, capsys):
+    # A made-up export.
+    export = tmp_path / "export.csv"
+    export.write_text('Respondent,Country,Salary,SalaryType,Employment\n'
+                      '1,Bora,1000,Monthly,full\n2,Aland,8000,Yearly,part\n3,Aland,9000,Yearly,full\n')
+    for job, lines in (("salary_counts", ["Total,3", "Aland,2", "Bora,1"]),
+                       ("salary_stats", ["Aland,2,8000,9000,8500.0", "Bora,1,12000,12000,12000.0"])):
+        report = tmp_path / job
+        assert main([job, "--survey-csv", str(export), "--report", str(report)]) == 0
+        assert str(report) in capsys.readouterr().out
+        assert [line for part in sorted(report.glob("part-*")) for line in part.read_text().splitlines()] == lines
+    with pytest.raises(SystemExit):
+        main(["survey_quality_report", "--survey-csv", str(export), "--report", str(tmp_path / "none")])

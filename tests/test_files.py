@@ -37,3 +37,12 @@ def test_rating_text_matches_line_parser(spark, tmp_path):
     key = lambda r: tuple("" if v is None else str(v) for v in r)
     assert sorted(map(key, got.select("user_id", "item_id", "rating", "status").collect())) == sorted(
         map(key, expected.select("user_id", "item_id", "rating", "status").collect()))
+
+
+def test_decimal_numbers_of_rating_lines(spark):
+    # Made-up lines.
+    stars = [".5", "-.5e1", "4.", "+3.25", " \t2 ", ".", "-.", "e1", "1.2.3", "", "٤"]
+    lines = spark.createDataFrame([(1, i + 1, f"u,i,{star}") for i, star in enumerate(stars)],
+                                  "file_id long, line_no int, line string")
+    ratings = [row.rating for row in parse_rating_lines(lines).orderBy("line_no").collect()]
+    assert ratings == [0.5, -5.0, 4.0, 3.25, 2.0] + [None] * 6

@@ -42,6 +42,20 @@ def test_backtest_without_enough_ratings(spark):
     assert [tuple(r) for r in A.temporal_backtest(train).collect()] == [(2016, 1, 0, 1, 0, None, None)]
 
 
+def test_backtest_years_are_utc(spark):
+    # Made-up ratings on both sides of a new year in Los Angeles, which UTC has passed by then.
+    train = spark.sql("""
+        SELECT 'u' AS user_id, 'i' AS item_id, 4D AS rating, timestamp_seconds(at) AS rated_at
+        FROM VALUES (1451520000), (1451617200), (1451620800) AS t(at)""")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        rows = A.temporal_backtest(train).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [tuple(r) for r in rows] == [(2016, 1, 0, 2, 0, None, None)]
+
+
 def test_ranking_metrics_of_popular_items(spark, sf001):
     rows = {r.model: r for r in jobs.als_ranking_metrics(spark, sf001).collect()}
     train = read_train(spark, sf001).collect()

@@ -4,11 +4,13 @@ pruning reaches the Parquet scans."""
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
+from survrate.operators import ratings as R
 from survrate.operators import survey
 from survrate.plans import layout_jobs, rating_jobs, survey_jobs
-from survrate.sources.tables import read_survey
+from survrate.sources.tables import read_survey, read_train
 
 JOBS = [
     survey_jobs.salary_counts, survey_jobs.salary_stats, survey_jobs.annualized_salaries,
@@ -36,3 +38,32 @@ def test_scans_read_only_needed_columns(spark):
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
     assert schemas and all(s == "struct<country:string,salary:string>" for s in schemas)
     assert "PushedFilters: [IsNotNull(salary)" in plan
+
+
+@pytest.fixture
+def strict_skew(spark):
+    """Joins that shuffle, and limits so low that a hot key is split even in a small table."""
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {key: spark.conf.get(key) for key in limits}
+    for key, value in limits.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def test_a_hot_item_is_split_between_tasks(spark, strict_skew):
+    train = read_train(spark, data_dir("sf0.01")).repartition(8).withColumn(
+        "item_id", F.when(F.rand(1) < 0.5, F.lit("hot")).otherwise(F.col("item_id"))).cache()
+    assert "skew=true" in executed_plan(R.prune(train, 3))
+    tagged = R.tag_cohorts(train, train.filter("item_id = 'hot'"))
+    assert "skew=true" in executed_plan(tagged)
+    # Half of the rows fall back to the mean of the hot item.
+    cold = tagged.withColumn("cohort", F.lit(R.NEW_USER)).repartition(8)
+    assert "skew=true" in executed_plan(R.cold_start_predictions(cold, train))

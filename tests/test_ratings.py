@@ -45,6 +45,9 @@ CASES = [
     (jobs.cohort_error_metrics, sql.COHORT_ERROR_METRICS_SQL),
     (jobs.unseen_test_ratings, sql.UNSEEN_TEST_RATINGS_SQL),
     (jobs.item_cf_recommendations, sql.ITEM_CF_RECOMMENDATIONS_SQL),
+    (jobs.rating_features_as_of, sql.RATING_FEATURES_AS_OF_SQL),
+    (jobs.item_rating_shifts, sql.ITEM_RATING_SHIFTS_SQL),
+    (jobs.item_weights_update, sql.ITEM_WEIGHTS_UPDATE_SQL),
 ]
 
 

@@ -23,6 +23,9 @@ def rows(df):
     (jobs.survey_counts_stream, stream_sql.SURVEY_COUNTS_STREAM_SQL),
     (jobs.item_mean_ratings_stream, stream_sql.ITEM_MEAN_RATINGS_STREAM_SQL),
     (jobs.daily_item_rating_counts_stream, stream_sql.DAILY_ITEM_RATING_COUNTS_STREAM_SQL),
+    (jobs.survey_lines_ingest_stream, stream_sql.SURVEY_LINES_INGEST_STREAM_SQL),
+    (jobs.rating_lines_ingest_stream, stream_sql.RATING_LINES_INGEST_STREAM_SQL),
+    (jobs.review_burst_sessions_stream, stream_sql.REVIEW_BURST_SESSIONS_STREAM_SQL),
 ])
 def test_stream_equals_batch(spark, job, query, tmp_path):
     folder = data_dir("odd")
@@ -184,3 +187,29 @@ def test_survey_counts_resume(spark, tmp_path):
         stream = AG.file_stream(spark, str(source), "*.parquet", survey.schema)
         AG.run_to_end(AG.survey_counts(stream), table, checkpoint, keys=["country"], compact_every=1)
     assert_same_rows(table.read_latest(spark, ["country"]), data_dir("odd"), stream_sql.SURVEY_COUNTS_STREAM_SQL)
+
+
+def test_ingest_jobs_go_on_where_they_stopped(spark, tmp_path):
+    lines = spark.read.parquet(f"{data_dir('odd')}/rating_lines.parquet")
+    staged = stage_by_file(spark, lines, str(tmp_path / "staged"))
+    table, out = tmp_path / "rating_lines.parquet", str(tmp_path / "out")
+    table.mkdir()
+    half = len(staged) // 2
+    for part in (staged[:half], staged[half:], []):
+        for path in part:
+            move_parquet(path, str(table), f"{os.path.basename(path)}.parquet")
+        got = jobs.rating_lines_ingest_stream(spark, str(tmp_path), output=out)
+        here = spark.read.parquet(str(table))
+        assert rows(got) == rows(parse_rating_lines(here).filter("status = 'ok'").drop("status"))
+    assert got.count() > 0
+
+
+def test_late_ratings_join_bursts(spark, sf001, tmp_path):
+    # Three files whose rows are in no order of time.
+    train = spark.read.parquet(f"{sf001}/rating_train.parquet").orderBy(F.xxhash64("user_id", "rated_at"))
+    table, out = tmp_path / "rating_train.parquet", str(tmp_path / "out")
+    table.mkdir()
+    for i, path in enumerate(split_into_files(spark, train, str(tmp_path / "staged"), 3)):
+        move_parquet(path, str(table), f"{i}.parquet")
+        got = jobs.review_burst_sessions_stream(spark, str(tmp_path), output=out)
+    assert_same_rows(got, sf001, stream_sql.REVIEW_BURST_SESSIONS_STREAM_SQL)

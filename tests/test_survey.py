@@ -24,6 +24,7 @@ CASES = [
     (jobs.salary_report_from_export, sql.SALARY_REPORT_FROM_EXPORT_SQL),
     (jobs.survey_current_records, sql.SURVEY_CURRENT_RECORDS_SQL),
     (jobs.salary_by_experience, sql.SALARY_BY_EXPERIENCE_SQL),
+    (jobs.survey_public_release, sql.SURVEY_PUBLIC_RELEASE_SQL),
 ]
 
 
