@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from survrate.llm import (
-    compression_quality, decontamination, mixing, near_dedup, quality_rules, repeated_passages,
+    compression_quality, decontamination, exact_dedup, filter_audit, mixing, near_dedup, quality_rules, repeated_passages,
     sharding, token_counts, toxicity, web_archive,
 )
 from survrate.llm.tables import read_table
@@ -89,3 +89,14 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def passage_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of 50 words or more that several documents share."""
     return repeated_passages.repeated_passages(read_table(spark, folder, "documents"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with equal texts; the one with the largest doc_id stays."""
+    return exact_dedup.exact_duplicates(read_table(spark, folder, "documents"), keep="largest")
+
+
+def filter_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source in every order of applying them."""
+    return filter_audit.audit_filters(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
