@@ -1,16 +1,16 @@
-"""Passages that repeat across documents, by the hashes of their word windows.
-
-A passage is long enough if it has a window of ``MIN_WORDS`` words that another
-document has too.  One row for each window would be many times the size of the
-text.  So each window is named after its minimiser: the run of ``SEED_WORDS``
-words inside it with the lowest hash.  The choice depends on the words alone, so
-equal windows have equal minimisers, and windows whose minimiser is in one
-document only drop out.
-
-Neighbouring windows with the same minimiser form a stretch.  Where a whole
-stretch is in several documents, as in copies, its windows need no comparison of
-their own.  Those of the other stretches are looked up one by one, among the
-windows of one copy of each stretch.
+"""Passages that repeat across documents, by a sparse suffix array.
+
+A suffix array of all word positions would be many times the size of the text.
+Here only the suffixes at minimisers are kept: of every few consecutive
+positions, the one whose next ``SEED_WORDS`` words have the lowest hash.  The
+choice depends on the words alone, so a passage has its suffixes at the same
+words wherever it occurs.  Suffixes whose seed is in one document only drop out.
+
+The others are sorted by the words that follow, then by those before.  Each is
+compared with its neighbours from other documents, and a match is extended to the
+right and to the left.  That settles all suffixes with a neighbour that is alike on
+both sides.  For the rest, such as a passage next to a common footer, the windows
+around the seed are looked up among those of all suffixes with that seed.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from survrate.llm.tables import stored
-from survrate.llm.words import window_hashes, word_hashes
+from survrate.llm.words import mixed, window_hashes, word_hashes
 
 MIN_WORDS = 50
 SEED_WORDS = 30
@@ -56,70 +56,144 @@ def _seeds(docs: DataFrame, min_words: int, seed_words: int) -> DataFrame:
     return docs.mapInArrow(pick, "doc_id long, at int, seed long")
 
 
-def _stretches(texts: DataFrame, min_words: int, seed_words: int) -> DataFrame:
-    """The stretches at the minimisers ``places`` of ``texts`` (``doc_id``, ``body``, ``places``).
+def _context(words: np.ndarray, start: int, stop: int) -> np.ndarray:
+    """32 bits of each word from ``start`` to ``stop``, 0 where the text has none."""
+    own = np.zeros(stop - start, np.uint32)
+    low, high = max(start, 0), min(stop, len(words))
+    own[low - start:high - start] = words[low:high].astype(np.uint32) | np.uint32(1)
+    return own
 
-    ``start`` is the first word of the first window, ``windows`` has the hashes of
-    all ``n`` windows, and ``head`` and ``tail`` are the first and the last of
-    them, which together cover all words of the stretch.
+
+def _suffixes(texts: DataFrame, min_words: int, seed_words: int) -> DataFrame:
+    """The suffixes of ``texts`` (``doc_id``, ``body``, ``places``) with the words around their seeds.
+
+    ``right`` has the words after the seed and ``left`` those before it, the nearest
+    first, as many as the shortest passage can need.
     """
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    reach = min_words - seed_words
+
+    def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = []
             for doc_id, body, places in zip(batch.column("doc_id").to_pylist(), batch.column("body"),
-                                            batch.column("places")):
+                                            batch.column("places").to_pylist()):
                 words = word_hashes(body.as_py())
-                seeds = window_hashes(words, seed_words)
-                at = minimisers(seeds, min_words - seed_words + 1)
-                inside = np.isin(at, places.values.to_numpy())
-                at, start = at[inside], np.flatnonzero(inside)
-                windows = window_hashes(words, min_words)[inside]
-                first = np.flatnonzero(np.diff(at, prepend=-1))
-                n = np.diff(first, append=len(at))
-                parts.append((np.full(len(first), doc_id, np.int64), start[first], n, seeds[at[first]],
-                              windows[first], windows[first + n - 1], windows))
-            if not parts:
+                seeds = window_hashes(words, seed_words).view(np.int64)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([doc_id] * len(places), pa.int64()), pa.array(places, pa.int32()),
+                    pa.array(seeds[places]),
+                    pa.array([_context(words, at + seed_words, at + min_words).tobytes() for at in places], pa.binary()),
+                    pa.array([_context(words, at - reach, at)[::-1].tobytes() for at in places], pa.binary()),
+                ], ["doc_id", "at", "seed", "right", "left"])
+
+    return texts.mapInArrow(around, "doc_id long, at int, seed long, right binary, left binary")
+
+
+def _words_of(rows: pa.Table | pa.RecordBatch, side: str) -> np.ndarray:
+    return np.frombuffer(b"".join(rows.column(side).to_pylist()), np.uint32).reshape(len(rows), -1)
+
+
+def _judge(rows: pa.Table, min_words: int, seed_words: int) -> pa.Table:
+    """Compare each of the sorted suffixes with its neighbours from other documents.
+
+    A match is extended to the right and to the left.  A suffix is ``open`` unless a
+    neighbour has all the words around it as well: another document, further away in the
+    order, may then share a part that the neighbours do not.  Open suffixes and the first
+    of those that are alike keep their words for that.
+    """
+    ids, at, seed = (rows.column(name).to_numpy() for name in ("doc_id", "at", "seed"))
+    right, left = _words_of(rows, "right"), _words_of(rows, "left")
+    place = np.arange(len(ids))
+    first = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
+    run = np.searchsorted(first, place, side="right")
+    start, end = at.astype(np.int64) + seed_words, at.astype(np.int64)
+    partner, settled, unseen = np.full(len(ids), -1), np.zeros(len(ids), bool), np.zeros(len(ids), bool)
+    for other in (first[run - 1] - 1, np.r_[first, len(ids)][run]):
+        missing = (other < 0) | (other == len(ids))
+        unseen |= missing
+        other = np.where(missing, place, other)
+        same = ~missing & (seed == seed[other])
+        equal_right, equal_left = right == right[other], left == left[other]
+        settled |= same & equal_right.all(axis=1) & equal_left.all(axis=1)
+        after = np.logical_and.accumulate(equal_right & (right > 0), axis=1).sum(axis=1)
+        before = np.logical_and.accumulate(equal_left & (left > 0), axis=1).sum(axis=1)
+        long = same & (after + before + seed_words >= min_words)
+        start = np.where(long, np.minimum(start, at - before), start)
+        end = np.where(long, np.maximum(end, at + seed_words + after), end)
+        partner = np.where(long, ids[other], partner)
+    opened = ~settled | unseen
+    alike = (seed[1:] == seed[:-1]) & (right[1:] == right[:-1]).all(axis=1) & (left[1:] == left[:-1]).all(axis=1)
+    bare, unmatched = ~(opened | np.r_[True, ~alike]), partner < 0
+    side = {name: pa.array(rows.column(name).to_pylist(), pa.binary(), mask=bare) for name in ("right", "left")}
+    return pa.table({
+        "doc_id": ids, "start_word": pa.array(start, mask=unmatched), "end_word": pa.array(end, mask=unmatched),
+        "other_doc_id": pa.array(partner, mask=unmatched), "at": at, "seed": seed, "open": opened, **side})
+
+
+def _compare_sorted(suffixes: DataFrame, min_words: int, seed_words: int) -> DataFrame:
+    """``_judge`` for all suffixes of each sorted partition; those at its two ends stay open."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, begun = None, 0
+        for batch in batches:
+            if not len(batch):
+                continue
+            rows = pa.Table.from_batches([batch] if rows is None else [*rows.to_batches(), batch]).combine_chunks()
+            ids = rows.column("doc_id").to_numpy()
+            first = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
+            # The suffixes of the last document wait for their next neighbour.
+            if len(first) > 2:
+                yield from _judge(rows, min_words, seed_words).slice(begun, first[-1] - begun).combine_chunks().to_batches()
+                rows, begun = rows.slice(first[-2]), first[-1] - first[-2]
+        if rows is not None:
+            yield from _judge(rows, min_words, seed_words).slice(begun).combine_chunks().to_batches()
+
+    return suffixes.mapInArrow(compare, (
+        "doc_id long, start_word long, end_word long, other_doc_id long, at int, seed long, open boolean, "
+        "right binary, left binary"))
+
+
+def _windows(suffixes: DataFrame, min_words: int, seed_words: int) -> DataFrame:
+    """Every window of ``min_words`` words around the seed of each suffix, as a hash."""
+    reach = min_words - seed_words
+
+    def rolled(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the first 0, 1, ... words, and whether the text has that many."""
+        total, there = [np.zeros(len(words), np.uint64)], [np.ones(len(words), bool)]
+        for word in words.T:
+            total.append(mixed(total[-1] + word.astype(np.uint64)) + np.uint64(1))
+            there.append(there[-1] & (word > 0))
+        return np.stack(total), np.stack(there)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
                 continue
-            ids, start, n, seed, head, tail, windows = map(np.concatenate, zip(*parts))
-            lists = pa.ListArray.from_arrays(
-                pa.array(np.r_[0, np.cumsum(n)], pa.int32()), pa.array(windows.view(np.int64)))
+            (before, has_left), (after, has_right) = (rolled(_words_of(batch, side)) for side in ("left", "right"))
+            # With k words before the seed, there are as many fewer after it.
+            whole = has_left & has_right[::-1]
+            hashes = mixed(before * np.uint64(3) + after[::-1]).view(np.int64)
+            k, row = np.nonzero(whole)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), pa.array(start, pa.int32()), pa.array(n, pa.int32()),
-                 *(pa.array(part.view(np.int64)) for part in (seed, head, tail)), lists],
-                ["doc_id", "start", "n", "seed", "head", "tail", "windows"])
+                [batch.column("doc_id").take(pa.array(row)), pa.array(batch.column("at").to_numpy()[row] - k, pa.int64()),
+                 batch.column("seed").take(pa.array(row)), batch.column("open").take(pa.array(row)), pa.array(hashes[k, row])],
+                ["doc_id", "start_word", "seed", "open", "window"])
 
-    return texts.mapInArrow(cut, (
-        "doc_id long, start int, n int, seed long, head long, tail long, windows array<long>"))
+    return suffixes.select("doc_id", "at", "seed", "open", "right", "left").mapInArrow(
+        cut, "doc_id long, start_word long, seed long, open boolean, window long")
 
 
-def _matches(stretches: DataFrame, min_words: int) -> DataFrame:
-    """``doc_id``, ``start_word``, ``end_word`` and ``other_doc_id`` of all windows that documents share."""
-    other = F.when(F.col("doc_id") == F.col("low"), F.col("high")).otherwise(F.col("low"))
-    owners = F.min("doc_id").alias("low"), F.max("doc_id").alias("high")
-    same = ["head", "tail", "n"]
-    # Groups are stored before they are joined: a join in the same stage as its
-    # aggregation could not split the rows of a very common passage.
-    groups = stored(stretches.groupBy(same).agg(*owners), "passage-groups")
-    owned = stored(
-        stretches.join(groups, same).select(
-            "doc_id", "start", "n", "seed", "low", "high",
-            F.when(F.col("doc_id") == F.col("low"), F.col("windows")).alias("windows")),
-        "passage-owners")
-    whole = owned.where("low < high").select(
-        "doc_id", F.col("start").alias("start_word"),
-        (F.col("start") + F.col("n") + (min_words - 1)).alias("end_word"), other.alias("other_doc_id"))
-
-    windows = owned.where("windows is not null").select(
-        "doc_id", "start", "seed", "low", "high", F.posexplode("windows").alias("i", "window"))
-    shared = stored(
-        windows.groupBy("seed", "window").agg(
-            F.min("low").alias("low"), F.max("high").alias("high")).where("low < high"),
+def _open_matches(compared: DataFrame, min_words: int, seed_words: int) -> DataFrame:
+    """Windows that open suffixes share with any other document."""
+    seeds = stored(compared.where("open").select("seed").distinct(), "open-seeds")
+    windows = stored(
+        _windows(compared.where("right is not null").join(seeds, "seed", "left_semi"), min_words, seed_words),
         "passage-windows")
-    start = F.col("start") + F.col("i")
-    single = windows.where("low = high").drop("low", "high").join(shared, ["seed", "window"]).select(
-        "doc_id", start.alias("start_word"), (start + min_words).alias("end_word"),
-        other.alias("other_doc_id"))
-    return whole.unionByName(single)
+    # Written out before the join, which can then split the rows of a very common passage.
+    shared = stored(
+        windows.groupBy("seed", "window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+        .where("low < high"), "shared-windows")
+    other = F.when(F.col("doc_id") == F.col("low"), F.col("high")).otherwise(F.col("low"))
+    return windows.where("open").join(shared, ["seed", "window"]).select(
+        "doc_id", "start_word", (F.col("start_word") + min_words).alias("end_word"), other.alias("other_doc_id"))
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, seed_words: int = SEED_WORDS,
@@ -142,9 +216,14 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, seed_words: i
         "passage-seeds")
     places = seeds.join(repeated, "seed", "left_semi").groupBy("doc_id").agg(
         F.collect_set("at").alias("places"))
-    stretches = stored(
-        _stretches(bodies.join(places, "doc_id"), min_words, seed_words), "passage-stretches")
-    matches = _matches(stretches, min_words)
+    suffixes = _suffixes(bodies.join(places, "doc_id"), min_words, seed_words)
+    order = ["seed", "right", "left", "doc_id", "at"]
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = suffixes.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    compared = stored(_compare_sorted(ranged, min_words, seed_words), "passage-neighbours")
+    matches = compared.where("other_doc_id is not null").select(
+        "doc_id", "start_word", "end_word", "other_doc_id",
+    ).unionByName(_open_matches(compared, min_words, seed_words))
 
     in_text = Window.partitionBy("doc_id").orderBy("start_word", "end_word")
     earlier = in_text.rowsBetween(Window.unboundedPreceding, -1)
