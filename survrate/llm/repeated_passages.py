@@ -56,12 +56,16 @@ def _seeds(docs: DataFrame, min_words: int, seed_words: int) -> DataFrame:
     return docs.mapInArrow(pick, "doc_id long, at int, seed long")
 
 
-def _context(words: np.ndarray, start: int, stop: int) -> np.ndarray:
-    """32 bits of each word from ``start`` to ``stop``, 0 where the text has none."""
-    own = np.zeros(stop - start, np.uint32)
-    low, high = max(start, 0), min(stop, len(words))
-    own[low - start:high - start] = words[low:high].astype(np.uint32) | np.uint32(1)
-    return own
+def _as_binary(words: np.ndarray) -> pa.Array:
+    """One binary value per row of a table of 32-bit words."""
+    ends = np.arange(len(words) + 1, dtype=np.int32) * words.shape[1] * 4
+    return pa.Array.from_buffers(
+        pa.binary(), len(words), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(words))])
+
+
+def _words_of(rows: pa.Table | pa.RecordBatch, side: str) -> np.ndarray:
+    """The reverse of ``_as_binary``."""
+    return np.frombuffer(b"".join(rows.column(side).to_pylist()), np.uint32).reshape(len(rows), -1)
 
 
 def _suffixes(texts: DataFrame, min_words: int, seed_words: int) -> DataFrame:
@@ -74,24 +78,25 @@ def _suffixes(texts: DataFrame, min_words: int, seed_words: int) -> DataFrame:
 
     def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            parts = []
             for doc_id, body, places in zip(batch.column("doc_id").to_pylist(), batch.column("body"),
-                                            batch.column("places").to_pylist()):
-                words = word_hashes(body.as_py())
-                seeds = window_hashes(words, seed_words).view(np.int64)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([doc_id] * len(places), pa.int64()), pa.array(places, pa.int32()),
-                    pa.array(seeds[places]),
-                    pa.array([_context(words, at + seed_words, at + min_words).tobytes() for at in places], pa.binary()),
-                    pa.array([_context(words, at - reach, at)[::-1].tobytes() for at in places], pa.binary()),
-                ], ["doc_id", "at", "seed", "right", "left"])
+                                            batch.column("places")):
+                hashes, at = word_hashes(body.as_py()), places.values.to_numpy()
+                # 32 bits of each word, 0 where the text has none.
+                words = np.pad(hashes.astype(np.uint32) | np.uint32(1), reach)
+                after = words[at[:, None] + (reach + seed_words + np.arange(reach))]
+                before = words[at[:, None] + (reach - 1 - np.arange(reach))]
+                parts.append((np.full(len(at), doc_id), at, window_hashes(hashes, seed_words)[at], after, before))
+            if parts:
+                ids, at, seeds, after, before = map(np.concatenate, zip(*parts))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids, pa.int64()), pa.array(at, pa.int32()), pa.array(seeds.view(np.int64)),
+                     _as_binary(after), _as_binary(before)],
+                    ["doc_id", "at", "seed", "right", "left"])
 
     return texts.mapInArrow(around, "doc_id long, at int, seed long, right binary, left binary")
 
 
-def _words_of(rows: pa.Table | pa.RecordBatch, side: str) -> np.ndarray:
-    return np.frombuffer(b"".join(rows.column(side).to_pylist()), np.uint32).reshape(len(rows), -1)
-
-
 def _judge(rows: pa.Table, min_words: int, seed_words: int) -> pa.Table:
     """Compare each of the sorted suffixes with its neighbours from other documents.
 
@@ -106,7 +111,8 @@ def _judge(rows: pa.Table, min_words: int, seed_words: int) -> pa.Table:
     first = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
     run = np.searchsorted(first, place, side="right")
     start, end = at.astype(np.int64) + seed_words, at.astype(np.int64)
-    partner, settled, unseen = np.full(len(ids), -1), np.zeros(len(ids), bool), np.zeros(len(ids), bool)
+    partner = np.zeros(len(ids), np.int64)
+    matched, settled, unseen = (np.zeros(len(ids), bool) for _ in range(3))
     for other in (first[run - 1] - 1, np.r_[first, len(ids)][run]):
         missing = (other < 0) | (other == len(ids))
         unseen |= missing
@@ -120,9 +126,10 @@ def _judge(rows: pa.Table, min_words: int, seed_words: int) -> pa.Table:
         start = np.where(long, np.minimum(start, at - before), start)
         end = np.where(long, np.maximum(end, at + seed_words + after), end)
         partner = np.where(long, ids[other], partner)
+        matched |= long
     opened = ~settled | unseen
     alike = (seed[1:] == seed[:-1]) & (right[1:] == right[:-1]).all(axis=1) & (left[1:] == left[:-1]).all(axis=1)
-    bare, unmatched = ~(opened | np.r_[True, ~alike]), partner < 0
+    bare, unmatched = ~(opened | np.r_[True, ~alike]), ~matched
     side = {name: pa.array(rows.column(name).to_pylist(), pa.binary(), mask=bare) for name in ("right", "left")}
     return pa.table({
         "doc_id": ids, "start_word": pa.array(start, mask=unmatched), "end_word": pa.array(end, mask=unmatched),

@@ -1,12 +1,13 @@
 """Toxicity of texts from a weighted lexicon.
 
 Texts are folded first: lower case, look-alike letters of other scripts and
-digits or signs that stand for letters become plain ones.  An Aho-Corasick
-automaton then finds all terms in one pass.  Exception phrases, in which a term
-is harmless, take its weight back.  The sum is set against the text's length,
-and a fitted curve turns it into a score.
+digits or signs that stand for letters become plain ones, and one space stands for
+whatever separates two words.  An Aho-Corasick automaton then finds all terms and all
+exception phrases, in which a term is harmless, in one pass.  The weights of the other
+terms are set against the text's length, and a fitted curve turns that into a score.
 
-Terms, weights and exceptions come from labelled documents.
+Terms, weights and exceptions come from labelled documents, the curve from others that
+the lexicon has not seen.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ from survrate.llm.tables import stored
 
 #: Labelled documents to learn from, at most (give or take chance).
 SAMPLE_ROWS = 12_000
-#: Terms and exception phrases in the lexicon, at most.
-MAX_TERMS = 2_000
+#: Every so many of them are kept for the curve.
+CURVE_SHARE = 4
 #: A term must be this many times as frequent among toxic documents.
 MIN_RATIO = 6.0
 MIN_DOCS = 4
@@ -52,13 +53,18 @@ def fold(text: str) -> str:
 
 
 class Lexicon:
-    """Weighted terms and exception phrases, matched as whole words."""
+    """Weighted terms, and pairs of words in which one of them is harmless."""
 
-    def __init__(self, weights: dict[str, float]):
+    def __init__(self, terms: dict[str, float], exceptions: Iterable[str] = ()):
         self.automaton = ahocorasick.Automaton()
-        for phrase, weight in weights.items():
-            self.automaton.add_word(phrase, (len(phrase), weight))
-        if weights:
+        # Spaces at both ends make whole words of them.  Each value is the distance from
+        # the phrase's end to the term's start, and the weight, which exceptions lack.
+        for term, weight in terms.items():
+            self.automaton.add_word(f" {term} ", (len(term), weight))
+        for phrase in exceptions:
+            first, second = phrase.split()
+            self.automaton.add_word(f" {phrase} ", (len(phrase) if first in terms else len(second), None))
+        if len(self.automaton):
             self.automaton.make_automaton()
         self.curve = np.zeros(2)
 
@@ -66,21 +72,27 @@ class Lexicon:
         """Logarithm of the weight found per thousand characters, plus one."""
         if not text or not len(self.automaton):
             return 0.0
-        text, total = fold(text), 0.0
-        for end, (length, weight) in self.automaton.iter(text):
-            before, after = text[end - length:end - length + 1] if end >= length else "", text[end + 1:end + 2]
-            if not before.isalnum() and not after.isalnum():
-                total += weight
-        return math.log1p(max(total, 0.0) * 1000 / len(text))
+        found, harmless = {}, set()
+        for end, (back, weight) in self.automaton.iter(f" {' '.join(_words(text))} "):
+            if weight is None:
+                harmless.add(end - back)
+            else:
+                found[end - back] = weight
+        total = sum(weight for start, weight in found.items() if start not in harmless)
+        return math.log1p(total * 1000 / len(text))
 
     def scores(self, texts: Iterable[str | None]) -> np.ndarray:
         values = np.array([self.density(text) for text in texts], float)
         return 1 / (1 + np.exp(-np.clip(self.curve[0] + self.curve[1] * values, -30, 30)))
 
 
+def _words(text: str | None) -> list[str]:
+    return _WORD.findall(fold(text or ""))
+
+
 def _phrases(text: str | None, terms: dict[str, float] | None) -> set[str]:
     """The words of a text, or with ``terms`` the word pairs that hold one."""
-    words = _WORD.findall(fold(text or ""))
+    words = _words(text)
     if terms is None:
         return set(words)
     return {f"{a} {b}" for a, b in zip(words, words[1:]) if (a in terms) != (b in terms)}
@@ -99,7 +111,10 @@ def _phrase_counts(sample: DataFrame, label: str, terms: dict[str, float] | None
 
 
 def learn_lexicon(sample: DataFrame, label: str) -> Lexicon:
-    """Learn from ``sample``, a bounded number of rows with ``_text`` and ``label``."""
+    """Learn from ``sample``, a bounded number of rows with ``_text`` and ``label``.
+
+    A term or exception needs several documents of the sample, which bounds the lexicon.
+    """
     sizes = {row[0]: row[1] for row in sample.groupBy(label).count().collect()}
     toxic, other = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not other:
@@ -107,13 +122,10 @@ def learn_lexicon(sample: DataFrame, label: str) -> Lexicon:
     ratio = (F.col("toxic") + 0.5) / (toxic + 1) / ((F.col("other") + 0.5) / (other + 1))
     counted = _phrase_counts(sample, label, None).where(F.col("toxic") >= MIN_DOCS)
     terms = {row.phrase: math.log(row.ratio) for row in counted.withColumn("ratio", ratio)
-             .where(F.col("ratio") >= MIN_RATIO).orderBy(F.desc("toxic"), "phrase").limit(MAX_TERMS).collect()}
+             .where(F.col("ratio") >= MIN_RATIO).collect()}
     harmless = _phrase_counts(sample, label, terms).where(
         (F.col("other") >= MIN_DOCS) & (F.col("toxic") * 10 <= F.col("other")))
-    exceptions = {}
-    for row in harmless.orderBy(F.desc("other"), "phrase").limit(MAX_TERMS).collect():
-        exceptions[row.phrase] = -sum(terms.get(word, 0.0) for word in row.phrase.split())
-    return Lexicon(terms | exceptions)
+    return Lexicon(terms, [row.phrase for row in harmless.collect()])
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic",
@@ -128,14 +140,15 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic",
     sample = stored(
         labelled_sample(docs.select("doc_id", F.col(text).alias("_text")), labels, label, SAMPLE_ROWS)
         .withColumn(label, F.col(label).cast("int")), "toxicity-sample")
-    lexicon = learn_lexicon(sample, label)
+    for_curve = F.pmod(F.xxhash64(F.lit("curve"), "doc_id"), F.lit(CURVE_SHARE)) == 0
+    lexicon = learn_lexicon(sample.where(~for_curve), label)
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     @F.pandas_udf("double")
     def density(texts: pd.Series) -> pd.Series:
         return pd.Series([shared.value.density(text) for text in texts], dtype=float)
 
-    rows = sample.select(density("_text").alias("x"), F.col(label).alias("y")).toPandas()
+    rows = sample.where(for_curve).select(density("_text").alias("x"), F.col(label).alias("y")).toPandas()
     if len(lexicon.automaton):
         lexicon.curve = fit_curve(rows["x"].to_numpy(), rows["y"].to_numpy(float))
     fitted = docs.sparkSession.sparkContext.broadcast(lexicon)

@@ -298,6 +298,19 @@ def test_toxicity_finds_disguised_terms(spark, words):
     assert [r.score for r in none] == [0.5]
 
 
+def test_each_term_is_excused_once():
+    # Invented insults stand in for real ones.
+    lexicon = toxicity.Lexicon({"blarg": 2.0, "zorgle": 3.0}, ["mild blarg", "blarg pie"])
+
+    def weight(text):
+        return round(np.expm1(lexicon.density(text)) * len(text) / 1000, 6)
+
+    assert weight("mild blarg pie zorgle") == 3
+    assert weight("mild blarg pie") == weight("Mild  bl4rg") == weight("mild\nblarg") == weight("mild, blarg") == 0
+    assert weight("blarg blarg mild") == 4 and weight("mild blarg, blarg") == 2
+    assert weight("zorgle-zorgle") == 6 and weight("zorglement") == 0 and weight("") == 0
+
+
 def test_compression_tells_kinds_apart(spark, words):
     rows = [(i, " ".join(words[(i * 13 + k * k) % 400].upper() + "!!" if i % 3 == 0 else words[(i * 13 + k * k) % 400]
                          for k in range(80))) for i in range(900)] + [(5000, None), (5001, "")]
