@@ -14,7 +14,8 @@ def smallest_reachable(edges: DataFrame, a: str, b: str) -> DataFrame:
     Nodes without an edge are not listed.  In turn, every node's larger and
     smaller neighbours are linked to the smallest one around it, which keeps the
     components and flattens each into a star.  No step gathers the neighbours
-    of a node; a node with very many is spread by the join.
+    of a node.  The smallest ones are written out before each join, which can then
+    split the links of a node that has very many.
     """
     stars = edges.select(
         F.greatest(a, b).alias("node"), F.least(a, b).alias("component"),
@@ -23,11 +24,12 @@ def smallest_reachable(edges: DataFrame, a: str, b: str) -> DataFrame:
     while True:
         both = stars.unionByName(stars.select(
             F.col("component").alias("node"), F.col("node").alias("component")))
-        lowest = both.groupBy("node").agg(F.min("component").alias("low")).select(
-            "node", F.least("node", "low").alias("low"))
+        lowest = stored(
+            both.groupBy("node").agg(F.min("component").alias("low")).select(
+                "node", F.least("node", "low").alias("low")), "smallest-around")
         large = both.join(lowest, "node").where("component > node").select(
             F.col("component").alias("node"), F.col("low").alias("component")).distinct()
-        lowest = large.groupBy("node").agg(F.min("component").alias("low"))
+        lowest = stored(large.groupBy("node").agg(F.min("component").alias("low")), "smallest-around")
         small = large.join(lowest, "node")
         stars = stored(
             small.where("component > low").select(

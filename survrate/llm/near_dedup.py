@@ -9,18 +9,19 @@ similarity of the full sets.
 Only links that join something are looked for.  Documents with equal sets are
 one node.  Each node is first compared with the smallest node of each of its
 buckets.  Where that leaves a bucket in several parts, the nodes outside its
-largest part are compared with all others there, in blocks, so that no bucket
-is too large for a task and no linked pair in a bucket is passed over.
+largest part are compared with all others there that are of a like size, in blocks,
+so that no bucket is too large for a task and no linked pair in a bucket is passed over.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from survrate.llm.components import smallest_reachable
@@ -30,8 +31,9 @@ from survrate.llm.words import overlap, shingles
 #: With these, a pair at a similarity of 0.8 misses every band once in 300,000 times.
 BANDS = 32
 BAND_ROWS = 5
-#: Nodes of one bucket that a task compares with as many others.
+#: Nodes of one bucket that a task compares with as many others, and their shingles, at most.
 BLOCK_NODES = 1_000
+BLOCK_SHINGLES = 2_000_000
 
 
 def _permuted(values: np.ndarray, *keys: int) -> np.ndarray:
@@ -165,9 +167,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
         "near-nodes")
     placed = nodes.select("node", "n_shingles", F.posexplode("bands").alias("band", "bucket"))
 
-    buckets = placed.groupBy("bucket").agg(
-        F.min("node").alias("hub"), F.min_by("n_shingles", "node").alias("hub_size"),
-        F.count(F.lit(1)).alias("nodes")).where("nodes > 1")
+    # Written out before the join, which can then split a bucket that very many share.
+    buckets = stored(
+        placed.groupBy("bucket").agg(
+            F.min("node").alias("hub"), F.min_by("n_shingles", "node").alias("hub_size"),
+            F.count(F.lit(1)).alias("nodes")).where("nodes > 1"), "near-hubs")
     members = stored(placed.join(buckets, "bucket"), "near-buckets")
     close = 100 * F.least("n_shingles", "hub_size") >= percent * F.greatest("n_shingles", "hub_size")
     pairs = members.where(close & (F.col("node") != F.col("hub"))).select("node", "hub").distinct()
@@ -182,8 +186,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
 
     more = _links_between_parts(members, parts, nodes, texts, size, percent)
     groups = smallest_reachable(links.unionByName(stored(more, "near-links")), "node", "hub")
-    of_set = nodes.select("set_key", "node").join(groups, "node", "left").select(
-        "set_key", F.coalesce("component", "node").alias("_group"))
+    of_set = stored(
+        nodes.select("set_key", "node").join(groups, "node", "left").select(
+            "set_key", F.coalesce("component", "node").alias("_group")), "near-sets")
     component = F.coalesce("_group", "doc_id")
     return profiles.drop("bands").join(of_set, "set_key", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),
@@ -194,29 +199,42 @@ def _links_between_parts(members: DataFrame, parts: DataFrame, nodes: DataFrame,
                          size: int, percent: int) -> DataFrame:
     """Links that join parts of a bucket which its smallest node did not join."""
     named = members.where("nodes > 2").join(parts, "node", "left").select(
-        "node", "band", "bucket", F.coalesce("component", "node").alias("part"))
-    main = (
+        "node", "n_shingles", "band", "bucket", F.coalesce("component", "node").alias("part"))
+    main = stored(
         named.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("n"))
         .groupBy("bucket").agg(
             F.max_by("part", F.struct("n", "part")).alias("main"), F.sum("n").alias("n_all"),
             F.max("n").alias("n_main"))
-        .where("n_main < n_all")
-    )
+        .where("n_main < n_all"), "near-parts")
     split = named.join(main, "bucket")
-    inner_blocks = F.expr(f"int((n_all - n_main - 1) div {BLOCK_NODES})")
-    other_blocks = F.expr(f"int((n_all - 1) div {BLOCK_NODES})")
-    own = F.abs(F.hash("node"))
-    roles = split.where("part != main").select(
-        "node", "band", "bucket", "part", F.lit(True).alias("inner"),
-        (own % (inner_blocks + 1)).alias("i"),
-        F.explode(F.sequence(F.lit(0), other_blocks)).alias("j"),
-    ).unionByName(split.select(
-        "node", "band", "bucket", "part", F.lit(False).alias("inner"),
-        F.explode(F.sequence(F.lit(0), inner_blocks)).alias("i"),
-        (own % (other_blocks + 1)).alias("j"),
+    # The sizes of linked sets are in the same range or in neighbouring ones.
+    width = max(math.log(100 / percent) * 1.0001, 0.01)
+    sized = split.withColumn("range", F.floor(F.log("n_shingles") / width))
+    row = ["node", "n_shingles", "band", "bucket", "part"]
+    both = stored(
+        sized.where("part != main").select(*row, "range", F.lit(True).alias("inner")).unionByName(
+            sized.select(*row, F.explode(F.expr("sequence(range - 1, range + 1)")).alias("range"),
+                         F.lit(False).alias("inner"))), "near-ranges")
+
+    def blocks(side: str) -> Column:
+        size = F.when(F.col("inner") if side == "inner" else ~F.col("inner"), F.col("n_shingles"))
+        return F.greatest(F.count(size) / BLOCK_NODES, F.sum(size) / BLOCK_SHINGLES)
+
+    counts = stored(
+        both.groupBy("bucket", "range").agg(
+            F.ceil(blocks("inner")).cast("int").alias("inner_blocks"),
+            F.ceil(blocks("other")).cast("int").alias("other_blocks")).where("inner_blocks > 0"), "near-blocks")
+    placed, own = both.join(counts, ["bucket", "range"]), F.abs(F.hash("node").cast("long"))
+    columns = ["node", "band", "bucket", "range", "part", "inner"]
+    roles = placed.where("inner").select(
+        *columns, (own % F.col("inner_blocks")).alias("i"),
+        F.explode(F.expr("sequence(0L, other_blocks - 1L)")).alias("j"),
+    ).unionByName(placed.where("not inner").select(
+        *columns, F.explode(F.expr("sequence(0L, inner_blocks - 1L)")).alias("i"),
+        (own % F.col("other_blocks")).alias("j"),
     ))
     filled = roles.join(nodes.select("node", "bands"), "node").join(texts, "node")
-    return filled.groupBy("bucket", "i", "j").applyInPandas(
+    return filled.groupBy("bucket", "range", "i", "j").applyInPandas(
         lambda block: _links_inside(block, size, percent), "node long, hub long")
 
 
@@ -227,10 +245,12 @@ def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
     The one with the smallest doc_id stays, once if the row is repeated.  Different
     texts are judged apart even if they share a doc_id or have none.
     """
-    keyed = docs.withColumn("_row", F.xxhash64("doc_id", text))
+    # The row goes along in one column, so that no name of its own can clash.
+    keyed = docs.select(
+        F.xxhash64("doc_id", text).alias("_row"), "doc_id", F.col(text).alias("_text"), F.struct(*docs.columns).alias("_all"))
     rows = keyed.select("_row", "doc_id").distinct()
-    groups = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), text), size, percent, text).select(
+    groups = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "_text"), size, percent, "_text").select(
         F.col("doc_id").alias("_row"), "component_id").distinct()
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
     kept = groups.join(rows, "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
-    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["doc_id", text]).select(docs.columns)
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["doc_id", "_text"]).select("_all.*")

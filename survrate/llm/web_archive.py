@@ -103,8 +103,10 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         _capture_key("url", "page_id").alias("key"), F.col("page_id").cast("long").alias("page_id"),
         "url", F.coalesce("html", F.lit("")).alias("html"))
     digests = columns.select("key", "page_id", F.sha1(F.col("html").cast("binary")).alias("sha1"))
-    shared = digests.groupBy("sha1").agg(
-        F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1 and first is not null")
+    # Written out before the join, which can then split a payload that very many pages have.
+    shared = stored(
+        digests.groupBy("sha1").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n"))
+        .where("n > 1 and first is not null"), "shared-payloads")
     # What a page refers to comes as a row of its own just before the page, so that
     # the pages themselves are moved once only.
     refers = digests.join(shared, "sha1").where("not page_id <=> first").select("key", "first", "sha1").distinct()
