@@ -14,9 +14,10 @@ shuffle.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,55 +31,63 @@ from survrate.llm.words import shingles, window_hashes, word_hashes
 BLOCK_CHARS = 64_000_000
 
 
+class SizePartition(NamedTuple):
+    """Items whose set sizes lie between two powers of two."""
+
+    width: int
+    fewest: int  # distinct shingles that a text must have to contain any of them
+    sketch: np.ndarray
+    members: np.ndarray  # all shingles of all items in order, and whose they are
+    owners: np.ndarray
+
+
 class ItemSketches:
-    """Sketches and full shingle sets of a block of items."""
+    """Sketches and full shingle sets of a block of items, partitioned by size."""
 
     def __init__(self, items: list[tuple[int, str]], size: int, percent: int):
         self.percent = percent
-        self.sizes: list[int] = []
         self.ids: list[int] = []
-        by_width: dict[int, list[tuple[np.ndarray, int]]] = defaultdict(list)
-        sketched = defaultdict(list)
+        self.sizes: list[int] = []
+        parts = defaultdict(list)
         for item_id, text in items:
             body = text.encode().lower()
             members = shingles(body, size)
-            if not len(members):
-                continue
-            width = min(size, len(body.split()))
-            own = len(self.ids)
-            self.ids.append(item_id)
-            self.sizes.append(len(members))
-            by_width[width].append((members, own))
-            needed = -(-percent * len(members) // 100)
-            sketched[width].append(members[:len(members) - needed + 1])
-        self.members = {width: _by_shingle(pairs) for width, pairs in by_width.items()}
-        self.sketches = {width: np.unique(np.concatenate(own)) for width, own in sketched.items()}
+            if len(members):
+                parts[min(size, len(body.split())), len(members).bit_length()].append((len(self.ids), members))
+                self.ids.append(item_id)
+                self.sizes.append(len(members))
+        self.partitions = [self._partition(width, own) for (width, _), own in sorted(parts.items())]
+
+    def _needed(self, size: int) -> int:
+        return -(-self.percent * size // 100)
+
+    def _partition(self, width: int, items: list[tuple[int, np.ndarray]]) -> SizePartition:
+        sketch = np.unique(np.concatenate([own[:len(own) - self._needed(len(own)) + 1] for _, own in items]))
+        members = np.concatenate([own for _, own in items])
+        owners = np.repeat(np.array([item for item, _ in items], np.int32), [len(own) for _, own in items])
+        order = np.argsort(members, kind="stable")
+        return SizePartition(
+            width, min(self._needed(len(own)) for _, own in items), sketch, members[order], owners[order])
 
     def found_in(self, text: bytes) -> list[tuple[int, int, int]]:
         """Items contained in a text: id, shared shingles and all shingles."""
         words = word_hashes(text.lower())
+        windows = {width: window_hashes(words, width) for width in {part.width for part in self.partitions}}
         found = []
-        for width, sketch in self.sketches.items():
-            windows = window_hashes(words, width)
-            if not len(windows) or not _any_in(windows, sketch):
+        for part in self.partitions:
+            own = windows[part.width]
+            if len(own) < part.fewest or not _any_in(own, part.sketch):
                 continue
-            shared: Counter[int] = Counter()
-            lookup = self.members[width]
-            for window in np.unique(windows).tolist():
-                shared.update(lookup.get(window, ()))
-            found += [(self.ids[own], n, self.sizes[own]) for own, n in shared.items()
-                      if 100 * n >= self.percent * self.sizes[own]]
+            own = np.unique(own)
+            start, end = (np.searchsorted(part.members, own, side) for side in ("left", "right"))
+            hit = end > start
+            shared = np.concatenate([part.owners[low:high] for low, high in zip(start[hit], end[hit])])
+            for item, n in zip(*np.unique(shared, return_counts=True)):
+                if 100 * int(n) >= self.percent * self.sizes[item]:
+                    found.append((self.ids[item], int(n), self.sizes[item]))
         return found
 
 
-def _by_shingle(pairs: list[tuple[np.ndarray, int]]) -> dict[int, list[int]]:
-    lookup: dict[int, list[int]] = defaultdict(list)
-    for members, own in pairs:
-        for member in members.tolist():
-            lookup[member].append(own)
-    return dict(lookup)
-
-
 def _any_in(windows: np.ndarray, sketch: np.ndarray) -> bool:
     # Sketches hold low hashes, so most windows drop out before the search.
     windows = windows[windows <= sketch[-1]]

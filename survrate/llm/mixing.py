@@ -3,16 +3,16 @@
 Each document gets a rate, the expected number of its copies in the mix.  Of
 all rates that give a source its target, those closest to one copy each in
 relative entropy have the form ``exp(multiplier * length)``, cut off at the
-highest rate allowed.  The multiplier solves the convex dual, by Newton steps.
-The dual has one multiplier per source and no terms across sources, and it
-needs only how many documents of each length a source has: each task solves it
-for its sources on those counts.  Rates then become whole copies, document
-length by document length from the longest down, so that what rounding takes
-from one length the next ones give back.
+highest rate allowed.  The multipliers, one per source, solve the convex dual.  It
+needs only how many documents of each length a source has, and each Newton step is an
+aggregation over those counts.  Rates then become whole copies, document length by
+document length from the longest down, so that what rounding takes from one length the
+next ones give back.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 import numpy as np
@@ -66,38 +66,47 @@ def source_targets(totals: DataFrame, weights: list[float], budget: float,
     return ranked.select("source", "source_size", target.alias("target"))
 
 
-def solve_multiplier(length: np.ndarray, count: np.ndarray, target: float, max_rate: float) -> float:
-    """The multiplier at which the rates of one source give ``target`` words.
+def solve_multipliers(cells: DataFrame, max_rate: float, steps: int = 100) -> DataFrame:
+    """``source`` and the ``multiplier`` at which its rates give its target.
 
-    ``length`` is relative to the source's mean.  Newton steps on the dual's
-    gradient, kept inside the bracket that earlier steps have proved.
+    ``cells`` has ``source``, ``length`` (relative to the source's mean), ``docs`` and
+    ``goal`` (the target in mean lengths).  Every Newton step is one aggregation over the
+    cells of all sources, which gives the dual's gradient and slope.  A step that leaves
+    the bracket which earlier ones have proved is replaced by halving or doubling.
     """
-    def words(multiplier: float) -> tuple[float, float]:
-        rate = np.exp(np.minimum(multiplier * length, np.log(max_rate)))
-        inner = rate < max_rate
-        return (count * length * rate).sum(), (count * length**2 * rate)[inner].sum()
-
-    low, high = -1.0, 1.0
-    while words(low)[0] > target:
-        low *= 2
-    while words(high)[0] < target and high < 1e12:
-        high *= 2
-    at = 0.0
-    for _ in range(200):
-        got, slope = words(at)
-        if abs(got - target) <= 1e-9 * target or high - low < 1e-12:
+    nothing = F.lit(None).cast("double")
+    state = stored(cells.select("source").distinct().select(
+        "source", F.lit(0.0).alias("at"), nothing.alias("low"), nothing.alias("high"), F.lit(False).alias("done")),
+        "mix-steps")
+    at, low, high = F.col("at"), F.col("low"), F.col("high")
+    log_rate = F.least(at * F.col("length"), F.lit(math.log(max_rate)))
+    words = F.col("docs") * F.col("length") * F.exp(log_rate)
+    for _ in range(steps):
+        if state.where("not done").isEmpty():
             break
-        low, high = (at, high) if got < target else (low, at)
-        step = at + (target - got) / slope if slope else low
-        at = step if low < step < high else (low + high) / 2
-    return at
+        sums = cells.alias("c").join(state.alias("s"), F.col("c.source").eqNullSafe(F.col("s.source"))).groupBy(
+            "s.source", "at", "low", "high", "done").agg(
+            F.first("goal").alias("goal"), F.sum(words).alias("got"),
+            F.sum(F.when(log_rate < math.log(max_rate), words * F.col("length"))).alias("slope"))
+        short = F.col("got") < F.col("goal")
+        near = (F.abs(F.col("got") - F.col("goal")) <= 1e-9 * F.col("goal")) | F.coalesce(high - low < 1e-12, F.lit(False))
+        bracketed = sums.withColumn("done", F.col("done") | near).withColumns(
+            {"low": F.when(short, at).otherwise(low), "high": F.when(short, high).otherwise(at)})
+        step = at + F.try_divide(F.col("goal") - F.col("got"), F.col("slope"))
+        inside = F.coalesce(step > low, low.isNull()) & F.coalesce(step < high, high.isNull()) & step.isNotNull()
+        other = F.when(high.isNull(), F.greatest(at * 2, F.lit(1.0))).when(
+            low.isNull(), F.least(at * 2, F.lit(-1.0))).otherwise((low + high) / 2)
+        state = stored(bracketed.select(
+            "source", F.when(F.col("done"), at).when(inside, step).otherwise(other).alias("at"), "low", "high", "done"),
+            "mix-steps")
+    return state.select("source", F.col("at").alias("multiplier"))
 
 
 def plan_copies(cells: pd.DataFrame, max_rate: float) -> pd.DataFrame:
     """Copies for each length of one source.
 
     ``cells`` has ``size``, ``docs`` (documents of that size), and the source's
-    ``target``.  Each of them gets ``copies``, and ``extra`` of them one more.
+    ``target`` and ``multiplier``.  Each of them gets ``copies``, and ``extra`` of them one more.
     """
     cells = cells.sort_values("size", ascending=False)
     size, docs = cells["size"].to_numpy(float), cells["docs"].to_numpy(float)
@@ -108,8 +117,7 @@ def plan_copies(cells: pd.DataFrame, max_rate: float) -> pd.DataFrame:
         rate = np.full(len(size), max_rate)
     else:
         length = size / (words / docs.sum())
-        multiplier = solve_multiplier(length, docs, target / (words / docs.sum()), max_rate)
-        rate = np.minimum(np.exp(np.minimum(multiplier * length, 700)), max_rate)
+        rate = np.minimum(np.exp(np.minimum(cells["multiplier"].iloc[0] * length, 700)), max_rate)
     copies = np.zeros(len(size))
     owed = 0.0  # words
     for i, (own, n, r) in enumerate(zip(size, docs, rate)):
@@ -142,13 +150,23 @@ def mix_sources(docs: DataFrame, weights: Iterable[float] = (3, 1, 2), budget: f
     totals = lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("docs")).alias("source_size"))
     targets = source_targets(totals, list(weights), budget, max_rate)
     same_source = F.col("l.source").eqNullSafe(F.col("t.source"))
-    cells = lengths.alias("l").join(targets.alias("t"), same_source).select(
-        "l.source", "size", "docs", "source_size", "target")
+    counts = lengths.groupBy("source").agg(F.sum("docs").alias("source_docs"))
+    cells = stored(
+        lengths.alias("l").join(
+            targets.alias("t").join(counts.alias("n"), F.col("t.source").eqNullSafe(F.col("n.source"))), same_source,
+        ).select("l.source", "size", "docs", "source_size", "target", "source_docs"), "mix-cells")
+    mean = F.col("source_size") / F.col("source_docs")
+    # A source that is taken as often as allowed, or has no words, needs no multiplier.
+    open_cells = cells.where((F.col("source_size") > 0) & (F.col("target") < max_rate * F.col("source_size"))).select(
+        "source", "docs", (F.col("size") / mean).alias("length"), (F.col("target") / mean).alias("goal"))
+    multipliers = solve_multipliers(open_cells, max_rate)
+    cells = cells.alias("c").join(multipliers.alias("m"), F.col("c.source").eqNullSafe(F.col("m.source")), "left").select(
+        "c.source", "size", "docs", "source_size", "target", "multiplier")
     planned = stored(
         cells.groupBy("source").applyInPandas(
             lambda own: plan_copies(own, max_rate),
             "source string, size long, docs long, source_size long, target double, "
-            "copies long, extra long",
+            "multiplier double, copies long, extra long",
         ).select(_cell("source", "size").alias("_cell"), "source_size", "target",
                  F.col("copies").alias("_each"), F.col("extra").alias("_extra")),
         "mix-copies")

@@ -132,12 +132,16 @@ def test_mix_meets_targets(docs, no_docs):
     assert mixing.mix_sources(no_docs).count() == 0
 
 
-def test_multiplier_solves_the_dual():
+def test_multipliers_solve_the_dual(spark):
     length, count = np.array([0.1, 1.0, 5.0]), np.array([10.0, 5.0, 1.0])
-    for target in (0.5, 5.0, 11.0, 20.0):
-        at = mixing.solve_multiplier(length, count, target, 2.0)
-        rate = np.minimum(np.exp(np.minimum(at * length, 50)), 2.0)
-        assert (count * length * rate).sum() == pytest.approx(target, rel=1e-6)
+    goals = {"a": 0.5, "b": 5.0, "c": 11.0, None: 20.0}
+    cells = spark.createDataFrame(
+        [(name, float(x), int(n), goal) for name, goal in goals.items() for x, n in zip(length, count)],
+        "source string, length double, docs long, goal double")
+    found = {row.source: row.multiplier for row in mixing.solve_multipliers(cells, 2.0).collect()}
+    for name, goal in goals.items():
+        rate = np.minimum(np.exp(np.minimum(found[name] * length, 50)), 2.0)
+        assert (count * length * rate).sum() == pytest.approx(goal, rel=1e-6)
 
 
 def test_token_counts_equal_whole_texts(spark, docs, no_docs, monkeypatch):
