@@ -85,3 +85,19 @@ def model_errors(scored: DataFrame, model: str) -> DataFrame:
     return scored.agg(
         F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(F.abs(error)).alias("mae"),
     ).select(F.lit(model).alias("model"), "n", "rmse", "mae")
+
+
+def user_errors(scored: dict[str, DataFrame]) -> DataFrame:
+    """``user_id, n`` and each model's sum of squared errors under its name, one row per user.
+
+    ``scored`` maps the names of models to their predictions for the same rows.
+    """
+    parts = [own.select("user_id", F.lit(name).alias("model"), ((F.col("rating") - F.col("prediction")) ** 2).alias("e"))
+             for name, own in scored.items()]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    first = next(iter(scored))
+    return rows.groupBy("user_id").agg(
+        F.count_if(F.col("model") == first).alias("n"),
+        *[F.sum(F.when(F.col("model") == name, F.col("e"))).alias(name) for name in scored])

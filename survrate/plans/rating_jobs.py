@@ -14,7 +14,7 @@ from survrate.operators import als as A
 from survrate.operators import evaluation as E
 from survrate.operators import item_cf as CF
 from survrate.operators import ratings as R
-from survrate.operators import histories, recommendations, weight_updates
+from survrate.operators import blending, histories, new_users, recommendations, resampling, weight_updates
 from survrate.operators import similarity as S
 from survrate.sources import reports
 from survrate.sources.csv_lines import judge_rating_lines, parse_rating_lines, read_rating_lines
@@ -425,14 +425,55 @@ def als_retrain_from_files(spark: SparkSession, folder: str, threshold: int = R.
     return scored
 
 
-def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """Errors of the mean, item CF and the factor model on test pairs new to training."""
+def _unseen_scored(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Predictions of the mean, item CF and the factor model for test pairs new to training."""
     train = read_train(spark, folder)
     unseen = materialize(R.unseen_test_ratings(train, read_test(spark, folder)))
     mean = R.global_mean(train).select(F.col("mean_rating").alias("prediction"))
-    scored = {
+    return {
         "global_mean": unseen.crossJoin(F.broadcast(mean)),
         "item_cf": CF.predict(train, unseen, R.ITEM_CF_SUPPORT, CF.TRAIN),
         "als": A.predict(train, unseen, R.ALS_SUPPORT),
     }
-    return R.union_rows(*[E.model_errors(own, name) for name, own in scored.items()])
+
+
+def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of the mean, item CF and the factor model on test pairs new to training."""
+    return R.union_rows(*[E.model_errors(own, name) for name, own in _unseen_scored(spark, folder).items()])
+
+
+def model_difference_interval(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each model leads over another, and the range that chance allows."""
+    scored = _unseen_scored(spark, folder)
+    errors = materialize(E.user_errors(scored))
+    return resampling.difference_intervals(
+        errors, [("item_cf", "global_mean"), ("als", "global_mean"), ("als", "item_cf")])
+
+
+def blended_prediction(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Predictions that combine item CF with the factor model; writes the report and the metrics."""
+    scored = materialize(blending.blend(read_train(spark, folder), read_test(spark, folder)))
+    _publish(spark, scored, "blended_prediction", output, None)
+    return scored
+
+
+def new_user_factors(spark: SparkSession, folder: str, threshold: int = R.ALS_SUPPORT,
+                     output: str | None = None) -> DataFrame:
+    """The factor model with factors for users it was not fitted on, from their first ratings.
+
+    Writes predictions for the new users' test ratings, and their errors beside those of
+    the items' mean ratings.
+    """
+    path = output or run_dir(spark, "new_user_factors")
+    pruned = _pruned_once(spark, folder, threshold)
+    ratings = ["user_id", "item_id", "rating"]
+    lines = judge_rating_lines(read_rating_lines(spark, folder)).filter("status = 'ok'")
+    every = read_train(spark, folder).select(ratings).unionByName(lines.select(ratings))
+    factors = materialize(new_users.with_new_users(pruned, every))
+    scored = materialize(new_users.predict_new_users(factors, read_test(spark, folder)))
+    reports.write_text_report(reports.prediction_report_lines(scored), f"{path}/predictions")
+    means = R.mean_by(pruned, "item_id").select("item_id", F.col("mean_rating").alias("prediction"))
+    by_mean = scored.drop("prediction").join(means, "item_id")
+    E.model_errors(scored, "new_user_factors").unionByName(
+        E.model_errors(by_mean, "item_mean")).write.parquet(f"{path}/metrics")
+    return factors
