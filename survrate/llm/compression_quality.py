@@ -10,6 +10,7 @@ difference into a score.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,10 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from survrate.llm.quality_rules import labelled_sample
+from survrate.llm.tables import stored
 
 #: Labelled documents to learn from, at most (give or take chance).
 SAMPLE_ROWS = 6_000
 DICTIONARY_BYTES = 1 << 16
+#: Blocks of text that a dictionary is trained on, at most (give or take chance).
+DICTIONARY_BLOCKS = 40_000
 BLOCK_BYTES = 150
 LEVEL = 3
 
@@ -75,43 +79,71 @@ def _blocks(text: str | None) -> list[bytes]:
     return [body[start:start + BLOCK_BYTES] for start in range(0, len(body), BLOCK_BYTES)]
 
 
-def _dictionary(texts: list[str]) -> bytes:
-    blocks = [block for text in texts for block in _blocks(text)]
+def _dictionary(blocks: list[bytes]) -> bytes:
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, blocks, level=LEVEL).as_bytes()
     except zstandard.ZstdError:
-        # Too few texts to train on: they are the dictionary.
-        return b"".join(blocks)[:DICTIONARY_BYTES]
+        # Too few or too uniform to train on: the different blocks are the dictionary.
+        return b"".join(dict.fromkeys(blocks))
 
 
-def learn_scorer(rows: list[tuple[str | None, int]]) -> CompressionScorer:
-    """Fit on (text, label) pairs: even ones make dictionaries, odd ones the curve."""
-    kinds = [[text for text, label in rows[::2] if text and label == kind] for kind in (1, 0)]
-    scorer = CompressionScorer(*[_dictionary(texts) for texts in kinds])
-    held = rows[1::2]
-    if held:
-        values = np.array([scorer.difference(text) for text, _ in held])
-        scorer.weights = fit_curve(values, np.array([label for _, label in held], float))
-    return scorer
+def learn_dictionaries(texts: DataFrame, label: str) -> CompressionScorer:
+    """Train a dictionary on blocks of good texts and one on blocks of bad ones.
+
+    ``texts`` has ``_text`` and ``label``.  The driver gets about ``DICTIONARY_BLOCKS``
+    blocks of each kind at most, picked evenly from whole texts of any length.
+    """
+    size = F.ceil(F.octet_length("_text") / BLOCK_BYTES)
+    totals = {row[label]: row.blocks for row in texts.groupBy(label).agg(F.sum(size).alias("blocks")).collect()}
+    shares = {kind: min(1.0, DICTIONARY_BLOCKS / max(1, totals.get(kind) or 0)) for kind in (1, 0)}
+
+    def pick(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for text, kind in zip(frame["_text"], frame["label"]):
+                blocks = _blocks(text)
+                # The text alone decides which of its blocks are picked, and where they stand.
+                place = zlib.crc32((text or "").encode())
+                picked = np.flatnonzero(np.random.default_rng(place).random(len(blocks)) < shares[kind])
+                yield pd.DataFrame({
+                    "label": kind, "place": place, "number": picked, "block": [blocks[k] for k in picked]})
+
+    rows = texts.where(F.col(label).isin(0, 1)).select("_text", F.col(label).alias("label")).mapInPandas(
+        pick, "label int, place long, number long, block binary").collect()
+    # Texts in random order, each with its blocks side by side.
+    rows.sort(key=lambda row: (row.place, row.number, row.block))
+    return CompressionScorer(*[_dictionary([bytes(row.block) for row in rows if row.label == kind]) for kind in (1, 0)])
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality",
                   text: str = "text") -> DataFrame:
     """Add ``score``, from 0 to 1, to documents: higher where label 1 is likelier.
 
-    Learns from about 6,000 labelled documents at most and scores every whole
-    text.  A null text scores as an empty one, repeated texts score alike, and
-    without labels every score is one half.  An input column named ``score`` is
-    replaced.
+    Learns from about 6,000 labelled documents at most, one half for the
+    dictionaries and one for the curve, and scores every whole text.  A null text
+    scores as an empty one, repeated texts score alike, and without labels every
+    score is one half.  An input column named ``score`` is replaced.
     """
-    sample = labelled_sample(docs.select("doc_id", F.col(text).alias("_text")), labels, label, SAMPLE_ROWS)
-    rows = sample.select("_text", label, "doc_id").orderBy(F.xxhash64("doc_id"), "_text").collect()
-    scorer = learn_scorer([(row[0], row[1]) for row in rows])
+    sample = stored(
+        labelled_sample(docs.select("doc_id", F.col(text).alias("_text")), labels, label, SAMPLE_ROWS)
+        .withColumn(label, F.col(label).cast("int")), "quality-sample")
+    for_curve = F.pmod(F.xxhash64(F.lit("curve"), "doc_id"), F.lit(2)) == 0
+    scorer = learn_dictionaries(sample.where(~for_curve), label)
     shared = docs.sparkSession.sparkContext.broadcast(scorer)
 
+    @F.pandas_udf("double")
+    def difference(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in texts:
+            yield pd.Series([shared.value.difference(text) for text in batch], dtype=float)
+
+    rows = sample.where(for_curve).select(
+        difference("_text").alias("x"), F.col(label).alias("y")).orderBy("x", "y").toPandas()
+    if len(rows):
+        scorer.weights = fit_curve(rows["x"].to_numpy(), rows["y"].to_numpy(float))
+    fitted = docs.sparkSession.sparkContext.broadcast(scorer)
+
     @F.pandas_udf("double")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            yield pd.Series(shared.value.scores(batch))
+            yield pd.Series(fitted.value.scores(batch))
 
     return docs.drop(*({"score"} - {text})).withColumn("score", score(F.col(text)))

@@ -326,6 +326,34 @@ def test_compression_tells_kinds_apart(spark, words):
     assert score[5000] == score[5001] and 0 <= score[5000] <= 1
 
 
+def test_quality_without_labels_or_documents(spark, no_docs):
+    # Made-up texts, one of them very long, and columns that the scorer uses for itself.
+    docs = spark.createDataFrame(
+        [(1, "plain words " * 200_000, 7, 8), (2, "a few other words", 7, 8), (2, "a few other words", 7, 8),
+         (3, None, 7, 8), (4, "", 7, 8)], "doc_id long, text string, score int, quality int")
+    labels = spark.createDataFrame([(1, 1), (2, None), (None, 0)], "doc_id long, quality int")
+    found = compression_quality.score_quality(docs, labels.where("false"))
+    assert sorted(found.columns) == sorted(docs.columns)
+    assert [(r.score, r.quality) for r in found.collect()] == [(0.5, 8)] * 5
+    one_kind = compression_quality.score_quality(docs, labels).collect()
+    assert len(one_kind) == 5 and all(0 <= r.score <= 1 for r in one_kind)
+    assert compression_quality.score_quality(no_docs, labels).count() == 0
+
+
+def test_dictionaries_learn_from_a_bounded_number_of_blocks(spark, monkeypatch):
+    # Made-up texts of very different lengths.
+    rows = [(f"{i} " + " ".join(str(i * k) for k in range(20 if i % 50 else 20_000)), i % 2) for i in range(1, 400)]
+    texts = spark.createDataFrame(rows, "_text string, quality int")
+    trained = []
+    monkeypatch.setattr(compression_quality, "DICTIONARY_BLOCKS", 2_000)
+    monkeypatch.setattr(compression_quality, "_dictionary", lambda blocks: trained.append(blocks) or b"")
+    for order in (texts, texts.repartition(5)):
+        compression_quality.learn_dictionaries(order, "quality")
+    good, bad, good_again, bad_again = trained
+    assert good == good_again and bad == bad_again
+    assert 0 < len(good) < 2_300 and 1_700 < len(bad) < 2_300
+
+
 def shared_words(docs, size=50):
     """``(doc_id, position)`` of each word in a window of ``size`` words that another document has."""
     rows = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).collect()
