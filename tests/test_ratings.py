@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from oracle_check import assert_same_rows
+from survrate.operators import ratings as R
 from survrate.plans import rating_jobs as jobs
 from survrate.plans import rating_sql as sql
 
@@ -69,3 +70,14 @@ def test_approx_distinct_raters_within_error(spark, sf001):
         assert 1 <= r.est_users <= r.n_rows * 1.1 + 1
         rel.append(abs(r.est_users - r.exact) / r.exact)
     assert sum(rel) / len(rel) <= 0.05
+
+
+def test_kcore_rounds_do_not_rewrite_the_ratings(spark, monkeypatch):
+    # Made-up ratings: ten users who rated the same ten items, and a chain that loses its ends round by round.
+    chain = [(f"u{n // 2}", f"i{(n + 1) // 2}") for n in range(12)]
+    rows = [(f"a{n}", f"b{m}") for n in range(10) for m in range(10)]
+    written, write = [], R.stored
+    monkeypatch.setattr(R, "stored", lambda df, label: written.append(write(df, label)) or written[-1])
+    kept = R.kcore_prune(spark.createDataFrame(rows + chain, "user_id string, item_id string"), 1)
+    assert sorted(map(tuple, kept.collect())) == sorted(rows)
+    assert sum(len({"user_id", "item_id"} - set(df.columns)) == 0 and df.count() >= len(rows) for df in written) == 1
