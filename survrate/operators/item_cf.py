@@ -95,7 +95,8 @@ def holdout_weights(tagged: DataFrame, pruned: DataFrame, block: int = DEFAULT_B
 def predict_from(train: DataFrame, pruned: DataFrame, tagged: DataFrame, weights: DataFrame,
                  history: str, block: int = DEFAULT_BLOCK) -> DataFrame:
     """``predict`` from tagged test rows and item weights that exist already."""
-    scores = weighted_predictions(warm_neighbors(tagged, pruned, weights, history, block))
+    # A weight of zero adds nothing to either sum, and most pairs of items have one.
+    scores = weighted_predictions(warm_neighbors(tagged, pruned, weights.filter("weight != 0"), history, block))
     warm = tagged.filter(F.col("cohort") == R.WARM)
     # A target with no neighbour row is a zero denominator: the clamp gives 1.0.
     scored_warm = warm.join(scores.select("user_id", "item_id", "num", "den"), ["user_id", "item_id"], "left").select(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from survrate.operators import als as A
 from survrate.operators import evaluation as E
 from survrate.operators import item_cf as CF
+from survrate.sources.tables import read_test, read_train
 from survrate.operators import ratings as R
 from survrate.operators import similarity as S
 
@@ -154,3 +155,11 @@ def test_unknown_history_is_rejected(spark):
     train, test = frames(spark)
     with pytest.raises(ValueError):
         CF.predict(train, test, 1, "labels")
+
+
+def test_predictions_leave_out_weights_of_zero(spark, sf001, monkeypatch):
+    zeros, pair = [], CF.warm_neighbors
+    monkeypatch.setattr(CF, "warm_neighbors", lambda tagged, pruned, weights, *rest: zeros.append(
+        weights.filter("weight = 0").count()) or pair(tagged, pruned, weights, *rest))
+    CF.predict(read_train(spark, sf001), read_test(spark, sf001), 20)
+    assert zeros == [0]
