@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from survrate.operators import ratings as R
 from survrate.operators.pairing import DEFAULT_BLOCK
-from survrate.operators.similarity import MOMENTS, half_moments, member_sums, moments_weight
+from survrate.operators.similarity import MOMENTS, block_moments, half_moments, member_sums, moments_weight
 from survrate.storage import stored
 
 _PAIR = ["user_id", "item_id"]
@@ -44,7 +44,7 @@ def start_weights(ratings: DataFrame, path: str, threshold: int = R.ITEM_CF_SUPP
     sums = member_sums(ratings, "user_id", "item_id")
     sums.write.parquet(f"{path}/sums")
     kept = stored(_kept(spark.read.parquet(f"{path}/sums"), "c", threshold, "kept").filter("kept"), "kept-sums")
-    pairs = half_moments(kept, kept, "user_id", "item_id", block)
+    pairs = block_moments(kept, "user_id", "item_id", block)
     _with_old(pairs, [F.lit(0.0)] * len(MOMENTS)).write.parquet(f"{path}/pairs")
     spark.createDataFrame([], "file_id long").write.parquet(f"{path}/files")
 

@@ -40,6 +40,13 @@ def test_scans_read_only_needed_columns(spark):
     assert "PushedFilters: [IsNotNull(salary)" in plan
 
 
+def test_pairs_of_users_are_not_shuffled(spark):
+    plan = executed_plan(rating_jobs.user_pearson_weights(spark, data_dir("sf0.01")))
+    final = plan.split("== Initial Plan ==")[0]
+    # The sums per user and item are shuffled once, and nothing after them.
+    assert len(re.findall(r"\bExchange\b", final)) == 1
+
+
 @pytest.fixture
 def strict_skew(spark):
     """Joins that shuffle, and limits so low that a hot key is split even in a small table."""
