@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from survrate.operators import ratings as R
 from survrate.storage import stored
 
 #: Ratings in a slice of time, on average.
@@ -29,6 +30,13 @@ def time_slice(ratings: DataFrame, slice_rows: int = SLICE_ROWS) -> Column:
     return F.floor((at - span.low) / width)
 
 
+def slice_starts(slices: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys, slice, n_start, total_start``: what each key had before each of its ``slices``."""
+    earlier = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    return slices.select(*keys, "slice", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_start"),
+                         F.coalesce(F.sum("total").over(earlier), F.lit(0.0)).alias("total_start"))
+
+
 def sums_before(ratings: DataFrame, keys: list[str], time: Column) -> DataFrame:
     """What each key had at each of its moments.
 
@@ -39,12 +47,8 @@ def sums_before(ratings: DataFrame, keys: list[str], time: Column) -> DataFrame:
         ratings.filter("rated_at IS NOT NULL").groupBy(*keys, "rated_at").agg(
             F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")).withColumn("slice", time),
         "moments")
-    earlier_slices = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    starts = stored(
-        moments.groupBy(*keys, "slice").agg(F.sum("n").alias("n"), F.sum("total").alias("total")).select(
-            *keys, "slice", F.coalesce(F.sum("n").over(earlier_slices), F.lit(0)).alias("n_start"),
-            F.coalesce(F.sum("total").over(earlier_slices), F.lit(0.0)).alias("total_start")),
-        "slice-starts")
+    starts = stored(slice_starts(moments.groupBy(*keys, "slice").agg(
+        F.sum("n").alias("n"), F.sum("total").alias("total")), keys), "slice-starts")
     earlier = Window.partitionBy(*keys, "slice").orderBy("rated_at").rowsBetween(Window.unboundedPreceding, -1)
     return moments.join(starts, [*keys, "slice"]).select(
         *keys, "rated_at",
@@ -52,23 +56,38 @@ def sums_before(ratings: DataFrame, keys: list[str], time: Column) -> DataFrame:
         (F.col("total_start") + F.coalesce(F.sum("total").over(earlier), F.lit(0.0))).alias("total_before"))
 
 
-def features_as_of(ratings: DataFrame) -> DataFrame:
+def features_as_of(ratings: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Each rating with the user's, the item's and the overall mean just before it.
 
     Only ratings with an earlier ``rated_at`` count, wherever they are in the table.
     Adds ``user_n, user_mean, item_n, item_mean, all_n, all_mean``; a mean of no
     ratings is NULL.  A rating without a time has no earlier ones.
+
+    Only the history of users and items with more than ``slice_rows`` ratings is cut into
+    slices.  All others fit in a task, so the ratings are moved once for each mean.
     """
-    time = time_slice(ratings)
-    rows, features = ratings, []
-    for name, keys in (("user", ["user_id"]), ("item", ["item_id"]), ("all", [])):
-        # Written out, so that the join can split a hot item between tasks.
-        sums = stored(sums_before(ratings, keys, time).select(
-            *keys, "rated_at", F.col("n_before").alias(f"{name}_n"),
-            F.expr("try_divide(total_before, n_before)").alias(f"{name}_mean")), "sums-before")
-        rows = rows.join(sums, [*keys, "rated_at"], "left")
-        features += [F.coalesce(f"{name}_n", F.lit(0)).cast("long").alias(f"{name}_n"), F.col(f"{name}_mean")]
-    return rows.select(*ratings.columns, *features)
+    time = time_slice(ratings, slice_rows)
+    busy_users, busy_items = R.of_each_kind(
+        stored(R.counts_of_both(ratings).filter(F.col("n") > slice_rows), "busy-keys"))
+    dated, rows = ratings.filter("rated_at IS NOT NULL").withColumn("slice", time), ratings.withColumn("slice", time)
+    for name, keys, sliced in (("user", ["user_id"], dated.join(busy_users, "user_id", "left_semi")),
+                               ("item", ["item_id"], dated.join(busy_items, "item_id", "left_semi")),
+                               ("all", [], dated)):
+        starts = stored(slice_starts(sliced.groupBy(*keys, "slice").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")), keys), "slice-starts")
+        part = F.when(F.col("n_start").isNotNull(), F.col("slice"))
+        earlier = Window.partitionBy(*keys, part).orderBy(F.unix_micros("rated_at")).rangeBetween(
+            Window.unboundedPreceding, -1)
+        known = F.col("rated_at").isNotNull()
+        for key in keys:
+            known = known & F.col(key).isNotNull()
+        n = F.coalesce("n_start", F.lit(0)) + F.count(F.when(known, 1)).over(earlier)
+        total = F.coalesce("total_start", F.lit(0.0)) + F.coalesce(
+            F.sum(F.when(known, F.col("rating"))).over(earlier), F.lit(0.0))
+        rows = rows.join(starts, [*keys, "slice"], "left").withColumns({
+            f"{name}_n": F.when(known, n).otherwise(0).cast("long"), "total": F.when(known, total),
+        }).withColumn(f"{name}_mean", F.try_divide("total", f"{name}_n")).drop("n_start", "total_start", "total")
+    return rows.select(*ratings.columns, *[f"{name}_{what}" for name in ("user", "item", "all") for what in ("n", "mean")])
 
 
 def rating_shifts(ratings: DataFrame, limit: float = SHIFT_LIMIT) -> DataFrame:

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from oracle_check import assert_same_rows
+from survrate.operators import histories, survey
 from survrate.operators import ratings as R
-from survrate.operators import survey
-from survrate.plans import layout_jobs, rating_jobs, survey_jobs
+from survrate.plans import layout_jobs, rating_jobs, rating_sql, survey_jobs
 from survrate.sources.tables import read_survey, read_train
 
 JOBS = [
@@ -47,6 +48,14 @@ def test_pairs_of_users_are_not_shuffled(spark):
     assert len(re.findall(r"\bExchange\b", final)) == 1
 
 
+def test_features_move_the_ratings_once_for_each_mean(spark):
+    d = data_dir("sf0.01")
+    final = executed_plan(rating_jobs.rating_features_as_of(spark, d)).split("== Initial Plan ==")[0]
+    assert len(re.findall(r"\bExchange\b", final)) == 3
+    # With short slices, busy users and items are cut as well.
+    assert_same_rows(histories.features_as_of(read_train(spark, d), slice_rows=100), d, rating_sql.RATING_FEATURES_AS_OF_SQL)
+
+
 @pytest.fixture
 def strict_skew(spark):
     """Joins that shuffle, and limits so low that a hot key is split even in a small table."""
