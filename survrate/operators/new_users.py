@@ -14,22 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from survrate.operators import als as A
-from survrate.operators import ratings as R
 from survrate.storage import stored
 
 
-def known_factors(model: A.FactorModel, pruned: DataFrame) -> DataFrame:
-    """``kind, id, n, features`` of the model's users and items; ``n`` counts their ratings."""
-    users, items = R.of_each_kind(R.counts_of_both(pruned), "n")
-    counts = users.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), "n").unionByName(
-        items.select(F.lit("item").alias("kind"), F.col("item_id").alias("id"), "n"))
-    return model.factors().join(counts, ["kind", "id"]).select("kind", "id", "n", "features")
-
-
 def fit_new_users(known: DataFrame, ratings: DataFrame) -> DataFrame:
     """``kind, id, n, features`` of the users in ``ratings`` that ``known`` does not hold.
 
-    ``known`` comes from ``known_factors``.  Only ratings of known items count, and a
+    ``known`` has the same columns.  Only ratings of known items count, and a
     user without any gets no row.
     """
     users = known.filter("kind = 'user'")
@@ -62,9 +53,9 @@ def fit_new_users(known: DataFrame, ratings: DataFrame) -> DataFrame:
                        solve("n", "squares", "products").alias("features"))
 
 
-def with_new_users(pruned: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Fit the factor model on ``pruned`` and add the users that only ``ratings`` holds."""
-    known = stored(known_factors(A.fit(pruned), pruned), "known-factors")
+def with_new_users(known: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The users and items of a factor model (see ``FactorModel.known``), and the users that only ``ratings`` holds."""
+    known = stored(known.select("kind", "id", "n", "features"), "known-factors")
     return known.unionByName(fit_new_users(known, ratings))
 
 

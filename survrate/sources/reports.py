@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from survrate.functions.numeric import java_double_text
-from survrate.operators.ordering import number_rows
+from survrate.operators.ordering import number_rows, sorted_ranges
 
 NULL_TEXT = "null"
 
@@ -51,14 +51,29 @@ def stats_report_lines(stats: DataFrame) -> DataFrame:
     return numbered.select(F.col("line_no").cast("int").alias("line_no"), "line")
 
 
+PREDICTION_ORDER = ["user_id", "item_id", "prediction"]
+
+
+def prediction_line() -> Column:
+    return F.concat_ws(", ", F.col("user_id"), F.col("item_id"), java_double_text(F.col("prediction"))).alias("line")
+
+
 def prediction_report_lines(scored: DataFrame) -> DataFrame:
     """``<user>, <item>, <prediction>`` per scored row, sorted by user then
     item; the true rating is not written."""
-    line = F.concat_ws(", ", F.col("user_id"), F.col("item_id"), java_double_text(F.col("prediction")))
-    rows = scored.select("user_id", "item_id", "prediction", line.alias("line"))
-    order = [F.asc("user_id"), F.asc("item_id"), F.asc("prediction")]
-    numbered = number_rows(rows, order, "line_no", start=1, repeats=True)
-    return numbered.select(F.col("line_no").cast("int").alias("line_no"), "user_id", "item_id", "prediction", "line")
+    order = [F.asc(c) for c in PREDICTION_ORDER]
+    numbered = number_rows(scored.select(*PREDICTION_ORDER), order, "line_no", start=1, repeats=True)
+    return numbered.select(F.col("line_no").cast("int").alias("line_no"), *PREDICTION_ORDER, prediction_line())
+
+
+def write_predictions(scored: DataFrame, path: str) -> str:
+    """Write the lines of ``prediction_report_lines`` as a headerless text report, in order.
+
+    Sorted ranges become part files as they are, so lines need no numbers.
+    """
+    ranges = sorted_ranges(scored.select(*PREDICTION_ORDER), [F.asc(c) for c in PREDICTION_ORDER], repeats=True)
+    ranges.select(prediction_line()).write.mode("errorifexists").text(path)
+    return path
 
 
 def layout_report_lines(profiles: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from survrate.operators import ordering
 from survrate.operators.ordering import number_rows, sorted_ranges
+from survrate.sources import reports
 
 
 def mixed(spark, seed):
@@ -36,3 +38,15 @@ def test_numbers_are_dense_and_sorted(spark, repeats):
 def test_equal_rows_are_split_between_ranges(spark):
     rows = sorted_ranges(spark.range(4000).select(F.lit(1).alias("key")), [F.col("key")], True, 4)
     assert rows.select(F.spark_partition_id()).distinct().count() > 1 and rows.count() == 4000
+
+
+def test_written_predictions_are_the_numbered_lines(spark, tmp_path, monkeypatch):
+    # Made-up predictions, one of them repeated more often than a task writes out at once.
+    monkeypatch.setattr(ordering, "COPIES", 100)
+    scored = spark.range(900).select(
+        F.when(F.col("id") < 450, "u").otherwise(F.concat(F.lit("u"), F.col("id") % 90)).alias("user_id"),
+        F.lit("i").alias("item_id"), F.lit(2.5).alias("prediction"))
+    reports.write_predictions(scored, str(tmp_path / "lines"))
+    written = [line for part in sorted((tmp_path / "lines").glob("part-*")) for line in part.read_text().splitlines()]
+    assert written == [row.line for row in reports.prediction_report_lines(scored).orderBy("line_no").collect()]
+    assert len(written) == 900
