@@ -17,7 +17,6 @@ from survrate.functions.numeric import RATING_MAX, RATING_MIN
 from survrate.operators import als as A
 from survrate.operators import item_cf as CF
 from survrate.operators import ratings as R
-from survrate.storage import materialize, stored
 
 #: One in so many training pairs is held out to learn the weights.
 HELD_OUT = 5
@@ -26,18 +25,20 @@ PRIOR_RATINGS = 50
 PAIR = ["user_id", "item_id"]
 
 
-def both_models(train: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``user_id, item_id, item_cf, als, case`` for distinct pairs.
+def both_models(train: DataFrame, rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``user_id, item_id, rating, item_cf, als, case`` for each row, repeats kept.
 
     ``case`` names the cohort of the pair in either model.  Item CF predicts the
     lowest rating where it knows no similar item, which is a case of its own.
+    The factor model scores the rows that item CF returns, so the two need no join.
+    ``keys`` are the training rows' ``ratings.kept_keys``, which both models use.
     """
-    asked = stored(pairs.select(*PAIR).distinct().withColumn("rating", F.lit(0.0)), "asked-pairs")
-    item_cf = CF.predict(train, asked).select(*PAIR, F.col("prediction").alias("item_cf"), F.when(
-        (F.col("cohort") == R.WARM) & (F.col("prediction") == RATING_MIN), F.lit("unlike")).otherwise(
-        F.col("cohort")).alias("cf_case"))
-    als = A.predict(train, asked).select(*PAIR, F.col("prediction").alias("als"), F.col("cohort").alias("als_case"))
-    return item_cf.join(als, PAIR).select(*PAIR, "item_cf", "als", F.concat_ws("/", "cf_case", "als_case").alias("case"))
+    unlike = (F.col("cohort") == R.WARM) & (F.col("prediction") == RATING_MIN)
+    item_cf = CF.predict(train, rows.select(*PAIR, "rating"), keys=keys).select(
+        *PAIR, "rating", F.col("prediction").alias("item_cf"),
+        F.when(unlike, F.lit("unlike")).otherwise(F.col("cohort")).alias("cf_case"))
+    return A.predict(train, item_cf, keys=keys).select(
+        *PAIR, "rating", "item_cf", F.col("prediction").alias("als"), F.concat_ws("/", "cf_case", "cohort").alias("case"))
 
 
 def _terms(mean: float) -> list[Column]:
@@ -51,13 +52,14 @@ def learn_weights(train: DataFrame, mean: float) -> tuple[np.ndarray, dict[str,
     """
     held = F.pmod(F.xxhash64(*PAIR), F.lit(HELD_OUT)) == 0
     overall = np.array([0.0, 0.0, 1.0])
-    rest = stored(train.filter(~held), "blend-train")
-    if R.prune(rest, R.ALS_SUPPORT).isEmpty():
+    rest = train.filter(~held)
+    keys = R.kept_keys(rest, R.ALS_SUPPORT)
+    if R.prune(rest, R.ALS_SUPPORT, keys).isEmpty():
         return overall, {}
     answers = train.filter(held)
     terms, error = _terms(mean), F.col("rating") - mean
     # At most twenty cases, each with a few sums.
-    rows = answers.join(both_models(rest, answers), PAIR).groupBy("case").agg(
+    rows = both_models(rest, answers, keys).groupBy("case").agg(
         F.array(*[F.sum(a * b) for a in terms for b in terms]).alias("squares"),
         F.array(*[F.sum(a * error) for a in terms]).alias("products")).collect()
     sums = {row["case"]: (np.reshape(row.squares, (3, 3)), np.array(row.products)) for row in rows}
@@ -75,7 +77,6 @@ def blend(train: DataFrame, test: DataFrame) -> DataFrame:
     """``user_id, item_id, rating, item_cf, als, prediction`` for each test row, repeats kept."""
     mean = R.global_mean(train).first().mean_rating or 0.0
     overall, by_case = learn_weights(train, mean)
-    scored = materialize(both_models(train, test))
 
     def combined(weights: np.ndarray) -> Column:
         return F.lit(mean) + sum(float(w) * term for w, term in zip(weights, _terms(mean)))
@@ -84,5 +85,4 @@ def blend(train: DataFrame, test: DataFrame) -> DataFrame:
     for case, weights in sorted(by_case.items()):
         value = F.when(F.col("case") == case, combined(weights)).otherwise(value)
     value = F.greatest(F.lit(RATING_MIN), F.least(F.lit(RATING_MAX), value))
-    return test.join(scored.withColumn("prediction", value), PAIR).select(
-        *PAIR, "rating", "item_cf", "als", "prediction")
+    return both_models(train, test, R.kept_keys(train, R.ALS_SUPPORT)).select(*PAIR, "rating", "item_cf", "als", value.alias("prediction"))

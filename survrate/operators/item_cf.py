@@ -74,13 +74,14 @@ def warm_neighbors(tagged: DataFrame, pruned: DataFrame, weights: DataFrame, his
 
 
 def predict(train: DataFrame, test: DataFrame, threshold: int = R.ITEM_CF_SUPPORT,
-            history: str = TRAIN, block: int = DEFAULT_BLOCK) -> DataFrame:
+            history: str = TRAIN, block: int = DEFAULT_BLOCK, keys: DataFrame | None = None) -> DataFrame:
     """One prediction per test row (repeats kept):
     ``user_id, item_id, rating, prediction, cohort``.  ``block`` is the group
-    size above which a user's rows are salted in the pair joins."""
+    size above which a user's rows are salted in the pair joins, and ``keys`` are
+    the training rows' ``ratings.kept_keys`` if they exist already."""
     if history not in (HOLDOUT, TRAIN):
         raise ValueError(f"history must be {HOLDOUT!r} or {TRAIN!r}, not {history!r}")
-    pruned = materialize(R.prune(train, threshold))
+    pruned = materialize(R.prune(train, threshold, keys))
     tagged = materialize(R.tag_cohorts(test, pruned))
     weights = holdout_weights(tagged, pruned, block) if history == HOLDOUT else item_pearson_weights(pruned, block)
     return predict_from(train, pruned, tagged, weights, history, block)

@@ -110,3 +110,12 @@ def test_leads_agree_with_the_comparison(spark, sf001):
         assert r.n == errors[r.model].n
         assert math.isclose(r.difference, errors[r.model].rmse - errors[r.other].rmse, abs_tol=1e-9)
         assert r.low <= r.difference <= r.high
+
+
+def test_blending_counts_each_training_set_once(spark, sf001, monkeypatch):
+    counted, count = [], jobs.R.counts_of_both
+    train = read_train(spark, sf001)
+    monkeypatch.setattr(jobs.R, "counts_of_both", lambda rows: counted.append(rows) or count(rows))
+    jobs.blending.blend(train, read_test(spark, sf001))
+    # Other counts are of pruned rows, for the cohorts of item CF.
+    assert len(counted) == 4
