@@ -7,6 +7,7 @@ from oracle_check import assert_same_rows
 from survrate.operators import ratings as R
 from survrate.plans import rating_jobs as jobs
 from survrate.plans import rating_sql as sql
+from survrate.sources.tables import read_test, read_train
 
 CASES = [
     (jobs.low_support_keys, sql.LOW_SUPPORT_KEYS_SQL),
@@ -81,3 +82,31 @@ def test_kcore_rounds_do_not_rewrite_the_ratings(spark, monkeypatch):
     kept = R.kcore_prune(spark.createDataFrame(rows + chain, "user_id string, item_id string"), 1)
     assert sorted(map(tuple, kept.collect())) == sorted(rows)
     assert sum(len({"user_id", "item_id"} - set(df.columns)) == 0 and df.count() >= len(rows) for df in written) == 1
+
+
+def planned_joins(df) -> set[str]:
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    return {name for name in ("BroadcastHashJoin", "SortMergeJoin") if name in plan}
+
+
+@pytest.fixture
+def small_broadcasts(spark):
+    """Tables that are larger than 20 kB are not broadcast, so that small tables behave as large ones do."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "20k")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_pruning_higher_moves_no_ratings(spark, sf001, small_broadcasts):
+    train = read_train(spark, sf001)
+    pruned = R.prune(train, R.ITEM_CF_SUPPORT, R.kept_keys(train, R.ALS_SUPPORT))
+    assert planned_joins(pruned) == {"BroadcastHashJoin"}
+    assert pruned.count() == R.prune(train, R.ITEM_CF_SUPPORT).count() > 0
+
+
+def test_unseen_ratings_are_found_without_moving_training_ids(spark, sf001, small_broadcasts):
+    unseen = R.unseen_test_ratings(read_train(spark, sf001), read_test(spark, sf001))
+    assert planned_joins(unseen) == {"BroadcastHashJoin"}
+    assert_same_rows(unseen.select("user_id", "item_id", "rating", "rated_at"), sf001, sql.UNSEEN_TEST_RATINGS_SQL)
