@@ -42,6 +42,13 @@ def test_backtest_without_enough_ratings(spark):
     assert [tuple(r) for r in A.temporal_backtest(train).collect()] == [(2016, 1, 0, 1, 0, None, None)]
 
 
+def test_backtest_moves_numbers_instead_of_ids(spark, sf001, monkeypatch):
+    kinds, training_set = [], A.training_set
+    monkeypatch.setattr(A, "training_set", lambda past, *args: kinds.append(dict(past.dtypes)) or training_set(past, *args))
+    A.temporal_backtest(read_train(spark, sf001).filter("rated_at < '2017-01-01'")).collect()
+    assert [(own["user_id"], own["item_id"]) for own in kinds] == [("int", "int")]
+
+
 def test_backtest_years_are_utc(spark):
     # Made-up ratings on both sides of a new year in Los Angeles, which UTC has passed by then.
     train = spark.sql("""
