@@ -4,7 +4,8 @@ Pairing all ratings of every user is the costly part of item similarity.  The su
 behind a weight can be added to, so an update only pairs what is new with what the
 same users have.  What an update needs is kept in a folder of three tables:
 
-* ``sums``: count, sum and sum of squares per user and item, of all ratings
+* ``sums``: count, sum and sum of squares per user and item, of all ratings, and what they
+  were before the last update
 * ``pairs``: the co-moments of every item pair ``a <= b``, of the ratings that survive
   pruning, and what they were before the last update
 * ``files``: the rating files that are in them already
@@ -27,14 +28,22 @@ _PAIR = ["user_id", "item_id"]
 _SUMS = ["c", "s1", "s2"]
 
 
-def _kept(sums: DataFrame, count: str, threshold: int, flag: str) -> DataFrame:
-    """Add ``flag``: whether user and item both have more than ``threshold`` ratings by ``count``."""
-    enough = sums.groupingSets([[F.col("user_id")], [F.col("item_id")]], *_PAIR).agg(
-        F.grouping("user_id").alias("is_item"), F.sum(count).alias("n")).filter(F.col("n") > threshold)
-    users, items = R.of_each_kind(stored(enough, "kept-keys"))
-    return (sums.join(users.withColumn("_user", F.lit(True)), "user_id", "left")
-            .join(items.withColumn("_item", F.lit(True)), "item_id", "left")
-            .withColumn(flag, F.col("_user").isNotNull() & F.col("_item").isNotNull()).drop("_user", "_item"))
+def _kept(sums: DataFrame, threshold: int, **flags: str) -> DataFrame:
+    """Add flags: whether user and item both have more than ``threshold`` ratings by a flag's count.
+
+    ``flags`` has the column of counts for each flag.
+    """
+    totals = sums.groupingSets([[F.col("user_id")], [F.col("item_id")]], *_PAIR).agg(
+        F.grouping("user_id").alias("is_item"), *[F.sum(count).alias(flag) for flag, count in flags.items()])
+    enough = totals.filter(F.array_max(F.array(*flags)) > threshold)
+    users, items = R.of_each_kind(stored(enough, "kept-keys"), *flags)
+    joined = (sums.join(users.withColumnsRenamed({flag: f"_user_{flag}" for flag in flags}), "user_id", "left")
+              .join(items.withColumnsRenamed({flag: f"_item_{flag}" for flag in flags}), "item_id", "left"))
+
+    def both(flag: str) -> Column:
+        return F.coalesce((F.col(f"_user_{flag}") > threshold) & (F.col(f"_item_{flag}") > threshold), F.lit(False))
+
+    return joined.select(*sums.columns, *[both(flag).alias(flag) for flag in flags])
 
 
 def start_weights(ratings: DataFrame, path: str, threshold: int = R.ITEM_CF_SUPPORT,
@@ -43,7 +52,7 @@ def start_weights(ratings: DataFrame, path: str, threshold: int = R.ITEM_CF_SUPP
     spark = ratings.sparkSession
     sums = member_sums(ratings, "user_id", "item_id")
     sums.write.parquet(f"{path}/sums")
-    kept = stored(_kept(spark.read.parquet(f"{path}/sums"), "c", threshold, "kept").filter("kept"), "kept-sums")
+    kept = stored(_kept(spark.read.parquet(f"{path}/sums"), threshold, kept="c").filter("kept"), "kept-sums")
     pairs = block_moments(kept, "user_id", "item_id", block)
     _with_old(pairs, [F.lit(0.0)] * len(MOMENTS)).write.parquet(f"{path}/pairs")
     spark.createDataFrame([], "file_id long").write.parquet(f"{path}/files")
@@ -86,11 +95,10 @@ def update_weights(known: str, ratings: DataFrame, path: str, threshold: int = R
     both = spark.read.parquet(f"{known}/sums").select(
         *_PAIR, *_SUMS, *[F.col(name).alias(f"old_{name}") for name in _SUMS],
     ).unionByName(member_sums(new, "user_id", "item_id").select(*_PAIR, *_SUMS, *none))
-    both = stored(both.groupBy(*_PAIR).agg(
-        *[F.sum(name).alias(name) for name in (*_SUMS, *(f"old_{name}" for name in _SUMS))]), "joint-sums")
-    both.select(*_PAIR, *_SUMS).write.parquet(f"{path}/sums")
+    both.groupBy(*_PAIR).agg(
+        *[F.sum(name).alias(name) for name in (*_SUMS, *(f"old_{name}" for name in _SUMS))]).write.parquet(f"{path}/sums")
 
-    flagged = _kept(_kept(both, "c", threshold, "kept"), "old_c", threshold, "was_kept").filter("kept")
+    flagged = _kept(spark.read.parquet(f"{path}/sums"), threshold, kept="c", was_kept="old_c").filter("kept")
     before = [F.when(F.col("was_kept"), F.col(f"old_{name}")).otherwise(0.0).alias(f"old_{name}") for name in _SUMS]
     sums = flagged.select(*_PAIR, *_SUMS, *before)
     sums = stored(sums.select("*", *[(F.col(name) - F.col(f"old_{name}")).alias(f"new_{name}") for name in _SUMS]),

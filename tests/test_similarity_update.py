@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 from oracle_check import normalise
 from survrate.operators.similarity import item_pearson_weights
 from survrate.operators import ratings as R
+from survrate.operators import weight_updates
 from survrate.operators.weight_updates import start_weights, stored_weights, update_weights
 from survrate.sources.tables import read_train
+from survrate.storage import stored
 
 
 def weights(df):
@@ -27,3 +29,16 @@ def test_files_one_by_one_or_at_once(spark, sf001, tmp_path):
     assert weights(stored_weights(spark, both)) == expected
     assert update_weights(both, rows.filter("file_id > 1"), again, 20).count() == 0
     assert weights(stored_weights(spark, again)) == expected
+
+
+def test_an_update_writes_the_sums_once(spark, tmp_path, monkeypatch):
+    # Made-up ratings: three users who rated the same two items.
+    rows = spark.sql("SELECT concat('u', u.id) AS user_id, concat('i', i.id) AS item_id, 4D AS rating, u.id AS file_id"
+                     " FROM range(3) u CROSS JOIN range(2) i")
+    start_weights(rows.filter("file_id < 2"), str(tmp_path / "start"), 1)
+    written = []
+    monkeypatch.setattr(weight_updates, "stored", lambda df, label: written.append(label) or stored(df, label))
+    changed = update_weights(str(tmp_path / "start"), rows.filter("file_id = 2"), str(tmp_path / "next"), 1)
+    assert {(r.item_i, r.item_j, r.old_n_common, r.n_common) for r in changed.collect()} == {
+        (a, b, 2, 3) for a in ("i0", "i1") for b in ("i0", "i1")}
+    assert sorted(written) == ["kept-keys", "kept-sums", "touched-users"]
